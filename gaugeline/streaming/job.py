@@ -5,11 +5,11 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from gaugeline.folders import Folder
 from gaugeline.functions.times import interval_text, micros
@@ -19,7 +19,7 @@ from gaugeline.sinks.base import Merge, Sink
 from gaugeline.sinks.parquet import ParquetTable
 from gaugeline.sources.feeds import Feed, FolderFeed
 from gaugeline.streaming.batch import FEED, Batch
-from gaugeline.streaming.clock import Clock, ClockLog
+from gaugeline.streaming.clock import ClockLog
 from gaugeline.streaming.outputs import Outputs
 
 Source = str | Feed
@@ -38,8 +38,7 @@ _STATE_STORE_SETTINGS = {
 class Job:
     """The locations and trigger of one streaming job. Use the same locations to resume it.
 
-    Batches are numbered so that there is room between Spark's: 0 is a table's starting content, Spark's
-    batch n is 2n + 1, and the delivery of what is still held when the input ends after it is 2n + 2.
+    Batches are numbered from 1; number 0 stands for a table's starting content.
 
     Args:
         spark: The session.
@@ -132,26 +131,22 @@ class Job:
         A row that comes in behind the clock counts as arriving at the clock: what was delivered stays
         final, and the row is not lost.
         """
-        stream = union_all(rows.withColumn(FEED, F.lit(name)) for name, rows in feeds.items())
-        nothing = _null_columns(self.spark.range(0), stream.schema)
-        if self._interval is not None and self._max_delay is not None:
-            stream = self._with_heartbeat(stream)
+        # Spark runs a batch only when a source has moved. This one always does, and gives no rows.
+        heartbeat = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        labelled = [rows.withColumn(FEED, F.lit(name)) for name, rows in feeds.items()]
+        stream = union_all([*labelled, heartbeat.where(F.col("value") < 0).select(F.lit("").alias(FEED))])
 
         def on_batch(rows: DataFrame, number: int, ended: bool) -> None:
             with Batch(rows, number, self._outputs) as batch:
-                self._set_clock(batch, list(feeds), ended)
-                step(batch)
-
-        last = max(self._clocks.numbers(), default=-1)
-        if last % 2 == 0:
-            on_batch(nothing, last, ended=True)
-        # A first run without a limit takes all input in one batch, which saves a separate final delivery.
-        is_only_batch = self._input_ends and not self.is_throttled and not self._state.exists("query")
-        query = self._start(stream, lambda rows, number: on_batch(rows, number, is_only_batch))
-
-        last = max(self._clocks.numbers(), default=-1)
-        if self._input_ends and not self._clocks.before(last + 1).ended:
-            on_batch(nothing, last + 1, ended=True)
+                if self._set_clock(batch, list(feeds), ended):
+                    step(batch)
+
+        # Only a first run without a limit is sure to take everything in one batch. Any other run gets
+        # one more batch after the input is used up, and that is the last.
+        if not self._input_ends or self.is_throttled or self._state.exists("query"):
+            query = self._start(stream, partial(on_batch, ended=False))
+        if self._input_ends:
+            query = self._start(stream, partial(on_batch, ended=True))
         return query
 
     def _deliver(self, stream: DataFrame, output: str, merge: Merge | None, mode: str) -> StreamingQuery:
@@ -168,7 +163,7 @@ class Job:
         writer = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", self._state.path_of("query"))
-            .foreachBatch(lambda rows, batch_id: on_batch(rows, 2 * batch_id + 1))
+            .foreachBatch(lambda rows, batch_id: on_batch(rows, batch_id + 1))
         )
         settings = dict(_STATE_STORE_SETTINGS)
         if mode == "update" and self._interval is None:
@@ -181,29 +176,25 @@ class Job:
         query.awaitTermination()
         return query
 
-    def _set_clock(self, batch: Batch, feeds: list[str], ended: bool) -> None:
-        batch.rows = batch.reuse(batch.rows)
+    def _set_clock(self, batch: Batch, feeds: list[str], ended: bool) -> bool:
+        """Give the batch its clock. False means that it has no rows and the clock stands still."""
+        batch.reuse(batch.rows)
         before = self._clocks.before(batch.number)
         clock = self._clocks.at(batch.number)
         if clock is None:
-            clock = self._advance(before, batch.rows, feeds, ended)
+            arrivals = _latest_arrivals(batch.rows, feeds)
+            quiet_until = None if self._max_delay is None else time.time_ns() // 1000 - micros(self._max_delay)
+            clock = before.advanced(arrivals, slack=micros(self._clock_slack), quiet_until=quiet_until, ended=ended)
+            if clock == before and all(arrival is None for arrival in arrivals.values()):
+                return False
             self._clocks.record(batch.number, clock)
         batch.clock = clock
         if before.now is not None:
             floor = F.timestamp_micros(F.lit(before.now))
             batch.rows = batch.rows.withColumn("arrived_at", F.greatest("arrived_at", floor))
-
-    def _advance(self, clock: Clock, rows: DataFrame, feeds: list[str], ended: bool) -> Clock:
-        latest = rows.agg(*(F.max(F.when(F.col(FEED) == feed, F.unix_micros("arrived_at"))) for feed in feeds))
-        quiet_until = None if self._max_delay is None else time.time_ns() // 1000 - micros(self._max_delay)
-        arrivals = dict(zip(feeds, latest.first(), strict=True))
-        return clock.advanced(arrivals, slack=micros(self._clock_slack), quiet_until=quiet_until, ended=ended)
-
-    def _with_heartbeat(self, stream: DataFrame) -> DataFrame:
-        """Spark runs a batch only when a source has moved, so add one that always does and gives no rows."""
-        ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load()
-        return stream.unionByName(_null_columns(ticks.where(F.col("value") < 0), stream.schema))
+        return True
 
 
-def _null_columns(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+def _latest_arrivals(rows: DataFrame, feeds: list[str]) -> dict[str, int | None]:
+    latest = rows.agg(*(F.max(F.when(F.col(FEED) == feed, F.unix_micros("arrived_at"))) for feed in feeds))
+    return dict(zip(feeds, latest.first(), strict=True))

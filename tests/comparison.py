@@ -17,7 +17,7 @@ def duckdb_table(statement: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -34,12 +34,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The same column names, column types and rows as the statement gives."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """The same column names, column types and rows as the statement gives. Returns the number of rows."""
     actual, expected = _plain(result), _plain(duckdb_table(statement, data_dir))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(rows_of(actual), rows_of(expected))
+    return len(actual)
 
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
