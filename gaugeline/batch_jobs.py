@@ -26,7 +26,7 @@ from gaugeline.operators.parsing import accepted, parse_lines, rejected, without
 from gaugeline.operators.routing import deal_into_shards, shard_by_key
 from gaugeline.operators.windows import rollup_tiers
 from gaugeline.operators.words import word_count
-from gaugeline.plans.frames import cached, union_all
+from gaugeline.plans.frames import cached, spread, union_all
 from gaugeline.sinks.parquet import save_table
 from gaugeline.sources.tables import TableSource, read_source, read_text_lines
 
@@ -36,12 +36,12 @@ def validate_readings(spark: SparkSession, lines: TableSource, output: str, stri
 
     With ``strict``, the first bad line fails the job and nothing is stored.
     """
-    return _store_validated(parse_lines(read_source(spark, lines), parsing.READING), "reading", output, strict)
+    return _store_validated(parse_lines(_read_lines(spark, lines), parsing.READING), "reading", output, strict)
 
 
 def validate_json_readings(spark: SparkSession, lines: TableSource, output: str, strict: bool = False) -> DataFrame:
     """Type JSON device messages into ``valid`` and quarantine the others in ``rejects``."""
-    return _store_validated(parse_json_readings(read_source(spark, lines)), "json", output, strict)
+    return _store_validated(parse_json_readings(_read_lines(spark, lines)), "json", output, strict)
 
 
 def validate_side_feeds(
@@ -95,7 +95,7 @@ def backfill_rollups(
 
 def build_rule_history(spark: SparkSession, changes: TableSource, output: str) -> DataFrame:
     """Store each threshold that a sensor has had, with the period in which it was valid."""
-    with cached(as_rules(accepted(parse_changes(read_source(spark, changes))))) as rules:
+    with cached(as_rules(accepted(parse_changes(_read_lines(spark, changes))))) as rules:
         return save_table(rule_history(rules), output)
 
 
@@ -129,6 +129,10 @@ def forecast_sensors(spark: SparkSession, readings: TableSource, model: str, out
     return save_table(forecast.forecast_latest(PipelineModel.load(model), usable), output)
 
 
+def _read_lines(spark: SparkSession, lines: TableSource) -> DataFrame:
+    return spread(read_source(spark, lines), "seq")
+
+
 def _store_validated(parsed: DataFrame, feed: str | Column, output: str, strict: bool) -> DataFrame:
     with cached(without_good_lines(parsed)) as rows:
         valid = save_table(accepted(rows, strict=strict), f"{output}/valid")

@@ -1,10 +1,11 @@
 """Runs a job from the command line: ``python -m gaugeline <job> --help``.
 
-A job's options are the parameters of its function. Durations are given in seconds, and places as:
+A job's options are the parameters of its function. Durations are given in seconds, event-time windows as
+SIZE[,DISORDER[,LATENESS]], and places as:
 
   feed     a Parquet folder, or kafka://host:port/topic
   table    a Parquet folder, table:NAME for a catalog table, or jdbc:...#TABLE[#SPLIT_COLUMN]
-  sink     kafka://host:port/topic, or jdbc:...#TABLE
+  sink     kafka://host:port/topic, jdbc:...#TABLE, or console for a look at each batch
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from typing import Any, Literal, Union, get_args, get_origin, get_type_hints
 from pyspark.sql import SparkSession
 
 from gaugeline import batch_jobs
+from gaugeline.operators.lateness import EventWindows
 from gaugeline.queries.catalog import run_query
 from gaugeline.session import build_session
 from gaugeline.sinks.base import Rule, Sink
-from gaugeline.sinks.connector import topic_sink
+from gaugeline.sinks.connector import ConnectorSink, topic_sink
 from gaugeline.sinks.jdbc import JdbcSink
+from gaugeline.sources.capture import capture_changes
 from gaugeline.sources.feeds import Feed, FolderFeed, TopicFeed
 from gaugeline.sources.jdbc import JdbcTable
 from gaugeline.sources.tables import CatalogTable, StoredTable, TableSource
@@ -48,6 +51,7 @@ from gaugeline.streaming.job import Job
 
 STREAMING_JOBS = (
     landing.land_text_files,
+    landing.land_in_arrival_order,
     ingest.ingest_readings,
     ingest.ingest_json_readings,
     ingest.publish_readings,
@@ -103,6 +107,7 @@ BATCH_JOBS = (
     batch_jobs.validate_json_readings,
     batch_jobs.validate_side_feeds,
     batch_jobs.export_table,
+    capture_changes,
     batch_jobs.count_words,
     batch_jobs.shard_by_sensor,
     batch_jobs.rebalance,
@@ -194,7 +199,7 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, annotation: Any,
     elif get_origin(annotation) is Literal:
         settings["choices"] = get_args(annotation)
     else:
-        settings["type"] = _seconds if annotation is timedelta else annotation
+        settings["type"] = {timedelta: _seconds, EventWindows: _event_windows}.get(annotation, annotation)
     command.add_argument(f"--{name.replace('_', '-')}", **settings)
 
 
@@ -221,6 +226,10 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _event_windows(text: str) -> EventWindows:
+    return EventWindows(*map(_seconds, text.split(",")))
+
+
 def _connection_settings(options: argparse.Namespace, kind: str) -> dict[str, str]:
     return json.loads(options.connections.read_text()).get(kind, {}) if options.connections else {}
 
@@ -238,11 +247,13 @@ def _resolve(value: Any, annotation: Any, options: argparse.Namespace) -> Any:
 
 
 def _sink(place: str, options: argparse.Namespace) -> Sink:
+    if place == "console":
+        return ConnectorSink("console", {"truncate": "false"})
     if place.startswith(_TOPIC_PREFIX):
         return topic_sink(*parse_topic(place), _connection_settings(options, "kafka"))
     table = parse_table(place, _connection_settings(options, "jdbc"))
     if not isinstance(table, JdbcTable):
-        raise ValueError(f"A sink is a topic or a JDBC table, not {place!r}")
+        raise ValueError(f"A sink is a topic, a JDBC table or the console, not {place!r}")
     return JdbcSink(table, writer=hashlib.sha256(options.state.encode()).hexdigest())
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -74,5 +75,11 @@ class Folder:
         finally:
             stream.close()
 
+    def settled(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A value that is decided and stored on first use, and is the same ever after."""
+        if not self.exists(name):
+            self.write_json(name, decide())
+        return self.read_json(name)
+
     def _entry(self, name: str) -> Any:
         return self._to_path(self.path_of(name))

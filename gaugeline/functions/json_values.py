@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import finite_or_null
+from gaugeline.functions.numbers import is_finite
 
 
 def allow_repeated_members(spark: SparkSession) -> None:
@@ -31,7 +31,8 @@ def integer_at(document: Column, path: str) -> Column:
 def number_at(document: Column, path: str) -> Column:
     """The finite JSON number at ``path``; null for any other type, quoted numbers included."""
     is_number = F.substring_index(_type_at(document, path), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    return finite_or_null(F.when(is_number, F.try_variant_get(document, path, "double")))
+    number = F.try_variant_get(document, path, "double")
+    return F.when(is_finite(number) & is_number, number)
 
 
 def _type_at(document: Column, path: str) -> Column:

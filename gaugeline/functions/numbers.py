@@ -20,10 +20,6 @@ def is_finite(number: Column) -> Column:
     return (number > -math.inf) & (number < math.inf)
 
 
-def finite_or_null(number: Column) -> Column:
-    return F.when(is_finite(number), number)
-
-
 def to_integer(text: Column, data_type: str = "bigint", *, padded: bool = False) -> Column:
     """An optional sign and ASCII digits that fit ``data_type``, else null."""
     padding = _PADDING if padded else ""
@@ -32,8 +28,8 @@ def to_integer(text: Column, data_type: str = "bigint", *, padded: bool = False)
 
 def to_double(text: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding white space, else null."""
-    matches = text.rlike(rf"\A{_PADDING}{_DECIMAL}{_PADDING}\z")
-    return finite_or_null(F.when(matches, text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(is_finite(number) & text.rlike(rf"\A{_PADDING}{_DECIMAL}{_PADDING}\z"), number)
 
 
 def floor_to(number: Column, step: int) -> Column:

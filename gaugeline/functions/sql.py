@@ -17,7 +17,7 @@ UNPACK_PAIRS = """
 CREATE OR REPLACE TEMPORARY FUNCTION unpack_pairs(packed STRING)
 RETURNS TABLE (pos INT, word1 STRING, word2 STRING)
 RETURN SELECT pos + 1, get(split(col, '_'), 0), get(split(col, '_'), 1)
-       FROM posexplode(split(nullif(trim(TRAILING '-' FROM packed), ''), '-'))
+       FROM posexplode(CASE WHEN packed RLIKE '[^-]' THEN split(trim(TRAILING '-' FROM packed), '-') END)
 """
 
 

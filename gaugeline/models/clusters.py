@@ -50,9 +50,10 @@ def settle(points: DataFrame, centres: list[Point], groups: int) -> list[Point]:
     """
     weight = F.col("weight")
     mean = F.array(*(F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in range(len(centres[0]))))
+    outlier = F.max(F.struct("nearest.distance", "point"))
     while True:
         assigned = points.withColumn("nearest", _nearest(F.col("point"), centres)).groupBy("nearest.number")
-        found = assigned.agg(mean.alias("mean"), F.max(F.struct("nearest.distance", "point")).alias("outlier")).collect()
+        found = assigned.agg(mean.alias("mean"), outlier.alias("outlier")).collect()
         if len(found) == groups and all(math.dist(group.mean, centres[group.number]) <= _SETTLED for group in found):
             return centres
         centres = sorted(group.mean for group in found)

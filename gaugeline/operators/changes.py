@@ -81,3 +81,18 @@ def retracting_mean(change_lines: DataFrame, size: timedelta = MINUTE) -> DataFr
     so_far = {"n": folds.total(F.col("_count")), "_total": folds.total(F.col("_sum"))}
     totals = accumulate(materialize(steps.agg(*named(net))), [], ["window_start"], so_far)
     return totals.select("window_start", "n", F.when(F.col("n") > 0, F.col("_total") / F.col("n")).alias("mean"))
+
+
+def changes_between(before: DataFrame | None, after: DataFrame, *, key: str = "id") -> DataFrame:
+    """The change envelopes that turn one state of a keyed table into the next, each as a JSON ``line``.
+
+    ``op`` is ``c``, ``u`` or ``d``. Without an earlier state, every row is an ``r`` of the opening snapshot.
+    """
+    new = after.select(key, F.struct(*after.columns).alias("after"))
+    if before is None:
+        changed = new.withColumns({"before": F.lit(None).cast(after.schema), "op": F.lit("r")})
+    else:
+        both = before.select(key, F.struct(*after.columns).alias("before")).join(new, key, "full")
+        op = F.when(F.col("before").isNull(), "c").when(F.col("after").isNull(), "d").otherwise("u")
+        changed = both.where(~F.col("before").eqNullSafe(F.col("after"))).withColumn("op", op)
+    return changed.select(F.to_json(F.struct("before", "after", "op"), {"ignoreNullFields": "false"}).alias("line"))

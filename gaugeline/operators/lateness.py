@@ -1,4 +1,4 @@
-"""Event-time progress and late rows, judged row by row.
+"""Event-time progress and late rows, decided row by row.
 
 Spark's own watermark moves between batches and drops late rows unseen, so its results depend on the
 batching. Here progress is a running maximum in arrival order: exact, and the same for any batching.
@@ -115,9 +115,9 @@ def with_closed_by(results: DataFrame, rows: DataFrame, windows: EventWindows, i
     # Among equal ends the reach comes first. Results follow by hash, so a crowded window can be cut.
     turn = F.shiftrightunsigned(F.xxhash64(*results.columns), 1)
     merged = union_all([results.withColumn("_turn", turn), reach.withColumn("_turn", F.lit(-1))])
-    judged = accumulate(merged, [], ["window_end", "_turn"], {"_progress": folds.highest(F.col("_reach"))})
+    traced = accumulate(merged, [], ["window_end", "_turn"], {"_progress": folds.highest(F.col("_reach"))})
     has_fired = F.col("_progress") >= shifted(F.col("window_end"), windows.disorder)
-    return judged.where(F.col("_turn") >= 0).select(
+    return traced.where(F.col("_turn") >= 0).select(
         *results.columns,
         F.when(has_fired, "watermark").otherwise("timeout").alias("closed_by"),
         shifted(F.col("window_end"), grace).alias("deadline"),

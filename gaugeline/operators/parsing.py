@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from gaugeline.functions.numbers import to_double, to_integer
 from gaugeline.functions.text import split_fields, split_quoted_fields, unquote
@@ -21,6 +22,7 @@ from gaugeline.plans.frames import named, with_columns_once
 OK = "ok"
 
 FieldReader = Callable[[Column], Column]
+Parser = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,9 @@ class LineFormat:
     quoting: bool = False
     null_text: str | None = None
 
+    def parse(self, lines: DataFrame) -> DataFrame:
+        return parse_lines(lines, self)
+
 
 def verbatim(text: Column) -> Column:
     return text
@@ -55,26 +60,31 @@ def epoch_seconds(text: Column) -> Column:
     return F.when(is_plausible_epoch(seconds, SECOND), seconds)
 
 
-_to_int32 = partial(to_integer, data_type="int")
-
 READING = LineFormat({"id": verbatim, "ts": to_integer, "vc": to_double})
 TIMED_READING = LineFormat({"id": verbatim, "ts": epoch_seconds, "vc": to_double})
 TAG = LineFormat({"id": verbatim, "ts": to_integer, "tag": not_empty})
 TIMED_TAG = LineFormat({"id": verbatim, "ts": epoch_seconds, "tag": not_empty})
 SENSOR_RULE = LineFormat({"id": verbatim, "threshold": to_double})
 GLOBAL_RULE = LineFormat({"threshold": to_double}, extra_fields=False)
-CSV_READING = LineFormat(
-    {"id": verbatim, "ts": partial(to_integer, padded=True), "vc": to_double},
-    extra_fields=False,
-    quoting=True,
-    null_text="",
-)
-WAREHOUSE_ROW = LineFormat(
-    {"site_no": _to_int32, "area_no": _to_int32, "user_name": verbatim, "amount": _to_int32},
-    separator="\t",
-    extra_fields=False,
-    null_text=r"\N",
-)
+
+
+def csv_format(columns: str) -> LineFormat:
+    """CSV records with exactly the declared columns. Fields may be quoted, and an empty one is null."""
+    return LineFormat(_readers(columns, padded=True), extra_fields=False, quoting=True, null_text="")
+
+
+def load_format(columns: str, separator: str = "\t") -> LineFormat:
+    """A warehouse's bulk-load lines with exactly the declared columns: unquoted, with ``\\N`` for null."""
+    return LineFormat(_readers(columns, padded=False), separator, extra_fields=False, null_text=r"\N")
+
+
+def _readers(columns: str, padded: bool) -> dict[str, FieldReader]:
+    def reader(data_type: DataType) -> FieldReader:
+        if isinstance(data_type, IntegralType):
+            return partial(to_integer, data_type=data_type.simpleString(), padded=padded)
+        return to_double if isinstance(data_type, DoubleType) else lambda text: text.try_cast(data_type)
+
+    return {column.name: reader(column.dataType) for column in StructType.fromDDL(columns)}
 
 
 def parse_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
@@ -103,12 +113,15 @@ def parse_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
 
 def with_status(lines: DataFrame, values: Mapping[str, Column], problems: Mapping[str, Column]) -> DataFrame:
     """Add ``values`` and a ``status`` that names the first true one of ``problems``, which may use them."""
+    taken = sorted(values.keys() & {*lines.columns, "status"})
+    if taken:
+        raise ValueError(f"A field cannot be called {taken[0]!r}, as the feed's own column is")
     status = F.when(F.col("line").isNull(), "null_line")
     for reason, applies in problems.items():
         status = status.when(applies, reason)
-    judged = with_columns_once(lines, values).withColumn("status", status.otherwise(OK))
+    checked = with_columns_once(lines, values).withColumn("status", status.otherwise(OK))
     kept = {name: F.when(F.col("status") == OK, F.col(name)) for name in values}
-    return judged.select(*lines.columns, "status", *named(kept))
+    return checked.select(*lines.columns, "status", *named(kept))
 
 
 def accepted(parsed: DataFrame, *, strict: bool = False) -> DataFrame:

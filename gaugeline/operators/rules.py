@@ -1,4 +1,4 @@
-"""Judging readings against thresholds that change over time.
+"""Checking readings against thresholds that change over time.
 
 A rule has ``seq``, ``arrived_at``, a ``threshold`` and, unless it is for all sensors, the key columns.
 It holds from its arrival on, and a null threshold restores the default.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gaugeline.plans import folds
 from gaugeline.plans.frames import named, union_all
 from gaugeline.plans.memory import Memory
-from gaugeline.plans.sorted_list import constant_array, count_up_to
+from gaugeline.plans.sorted_list import constant_array, with_rank
 from gaugeline.plans.timeline import accumulate
 
 DEFAULT_THRESHOLD = 30.0
@@ -45,7 +45,7 @@ def with_thresholds(
     if not keys:
         versions = rules.select(F.unix_micros("arrived_at"), "seq", "threshold").take(max_embedded_rules + 1)
         if len(versions) <= max_embedded_rules:
-            return readings.withColumn("threshold", _embedded_threshold(sorted(versions), default))
+            return _with_embedded_thresholds(readings, sorted(versions), default)
 
     merged = union_all(
         [
@@ -53,8 +53,8 @@ def with_thresholds(
             rules.withColumnRenamed("threshold", "_rule").withColumn("_is_reading", F.lit(0)),
         ]
     )
-    judged = accumulate(merged, keys, ["arrived_at", "_is_reading", "seq"], {"threshold": folds.latest(F.col("_rule"))})
-    return judged.where(F.col("_is_reading") == 1).select(*readings.columns, threshold)
+    rated = accumulate(merged, keys, ["arrived_at", "_is_reading", "seq"], {"threshold": folds.latest(F.col("_rule"))})
+    return rated.where(F.col("_is_reading") == 1).select(*readings.columns, threshold)
 
 
 def is_alert() -> Column:
@@ -67,9 +67,9 @@ def alert_episodes(readings: DataFrame, rules: DataFrame, *, default: float = DE
 
     The alerts of a run have the same number of normal readings before them, which makes the run a group.
     """
-    judged = with_thresholds(readings.select("seq", "arrived_at", "id", "vc"), rules, default=default)
+    rated = with_thresholds(readings.select("seq", "arrived_at", "id", "vc"), rules, default=default)
     step = {"_episode": folds.total((~is_alert()).cast("bigint"))}
-    alerts = accumulate(judged, ["id"], ["seq"], step, like=readings).where(is_alert())
+    alerts = accumulate(rated, ["id"], ["seq"], step, like=readings).where(is_alert())
     summary = {
         "first_seq": F.min("seq"),
         "last_seq": F.max("seq"),
@@ -86,7 +86,10 @@ def _latest_rules(rules: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rules.groupBy(*keys).agg(latest).where(F.col("_latest").isNotNull()).select(*keys, "_latest.*")
 
 
-def _embedded_threshold(versions: Sequence[tuple[int, int, float]], default: float) -> Column:
-    arrivals = [arrival for arrival, _, _ in versions]
-    thresholds = [float(default), *(threshold for _, _, threshold in versions)]
-    return F.get(constant_array(thresholds, "double"), count_up_to(arrivals, "bigint", F.unix_micros("arrived_at")))
+def _with_embedded_thresholds(
+    readings: DataFrame, versions: Sequence[tuple[int, int, float]], default: float
+) -> DataFrame:
+    arrivals = [(arrival,) for arrival, _, _ in versions]
+    thresholds = constant_array([float(default), *(threshold for _, _, threshold in versions)], "double")
+    ranked = with_rank(readings, "_version", [F.unix_micros("arrived_at")], arrivals)
+    return ranked.withColumn("threshold", F.get(thresholds, "_version")).drop("_version")

@@ -22,10 +22,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 
-    Catalyst copies a projected expression into every later filter that mentions it, but it does not
-    look through a generator.
+    A projection shares common subexpressions, but Catalyst copies them into every later filter that
+    mentions the column. Passing the results through a one-row generator stops that.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*named(columns))))) if columns else rows
+    if not columns:
+        return rows
+    return rows.withColumns(dict(columns)).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Use every core for costly work per row, even if the input is a few files that cannot be split.
+
+    An input with enough partitions is left alone. ``rows`` should be a plain scan. Rows are dealt out by
+    ``columns``, which should be unique, or else in turn.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *columns) if 0 < 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -42,3 +54,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def consume(rows: DataFrame) -> None:
+    """Compute every row and keep none."""
+    rows.write.format("noop").mode("append").save()

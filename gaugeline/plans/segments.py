@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
-from gaugeline.plans.sorted_list import count_up_to
+from gaugeline.plans.sorted_list import with_rank
 from gaugeline.session import default_settings
 
 MIN_HOT_ROWS_SETTING = "spark.gaugeline.hotKey.minRows"
@@ -30,11 +30,22 @@ Place = tuple[int, ...]
 
 @dataclass(frozen=True)
 class Segments:
-    """``number`` never falls along a key's order; ``is_cut`` tells the keys that have several numbers."""
+    """Where the hot keys are cut.
 
-    number: Column
+    Attributes:
+        place: A row's key hash, if there are keys, and its position, as integers.
+        cuts: The sorted places at which a new segment begins.
+        is_cut: Whether a row's key has any.
+    """
+
+    place: Sequence[Column]
+    cuts: Sequence[Place]
     is_cut: Column
 
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's segment number. It never falls along a key, and is constant for a key without cuts."""
+        return with_rank(rows, name, self.place, self.cuts)
+
 
 def find_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments | None:
     """Cut every key that exceeds one shuffle partition's share of ``rows``; None if no key does.
@@ -56,8 +67,7 @@ def find_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if not cuts:
         return None
     is_cut = key_hash[0].isin(sorted({cut[0] for cut in cuts})) if keys else F.lit(True)
-    number = count_up_to(cuts, "array<bigint>", F.array(*parts))
-    return Segments(F.when(is_cut, number).otherwise(0), is_cut)
+    return Segments(parts, cuts, is_cut)
 
 
 def _as_integer(rows: DataFrame, name: str) -> Column:
@@ -74,10 +84,10 @@ def _sample(places: DataFrame, rate: float) -> tuple[list[Place], float]:
     spark = places.sparkSession
     first_wave = {"spark.sql.limit.initialNumPartitions": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, first_wave):
-        sample = places.sample(rate, seed=1).take(_MAX_SAMPLES)
+        sample = places.sample(fraction=rate, seed=1).take(_MAX_SAMPLES)
         if len(sample) == _MAX_SAMPLES:
             rate = 0.9 * _MAX_SAMPLES / places.count()
-            sample = places.sample(rate, seed=1).take(_MAX_SAMPLES)
+            sample = places.sample(fraction=rate, seed=1).take(_MAX_SAMPLES)
     return [tuple(place) for place in sample if None not in tuple(place)], rate
 
 

@@ -5,21 +5,31 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.plans.frames import with_columns_once
+
 
 def constant_array(values: Sequence[object], element_type: str) -> Column:
     """An array literal. It goes to the JVM as one text, where ``lit`` would make a call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def count_up_to(entries: Sequence[object], element_type: str, value: Column) -> Column:
-    """How many of the sorted ``entries`` are at most ``value``, found by binary search."""
-    array = constant_array(entries, element_type)
-    strides = [2**power for power in reversed(range(len(entries).bit_length()))]
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(array, count + stride - 1) <= value, count + stride).otherwise(count)
-
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
+def with_rank(rows: DataFrame, name: str, parts: Sequence[Column], entries: Sequence[Sequence[int]]) -> DataFrame:
+    """Add a column that says how many of the sorted ``entries`` are at most the tuple of integer ``parts``.
+
+    This is a binary search with one projection per step, which keeps it in generated code. Each step
+    finds the next bit of the rank and holds only the entries that it can be asked for.
+    """
+    sought, element_type = F.array(*parts), "array<bigint>"
+    if len(parts) == 1:
+        sought, element_type, entries = parts[0], "bigint", [entry[0] for entry in entries]
+    bits = F.col("_bits")
+    # A plain 0 would be folded into the first step and put an entry into the code, to be compiled for each batch.
+    searching = rows.withColumns({"_sought": sought, "_bits": F.when(sought.isNotNull(), 0)})
+    for power in reversed(range(len(entries).bit_length())):
+        middles = constant_array(entries[2**power - 1 :: 2 ** (power + 1)], element_type)
+        next_bit = F.when(F.get(middles, bits) <= F.col("_sought"), 1).otherwise(0)
+        searching = searching.withColumn("_bits", F.shiftleft(bits, 1).bitwiseOR(next_bit))
+    return with_columns_once(searching, {name: bits}).drop("_sought", "_bits")

@@ -58,7 +58,7 @@ def accumulate(
     groups = [*keys, _SEGMENT] if segments else list(keys)
     window = Window.partitionBy(*groups).orderBy(*order)
     if segments:
-        rows = rows.withColumn(_SEGMENT, segments.number)
+        rows = segments.numbered(rows, _SEGMENT)
 
     for folds in steps:
         is_last = folds is steps[-1]

@@ -125,5 +125,6 @@ def readings_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 READINGS_LOOKUP_ENRICH_SQL = f"""
-WITH {sql.USABLE} SELECT seq, id, usable.ts, usable.vc, sensor_dim.vc AS stored_vc FROM usable JOIN sensor_dim USING (id)
+WITH {sql.USABLE}
+SELECT seq, id, usable.ts, usable.vc, sensor_dim.vc AS stored_vc FROM usable JOIN sensor_dim USING (id)
 """

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import batch_jobs
 from gaugeline.operators.changes import retracting_mean
+from gaugeline.operators.json_parsing import parse_changes
+from gaugeline.operators.parsing import accepted
 from gaugeline.queries import shared_sql as sql
 from gaugeline.queries.inputs import labelled, load, one_off_job, table_path
 from gaugeline.session import scratch_folder
 from gaugeline.sinks.base import Rule
 from gaugeline.sinks.messages import from_messages
+from gaugeline.sources.capture import capture_changes
 from gaugeline.streaming import ingest, upserts
 
 
@@ -94,6 +97,18 @@ def cdc_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 CDC_CHANGE_LOG_SQL = f"WITH {sql.CHANGES} SELECT seq, op, before_id, before_vc, after_id, after_vc FROM change"
 
 
+def cdc_opening_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed that a first capture of the stored sensor table writes, read back as a typed log."""
+    feed = capture_changes(spark, table_path(data_dir, "sensor_dim"), scratch_folder(spark))
+    return accepted(parse_changes(feed)).select("op", "before_id", "after_id", "after_vc")
+
+
+CDC_OPENING_SNAPSHOT_SQL = """
+SELECT 'r' AS op, NULL::VARCHAR AS before_id, id AS after_id, CASE WHEN isfinite(vc) THEN vc END AS after_vc
+FROM sensor_dim
+"""
+
+
 def cdc_current_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the threshold table after all captured inserts, updates and deletes."""
     job = one_off_job(spark)

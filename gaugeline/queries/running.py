@@ -132,7 +132,8 @@ WITH {sql.USABLE} SELECT seq, id, ts, vc FROM usable QUALIFY seq = min(seq) OVER
 
 def split_first_and_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, routed as its sensor's ``first`` or as a ``repeat``."""
-    return batch_jobs.separate_repeats(spark, table_path(data_dir, "readings"), scratch_folder(spark)).drop("arrived_at")
+    stored = batch_jobs.separate_repeats(spark, table_path(data_dir, "readings"), scratch_folder(spark))
+    return stored.drop("arrived_at")
 
 
 SPLIT_FIRST_AND_REPEATS_SQL = f"""

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators.running import running_count
 from gaugeline.operators.sketches import frequent_words
+from gaugeline.plans.frames import spread
 from gaugeline.queries.inputs import load, one_off_job, table_path
-from gaugeline.streaming import traces
+from gaugeline.streaming import aggregates, traces
 
 WORDS_SQL = """words AS (
     SELECT seq, generate_subscripts(list, 1)::INT AS pos, unnest(list) AS word
-    FROM (SELECT seq, string_split(rtrim(line, ' '), ' ') AS list FROM text_lines WHERE line = '' OR rtrim(line, ' ') <> '')
+    FROM (SELECT *, string_split(rtrim(line, ' '), ' ') AS list FROM text_lines)
+    WHERE line = '' OR rtrim(line, ' ') <> ''
 )"""
 
 
@@ -28,6 +30,16 @@ WITH {WORDS_SQL} SELECT seq, pos, word, row_number() OVER (PARTITION BY word ORD
 """
 
 
+def feed_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each word's total that a streaming count of the operators' notes keeps up to date."""
+    job = one_off_job(spark)
+    aggregates.keep_word_counts(job, table_path(data_dir, "text_lines"))
+    return job.read("words")
+
+
+FEED_WORD_TOTALS_SQL = f"WITH {WORDS_SQL} SELECT word, count(*) AS n FROM words GROUP BY word"
+
+
 def running_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every note, how often that whole line has been seen so far."""
     lines = load(spark, data_dir, "text_lines").where(F.col("line").isNotNull())
@@ -41,4 +53,4 @@ SELECT seq, line, row_number() OVER (PARTITION BY line ORDER BY seq) AS n FROM t
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up half a percent or more of the documents, with estimated counts."""
-    return frequent_words(load(spark, data_dir, "documents", "text string"))
+    return frequent_words(spread(load(spark, data_dir, "documents", "text string")))

@@ -137,7 +137,8 @@ def whole_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WHOLE_WINDOW_SUM_SQL = f"""
 WITH {sql.USABLE}, {_windowed_sql(10)}
-SELECT id || '_    ' || strftime(window_start, {sql.UTC_TEXT}) || '   ' || strftime(window_end, {sql.UTC_TEXT}) AS label,
+SELECT concat(id, '_    ', strftime(window_start, {sql.UTC_TEXT}), '   ', strftime(window_end, {sql.UTC_TEXT}))
+           AS label,
        epoch_ms(window_end) AS ts, sum(vc) AS vc
 FROM windowed GROUP BY id, window_start, window_end
 """
@@ -193,7 +194,8 @@ def window_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WINDOW_TOP_LEVELS_SQL = f"""
 WITH {sql.USABLE}, {_windowed_sql(10, 5)}
-SELECT window_start, window_end, (row_number() OVER (PARTITION BY window_start ORDER BY n DESC, vc))::INT AS place, vc, n
+SELECT window_start, window_end,
+       (row_number() OVER (PARTITION BY window_start ORDER BY n DESC, vc))::INT AS place, vc, n
 FROM (SELECT window_start, window_end, vc, count(*) AS n FROM windowed GROUP BY ALL)
 QUALIFY place <= 2
 """

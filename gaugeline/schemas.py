@@ -9,3 +9,4 @@ READINGS = "seq bigint, arrived_at timestamp, id string, ts bigint, vc double"
 SENSORS = "id string, ts bigint, vc double"
 PEOPLE = "id string, name string, age bigint, arrived_at timestamp"
 SCORES = "id string, cout string, score bigint, arrived_at timestamp"
+WAREHOUSE = "site_no int, area_no int, user_name string, amount int"

@@ -11,6 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these. They cut the fixed cost of a micro-batch: one with several outputs generates
+# more classes than the default cache holds, an isolated session shares none of them, and recording the
+# Python call site of every column expression takes longer than building it.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark clear its own checkpoints of a long-running job once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(
     app_name: str = "gaugeline", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -19,7 +31,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -51,12 +51,26 @@ class ParquetTable(Sink):
     def exists(self) -> bool:
         return self._folder.exists(_DEFINITION)
 
+    def has_appended(self, batch_no: int) -> bool:
+        return self._folder.exists(f"batch={batch_no}")
+
+    def last_batch(self) -> int | None:
+        """The number of the last upsert or replacement, if there was one."""
+        return max((part.last for part in self._parts()), default=None)
+
+    def superseded(self) -> list[str]:
+        """Folders that neither the current content nor a replay of its last batch needs.
+
+        A job clears only those that it wrote since it was started. The rest are for its operator to remove.
+        """
+        needed = {*self._parts(), *self._parts(self.last_batch())}
+        return [self._folder.path_of(part.name) for part in self._stored_parts() if part not in needed]
+
     def append(self, rows: DataFrame, batch_no: int) -> bool:
-        name = f"batch={batch_no}"
-        if self._folder.exists(name):
+        if self.has_appended(batch_no):
             return False
         self._define(rows.schema, "append")
-        self._publish(rows, name)
+        self._publish(rows, f"batch={batch_no}")
         return True
 
     def upsert(self, rows: DataFrame, batch_no: int, merge: Merge) -> bool:
@@ -114,12 +128,14 @@ class ParquetTable(Sink):
         rows = _merged(rows, merge) if len(parts) > 1 else rows.drop(_AGE)
         return rows.where(~F.col(merge.deleted)).drop(merge.deleted) if merge and merge.deleted else rows
 
+    def _stored_parts(self) -> list[_Part]:
+        matches = (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in self._folder.names())
+        return [_Part(int(match[1]), int(match[2])) for match in matches if match]
+
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The fewest parts that together cover all batches before the given one, oldest first."""
-        matches = (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in self._folder.names())
-        stored = [_Part(int(match[1]), int(match[2])) for match in matches if match]
         parts: list[_Part] = []
-        for part in sorted(stored, key=lambda part: -part.last):
+        for part in sorted(self._stored_parts(), key=lambda part: -part.last):
             if before is None or part.last < before:
                 parts.insert(0, part)
                 before = part.first
@@ -177,7 +193,8 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def _merged(versions: DataFrame, merge: Merge) -> DataFrame:
     fields = [field for field in versions.schema if field.name != _AGE]
-    values = [_resolve(field, merge.rule(field.name)).alias(field.name) for field in fields if field.name not in merge.keys]
+    others = [field for field in fields if field.name not in merge.keys]
+    values = [_resolve(field, merge.rule(field.name)).alias(field.name) for field in others]
     return versions.groupBy(*merge.keys).agg(F.max(_AGE), *values).select(*(field.name for field in fields))
 
 

@@ -26,6 +26,9 @@ class Feed(Protocol):
     def stream(self, spark: SparkSession, schema: str, state: Folder) -> DataFrame:
         """The feed's rows. ``state`` is a durable folder for whatever must be the same after a restart."""
 
+    def backlog(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows that the feed holds now, as a table."""
+
 
 @dataclass(frozen=True)
 class FolderFeed:
@@ -56,11 +59,13 @@ class FolderFeed:
         after = self._start_position(spark, state)
         return rows if after is None else rows.where(F.col("seq") > after)
 
+    def backlog(self, spark: SparkSession, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+
     def _start_position(self, spark: SparkSession, state: Folder) -> int | None:
         """The last ``seq`` to skip. It is settled by the first start and holds for all later ones."""
         if self.start == "latest" and not state.exists():
-            present = spark.read.schema("seq bigint").parquet(self.path, recursiveFileLookup=True)
-            state.write_json(_START_POSITION, present.agg(F.max("seq")).first()[0])
+            state.write_json(_START_POSITION, self.backlog(spark, "seq bigint").agg(F.max("seq")).first()[0])
         state.create()
         return state.read_json(_START_POSITION) if state.exists(_START_POSITION) else None
 
@@ -70,6 +75,9 @@ class TopicFeed:
     """A Kafka topic. Spark's Kafka connector must be on the cluster.
 
     ``start`` applies to the first start only; after that the job resumes from its own restart state.
+    Rows are in order only within a partition, so a topic should be partitioned by sensor. For jobs in
+    which the order across sensors matters, first pass it through
+    :func:`~gaugeline.streaming.landing.land_in_arrival_order`.
     """
 
     servers: str
@@ -91,6 +99,18 @@ class TopicFeed:
     def stream(self, spark: SparkSession, schema: str, state: Folder) -> DataFrame:
         return decode_records(spark.readStream.format("kafka").options(**self.reader_options()).load(), schema)
 
+    def backlog(self, spark: SparkSession, schema: str) -> DataFrame:
+        options = {**self.reader_options(), "startingOffsets": "earliest"}
+        return decode_records(spark.read.format("kafka").options(**options).load(), schema)
+
+
+Source = str | Feed
+
+
+def as_feed(source: Source) -> Feed:
+    """A path stands for a folder of Parquet files."""
+    return FolderFeed(source) if isinstance(source, str) else source
+
 
 def decode_records(records: DataFrame, schema: str) -> DataFrame:
     """Kafka records as feed rows. Keys are ignored.

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.times import SECOND
 from gaugeline.operators.alerts import WARNING_LEVEL, before_silence, change_alerts, consecutive_high_alerts, followups
+from gaugeline.sources.feeds import Source
 from gaugeline.streaming.batch import FEED, Batch
 from gaugeline.streaming.ingest import open_readings
-from gaugeline.streaming.job import Job, Source
+from gaugeline.streaming.job import Job
 from gaugeline.streaming.traces import OrderedOperator
 
 

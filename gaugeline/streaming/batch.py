@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.plans.frames import consume
 from gaugeline.sinks.base import Merge
 from gaugeline.streaming.clock import Clock
 from gaugeline.streaming.outputs import Outputs
@@ -46,9 +47,10 @@ class Batch:
                 write.result()
 
     def reuse(self, rows: DataFrame) -> DataFrame:
-        """Cache ``rows`` until the batch ends."""
-        self._cached.append(rows)
-        return rows.persist()
+        """Compute ``rows`` now, before several writes race to do so, and cache them until the batch ends."""
+        self._cached.append(rows.persist())
+        consume(rows)
+        return rows
 
     def append(self, output: str, rows: DataFrame) -> None:
         self._submit(lambda: self._outputs.write(output, rows, self.number))

@@ -56,7 +56,7 @@ class SensorDigest(StatefulProcessor):
 
     def handleInputRows(self, key: tuple[str], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         latest = before = self._latest.get()
-        peaks, bands = self._stored_peaks(), self._stored_bands()
+        peaks, bands = ([], Counter()) if before is None else (self._stored_peaks(), self._stored_bands())
         for row in rows:
             peaks = sorted([*peaks, row.vc], reverse=True)[:PEAKS]
             bands[row.band] += row.n
@@ -92,4 +92,5 @@ class SensorDigest(StatefulProcessor):
     def _record(route: str, key: tuple[str], latest: tuple, peaks: list[float], bands: Counter[str]) -> Row:
         tops = {f"top{place + 1}": peaks[place] if place < len(peaks) else None for place in range(PEAKS)}
         usual = min(bands, key=lambda band: (-bands[band], band), default=None)
-        return Row(route=route, id=key[0], last_seq=latest[0], last_vc=latest[1], **tops, n=bands.total(), usual_band=usual)
+        seq, level, _ = latest
+        return Row(route=route, id=key[0], last_seq=seq, last_vc=level, **tops, n=bands.total(), usual_band=usual)

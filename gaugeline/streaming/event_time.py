@@ -23,9 +23,10 @@ from gaugeline.operators.lateness import (
 )
 from gaugeline.operators.windows import BOUNDS, with_text_bounds
 from gaugeline.sinks.base import Merge, Rule
+from gaugeline.sources.feeds import Source
 from gaugeline.streaming.batch import Batch
 from gaugeline.streaming.ingest import admit_readings, open_readings
-from gaugeline.streaming.job import Job, Source
+from gaugeline.streaming.job import Job
 
 _WINDOW_KEY = ("id", *BOUNDS)
 
@@ -34,7 +35,7 @@ def keep_on_time_maxima(job: Job, readings: Source, windows: EventWindows = DEFA
     """Keep each sensor's highest level per window, ignoring rows that come after it fired. Output: ``windows``."""
 
     def step(batch: Batch) -> None:
-        on_time = _judged(batch, batch.rows, windows).where(is_timeliness(ON_TIME))
+        on_time = _classified(batch, batch.rows, windows).where(is_timeliness(ON_TIME))
         batch.upsert("windows", _per_window(on_time, F.max("vc")), _window_table(Rule.HIGHER))
 
     return job.run(with_event_time(open_readings(job, readings)), step)
@@ -88,7 +89,7 @@ def sum_with_idle_close(
     """
 
     def step(batch: Batch) -> None:
-        on_time = _judged(batch, batch.rows, windows).where(is_timeliness(ON_TIME))
+        on_time = _classified(batch, batch.rows, windows).where(is_timeliness(ON_TIME))
         undelivered = batch.with_held("open_windows", on_time.select(*_WINDOW_KEY, "vc"))
         sums = with_closed_by(batch.reuse(_per_window(undelivered, F.sum("vc"))), batch.rows, windows, idle)
         is_closed = (F.col("closed_by") == "watermark") | batch.has_passed(F.col("deadline"))
@@ -98,12 +99,12 @@ def sum_with_idle_close(
     return job.run_clocked({"reading": with_event_time(open_readings(job, readings))}, step)
 
 
-def _judged(batch: Batch, readings: DataFrame, windows: EventWindows) -> DataFrame:
+def _classified(batch: Batch, readings: DataFrame, windows: EventWindows) -> DataFrame:
     return with_timeliness(readings, windows, memory=batch.memory("progress"))
 
 
 def _too_late(batch: Batch, readings: DataFrame, windows: EventWindows) -> DataFrame:
-    return _judged(batch, readings, windows).where(is_timeliness(TOO_LATE)).select("seq", "id", "ts", "vc", *BOUNDS)
+    return _classified(batch, readings, windows).where(is_timeliness(TOO_LATE)).select("seq", "id", "ts", "vc", *BOUNDS)
 
 
 def _per_window(rows: DataFrame, level: Column) -> DataFrame:

@@ -10,24 +10,26 @@ from gaugeline import schemas
 from gaugeline.operators import parsing
 from gaugeline.operators.cleaning import usable_readings
 from gaugeline.operators.json_parsing import check_json_objects, parse_changes, parse_json_readings
-from gaugeline.operators.parsing import LineFormat, accepted, parse_lines, rejected
+from gaugeline.operators.parsing import LineFormat, Parser, accepted, rejected
 from gaugeline.operators.rules import DEFAULT_THRESHOLD
+from gaugeline.plans.frames import spread
 from gaugeline.sinks.messages import to_messages
+from gaugeline.sources.feeds import Source
 from gaugeline.streaming.batch import Batch
-from gaugeline.streaming.job import Job, Source
+from gaugeline.streaming.job import Job
 
 REJECTS = "rejects"
 
 
-def admit(batch: Batch, parsed: DataFrame, feed: str) -> DataFrame:
-    """The typed rows of a parsed batch. Its bad lines go to the ``rejects`` output."""
-    parsed = batch.reuse(parsing.without_good_lines(parsed))
+def admit(batch: Batch, parse: Parser, feed: str) -> DataFrame:
+    """The typed rows of a batch of lines. Its bad lines go to the ``rejects`` output."""
+    parsed = batch.reuse(parsing.without_good_lines(parse(spread(batch.rows, "seq"))))
     batch.append(REJECTS, rejected(parsed, feed))
     return accepted(parsed)
 
 
 def admit_readings(batch: Batch, layout: LineFormat = parsing.READING) -> DataFrame:
-    return admit(batch, parse_lines(batch.rows, layout), "reading")
+    return admit(batch, layout.parse, "reading")
 
 
 def ingest_readings(job: Job, lines: Source) -> StreamingQuery:
@@ -39,7 +41,7 @@ def ingest_json_readings(job: Job, lines: Source) -> StreamingQuery:
     """Append JSON device messages to a typed table. Outputs: ``readings``, ``rejects``."""
 
     def step(batch: Batch) -> None:
-        batch.append("readings", admit(batch, parse_json_readings(batch.rows), "json"))
+        batch.append("readings", admit(batch, parse_json_readings, "json"))
 
     return job.run(job.open(lines, schemas.LINES), step)
 
@@ -53,15 +55,16 @@ def publish_readings(job: Job, lines: Source) -> StreamingQuery:
     return job.run(job.open(lines, schemas.LINES), step)
 
 
-def load_warehouse(job: Job, lines: Source, layout: LineFormat = parsing.WAREHOUSE_ROW) -> StreamingQuery:
+def load_warehouse(job: Job, lines: Source, columns: str = schemas.WAREHOUSE, separator: str = "\t") -> StreamingQuery:
     """Load delimited lines into an append-only table. Outputs: ``table``, ``rejects``.
 
-    ``layout`` gives the table's columns and types. A failed load is retried as often as the job allows,
-    three times by default.
+    Each line is checked against the table's ``columns`` and their types. A failed load is retried as often
+    as the job allows, three times by default.
     """
+    layout = parsing.load_format(columns, separator)
 
     def step(batch: Batch) -> None:
-        batch.append("table", admit(batch, parse_lines(batch.rows, layout), "warehouse").select(*layout.fields))
+        batch.append("table", admit(batch, layout.parse, "warehouse").select(*layout.fields))
 
     return job.run(job.open(lines, schemas.LINES), step)
 
@@ -70,7 +73,7 @@ def log_changes(job: Job, changes: Source) -> StreamingQuery:
     """Append a table's captured snapshot and changes to a typed log. Outputs: ``changes``, ``rejects``."""
 
     def step(batch: Batch) -> None:
-        batch.append("changes", admit(batch, parse_changes(batch.rows), "change"))
+        batch.append("changes", admit(batch, parse_changes, "change"))
 
     return job.run(job.open(changes, schemas.LINES), step)
 
@@ -79,7 +82,7 @@ def clean_json(job: Job, lines: Source) -> StreamingQuery:
     """Keep the lines that are JSON objects and log the others unchanged. Outputs: ``clean``, ``dirty``."""
 
     def step(batch: Batch) -> None:
-        checked = batch.reuse(check_json_objects(batch.rows))
+        checked = batch.reuse(check_json_objects(spread(batch.rows, "seq")))
         is_clean = F.col("status") == parsing.OK
         batch.append("clean", checked.where(is_clean).drop("status"))
         batch.append("dirty", checked.where(~is_clean).drop("status"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,26 +15,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.folders import Folder
 from gaugeline.functions.times import interval_text, micros
-from gaugeline.plans.frames import union_all
+from gaugeline.plans.frames import consume, union_all
 from gaugeline.session import default_settings
 from gaugeline.sinks.base import Merge, Sink
 from gaugeline.sinks.parquet import ParquetTable
-from gaugeline.sources.feeds import Feed, FolderFeed
+from gaugeline.sources.feeds import Source, as_feed
 from gaugeline.streaming.batch import FEED, Batch
 from gaugeline.streaming.clock import ClockLog
 from gaugeline.streaming.outputs import Outputs
 
-Source = str | Feed
 Step = Callable[[Batch], None]
 
-# Most state here never expires, so it lives on disk and only its changes are checkpointed.
-_STATE_STORE_SETTINGS = {
+# Defaults for the streaming query alone. A value that the session has chosen takes precedence.
+_QUERY_SETTINGS = {
+    # A cache lasts for one batch: it is not worth compressing, and its partitions should fit its size.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Most state here never expires, so it lives on disk and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query copies the session's settings as it starts, so jobs that share a session start one at a time.
+_STARTING = threading.Lock()
 
 
 class Job:
@@ -82,7 +89,7 @@ class Job:
 
     def open(self, source: Source, schema: str, name: str = "input") -> DataFrame:
         """A feed, or the path of a Parquet folder, as a stream with the declared schema."""
-        feed = FolderFeed(source) if isinstance(source, str) else source
+        feed = as_feed(source)
         self.is_throttled |= feed.is_throttled
         return feed.stream(self.spark, schema, Folder(self.spark, self._state.path_of(f"feeds/{name}")))
 
@@ -94,6 +101,10 @@ class Job:
         """A table that belongs to the job's restart state."""
         return self._outputs.state_table(name)
 
+    def settled(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A JSON value that the job's first start decides, and that every restart gets back."""
+        return self._state.settled(f"{name}.json", decide)
+
     def seed(self, output: str, rows: DataFrame, merge: Merge) -> None:
         """Give a keyed output its starting content, unless it has begun already."""
         self._outputs.write(output, rows, 0, merge)
@@ -120,7 +131,7 @@ class Job:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             with Batch(rows, number, self._outputs) as batch:
-                batch.reuse(rows).count()
+                batch.reuse(rows)
                 step(batch)
 
         return self._start(stream, on_batch, "update")
@@ -153,23 +164,24 @@ class Job:
         def on_batch(rows: DataFrame, number: int) -> None:
             if not self._outputs.write(output, rows, number, merge):
                 # Spark commits its own state as the rows are read, so a replayed batch must be read too.
-                rows.write.format("noop").mode("append").save()
+                consume(rows)
 
         return self._start(stream, on_batch, mode)
 
     def _start(
         self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        writer = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", self._state.path_of("query"))
-            .foreachBatch(lambda rows, batch_id: on_batch(rows, batch_id + 1))
-        )
-        settings = dict(_STATE_STORE_SETTINGS)
+        def process(rows: DataFrame, batch_id: int) -> None:
+            on_batch(rows, batch_id + 1)
+            self._outputs.check_sink_names()
+
+        checkpoint = self._state.path_of("query")
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(process)
+        settings = dict(_QUERY_SETTINGS)
         if mode == "update" and self._interval is None:
             # Batches without data would only clear old state or, with timers, keep the run from ending.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        with default_settings(self.spark, settings):
+        with _STARTING, default_settings(self.spark, settings):
             if self._interval is not None:
                 return writer.trigger(processingTime=interval_text(self._interval)).start()
             query = writer.trigger(availableNow=True).start()
@@ -178,7 +190,6 @@ class Job:
 
     def _set_clock(self, batch: Batch, feeds: list[str], ended: bool) -> bool:
         """Give the batch its clock. False means that it has no rows and the clock stands still."""
-        batch.reuse(batch.rows)
         before = self._clocks.before(batch.number)
         clock = self._clocks.at(batch.number)
         if clock is None:

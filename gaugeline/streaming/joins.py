@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gaugeline import schemas
 from gaugeline.functions.numbers import floor_to
@@ -18,24 +19,19 @@ from gaugeline.functions.times import HOUR
 from gaugeline.operators import parsing
 from gaugeline.operators.joins import interval_join, lookup, window_join
 from gaugeline.operators.lateness import with_joint_progress
-from gaugeline.operators.parsing import parse_lines
+from gaugeline.plans.salting import SaltGrid, count_salts
+from gaugeline.sources.feeds import Source, as_feed
 from gaugeline.sources.tables import TableSource, read_source
 from gaugeline.streaming.batch import Batch
 from gaugeline.streaming.ingest import open_readings
-from gaugeline.streaming.job import Job, Source
+from gaugeline.streaming.job import Job
 from gaugeline.streaming.two_feeds import from_feed, run_in_step
 
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Adaptive execution cannot split a hot id in a join of two streams, so each score goes to one of several
-# salts and each person to all of them. The salt is random so that exact copies of a row spread too.
 ENRICHED_SCORES = """
-SELECT person.id, name, age, cout, score, sensor.vc, person.arrived_at AS pt
-FROM (SELECT *, explode(sequence(0, {salts} - 1)) AS salt FROM people_feed) AS person
-JOIN (SELECT *, explode(sequence(0, {salts} - 1)) AS salt FROM stored_sensors) AS sensor
-  ON sensor.id = person.id AND sensor.salt = person.salt
-JOIN (SELECT *, int(rand(1) * {salts}) AS salt FROM score_feed) AS result
-  ON result.id = person.id AND result.salt = person.salt
+SELECT id, name, age, cout, score, vc, people_feed.arrived_at AS pt
+FROM people_feed JOIN stored_sensors USING (id, salt) JOIN score_feed USING (id, salt)
 """
 
 
@@ -57,18 +53,29 @@ def join_tags_by_interval(job: Job, lines: Source, tags: Source, before_s: int =
     return _join_tags(job, lines, tags, join, F.col("ts"), F.col("ts") + max(before_s, after_s))
 
 
-def enrich_scores(job: Job, people: Source, scores: Source, sensors: TableSource, salts: int = 8) -> StreamingQuery:
+def enrich_scores(
+    job: Job, people: Source, scores: Source, sensors: TableSource, busy_ids: Sequence[str] = ()
+) -> StreamingQuery:
     """Join people and scores on id without a time bound, and add the sensor's stored level. Output: ``pairs``.
 
-    Both feeds stay in Spark's join state for good. ``salts`` is the number of tasks that share one id's
-    scores; like the number of shuffle partitions, it is fixed by the job's first start.
+    Both feeds stay in Spark's join state for good, so the first start settles which ids are salted:
+    those that are hot in the rows already there, and any ``busy_ids`` that are expected to get many scores.
     """
+
+    def choose_salts() -> list[dict[str, int]]:
+        expected = dict.fromkeys(busy_ids, int(job.spark.conf.get("spark.sql.shuffle.partitions")))
+        return [
+            count_salts(as_feed(people).backlog(job.spark, schemas.PEOPLE)),
+            count_salts(as_feed(scores).backlog(job.spark, schemas.SCORES)) | expected,
+        ]
+
+    grid = SaltGrid(*job.settled("salts", choose_salts))
     views = {
-        "people_feed": job.open(people, schemas.PEOPLE, "people"),
-        "score_feed": job.open(scores, schemas.SCORES, "scores"),
-        "stored_sensors": read_source(job.spark, sensors),
+        "people_feed": grid.left(job.open(people, schemas.PEOPLE, "people")),
+        "score_feed": grid.right(job.open(scores, schemas.SCORES, "scores")),
+        "stored_sensors": grid.everywhere(read_source(job.spark, sensors).to(StructType.fromDDL(schemas.SENSORS))),
     }
-    return job.deliver(query_views(views, ENRICHED_SCORES.format(salts=int(salts))), "pairs")
+    return job.deliver(query_views(views, ENRICHED_SCORES), "pairs")
 
 
 def enrich_readings(job: Job, readings: Source, sensors: TableSource) -> StreamingQuery:
@@ -118,8 +125,5 @@ def _join_tags(
         batch.append("pairs", pairs)
         batch.hold("partners", known if progress is None else known.where(needed_until >= progress))
 
-    feeds = {
-        "reading": parse_lines(job.open(lines, schemas.LINES), parsing.TIMED_READING),
-        "tag": parse_lines(job.open(tags, schemas.LINES, "tags"), parsing.TIMED_TAG),
-    }
+    feeds = {"reading": (lines, parsing.TIMED_READING.parse), "tag": (tags, parsing.TIMED_TAG.parse)}
     return run_in_step(job, feeds, process)

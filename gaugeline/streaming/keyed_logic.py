@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from gaugeline.functions.times import HOUR, SECOND
 from gaugeline.operators.routing import band_of
+from gaugeline.sources.feeds import Source
 from gaugeline.streaming import digest
 from gaugeline.streaming.batch import Batch
 from gaugeline.streaming.ingest import open_readings
-from gaugeline.streaming.job import Job, Source
+from gaugeline.streaming.job import Job
 
 
 def run_keyed_logic(

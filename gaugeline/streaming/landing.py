@@ -1,4 +1,4 @@
-"""Turning a folder in which plain text files land into a feed of lines that the other jobs can read."""
+"""Turning raw input into a numbered feed of lines, which the other jobs can then read as a folder."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeline import schemas
 from gaugeline.plans import folds
 from gaugeline.plans.timeline import accumulate
+from gaugeline.sources.feeds import Source
 from gaugeline.streaming.batch import Batch
 from gaugeline.streaming.job import Job
 
@@ -39,3 +41,13 @@ def land_text_files(job: Job, files: str, max_files_per_batch: int | None = None
         batch.append("lines", numbered)
 
     return job.run(stream, step)
+
+
+def land_in_arrival_order(job: Job, lines: Source) -> StreamingQuery:
+    """Number a feed's lines from 1 by arrival time, which merges a topic's partitions. Output: ``lines``."""
+
+    def step(batch: Batch) -> None:
+        numbered = accumulate(batch.rows, [], ["arrived_at", "seq"], {"n": folds.count()}, memory=batch.memory("count"))
+        batch.append("lines", numbered.select(F.col("n").alias("seq"), "arrived_at", "line"))
+
+    return job.run(job.open(lines, schemas.LINES), step)

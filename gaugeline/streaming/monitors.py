@@ -1,4 +1,4 @@
-"""Jobs that judge a feed of reading lines against thresholds from a second feed.
+"""Jobs that check a feed of reading lines against thresholds from a second feed.
 
 A reading waits until the rule feed has passed its arrival. Rules are rare, so a job that keeps running
 should have a ``max_delay``, after which a quiet rule feed counts as having nothing to say.
@@ -11,42 +11,40 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline import schemas
 from gaugeline.operators import parsing
 from gaugeline.operators.changes import as_rules
 from gaugeline.operators.json_parsing import parse_changes
-from gaugeline.operators.parsing import parse_lines
+from gaugeline.operators.parsing import Parser
 from gaugeline.operators.rules import DEFAULT_THRESHOLD, is_alert, with_thresholds
 from gaugeline.sinks.messages import to_messages
+from gaugeline.sources.feeds import Source
 from gaugeline.streaming.batch import Batch
-from gaugeline.streaming.job import Job, Source
+from gaugeline.streaming.job import Job
 from gaugeline.streaming.two_feeds import from_feed, run_in_step
 
 
 def monitor_global_rule(job: Job, lines: Source, rules: Source, default: float = DEFAULT_THRESHOLD) -> StreamingQuery:
-    """Judge readings against one changing threshold for all sensors. Outputs: ``alert``, ``ok``, ``rejects``."""
-    parsed = parse_lines(job.open(rules, schemas.LINES, "rules"), parsing.GLOBAL_RULE)
-    return _monitor(job, lines, parsed, keys=(), default=default, publish=False)
+    """Check readings against one changing threshold for all sensors. Outputs: ``alert``, ``ok``, ``rejects``."""
+    return _monitor(job, lines, rules, parsing.GLOBAL_RULE.parse, keys=(), default=default, publish=False)
 
 
 def monitor_sensor_rules(job: Job, lines: Source, rules: Source, default: float = DEFAULT_THRESHOLD) -> StreamingQuery:
-    """Judge readings against their sensor's own threshold. Outputs: ``alert``, ``ok``, ``messages``, ``rejects``."""
-    parsed = parse_lines(job.open(rules, schemas.LINES, "rules"), parsing.SENSOR_RULE)
-    return _monitor(job, lines, parsed, keys=("id",), default=default, publish=True)
+    """Check readings against their sensor's own threshold. Outputs: ``alert``, ``ok``, ``messages``, ``rejects``."""
+    return _monitor(job, lines, rules, parsing.SENSOR_RULE.parse, keys=("id",), default=default, publish=True)
 
 
 def monitor_captured_rules(
     job: Job, lines: Source, changes: Source, default: float = DEFAULT_THRESHOLD
 ) -> StreamingQuery:
     """Like :func:`monitor_sensor_rules`, with the thresholds captured from a database table, deletes included."""
-    parsed = parse_changes(job.open(changes, schemas.LINES, "rules"))
-    return _monitor(job, lines, parsed, keys=("id",), default=default, publish=True, to_rules=as_rules)
+    return _monitor(job, lines, changes, parse_changes, keys=("id",), default=default, publish=True, to_rules=as_rules)
 
 
 def _monitor(
     job: Job,
     lines: Source,
-    parsed_rules: DataFrame,
+    rule_lines: Source,
+    parse_rules: Parser,
     *,
     keys: Sequence[str],
     default: float,
@@ -56,12 +54,11 @@ def _monitor(
     def process(batch: Batch, rows: DataFrame) -> None:
         readings = from_feed(rows, "reading").select("seq", "arrived_at", "id", "ts", "vc")
         rules = to_rules(from_feed(rows, "rule"))
-        judged = batch.reuse(with_thresholds(readings, rules, keys, default=default, memory=batch.memory("rules")))
-        normal = judged.where(~is_alert())
-        batch.append("alert", judged.where(is_alert()))
+        rated = batch.reuse(with_thresholds(readings, rules, keys, default=default, memory=batch.memory("rules")))
+        normal = rated.where(~is_alert())
+        batch.append("alert", rated.where(is_alert()))
         batch.append("ok", normal)
         if publish:
             batch.append("messages", to_messages(normal))
 
-    parsed_readings = parse_lines(job.open(lines, schemas.LINES), parsing.READING)
-    return run_in_step(job, {"reading": parsed_readings, "rule": parsed_rules}, process)
+    return run_in_step(job, {"reading": (lines, parsing.READING.parse), "rule": (rule_lines, parse_rules)}, process)

@@ -29,6 +29,7 @@ class Outputs:
         self._spark, self._output, self._state = spark, output, state
         self._sinks, self._retries = sinks, retries
         self._tables: dict[str, ParquetTable] = {}
+        self._written: set[str] = set()
         self._receipts = Folder(spark, state.path_of("receipts"))
         self._issued: dict[str, deque[str]] = defaultdict(deque)
 
@@ -43,6 +44,7 @@ class Outputs:
 
         A topic cannot tell a batch that it has seen, so deliveries to outside sinks leave a receipt.
         """
+        self._written.add(name)
         if name not in self._sinks:
             return self._write_with_retries(self.table(name), rows, batch_no, merge)
         receipt = f"{name}-{batch_no}"
@@ -55,6 +57,12 @@ class Outputs:
             self._receipts.discard(self._issued[name].popleft())
         return consumed
 
+    def check_sink_names(self) -> None:
+        """Fail a batch, before it is committed, if a sink was given for an output that the job lacks."""
+        unknown = sorted(self._sinks.keys() - self._written)
+        if self._written and unknown:
+            raise ValueError(f"The job has the outputs {sorted(self._written)}, but not {unknown}")
+
     def _write_with_retries(self, sink: Sink, rows: DataFrame, batch_no: int, merge: Merge | None) -> bool:
         def write() -> bool:
             return sink.upsert(rows, batch_no, merge) if merge else sink.append(rows, batch_no)

@@ -26,9 +26,10 @@ from gaugeline.operators.windows import (
     with_windows,
 )
 from gaugeline.plans.frames import named
+from gaugeline.sources.feeds import Source
 from gaugeline.streaming.batch import Batch
 from gaugeline.streaming.ingest import admit_readings, open_readings
-from gaugeline.streaming.job import Job, Source
+from gaugeline.streaming.job import Job
 
 _OPEN = "open_windows"
 

@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 
 from gaugeline import schemas
 from gaugeline.functions.sql import query_views
-from gaugeline.operators import parsing
 from gaugeline.operators.changes import as_inserts
-from gaugeline.operators.parsing import LineFormat, parse_lines
+from gaugeline.operators.parsing import csv_format
 from gaugeline.sinks.base import Merge
+from gaugeline.sources.feeds import Source
 from gaugeline.streaming.batch import Batch
 from gaugeline.streaming.ingest import admit, open_readings
-from gaugeline.streaming.job import Job, Source
+from gaugeline.streaming.job import Job
 
 
 def query_readings(
@@ -31,15 +31,16 @@ def query_readings(
 
 
 def query_csv_feed(
-    job: Job, lines: Source, statement: str = "SELECT * FROM csv_feed", layout: LineFormat = parsing.CSV_READING
+    job: Job, lines: Source, statement: str = "SELECT * FROM csv_feed", columns: str = schemas.SENSORS
 ) -> StreamingQuery:
     """Declare a CSV feed as the typed table ``csv_feed`` and select from it. Outputs: ``result``, ``rejects``.
 
     The statement sees one batch at a time, so it is for filters, projections and lookups.
     """
+    layout = csv_format(columns)
 
     def step(batch: Batch) -> None:
-        table = admit(batch, parse_lines(batch.rows, layout), "csv")
+        table = admit(batch, layout.parse, "csv")
         batch.append("result", query_views({"csv_feed": table}, statement))
 
     return job.run(job.open(lines, schemas.LINES), step)

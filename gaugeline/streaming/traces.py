@@ -19,9 +19,10 @@ from gaugeline.operators.changes import mean_changelog
 from gaugeline.operators.windows import count_window_max
 from gaugeline.operators.words import running_word_count
 from gaugeline.plans.memory import Memory
+from gaugeline.sources.feeds import Source
 from gaugeline.streaming.batch import Batch
 from gaugeline.streaming.ingest import open_readings
-from gaugeline.streaming.job import Job, Source
+from gaugeline.streaming.job import Job
 
 
 class OrderedOperator(Protocol):

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.operators.parsing import accepted, rejected, without_good_lines
+from gaugeline import schemas
+from gaugeline.operators.parsing import Parser, accepted, rejected, without_good_lines
+from gaugeline.plans.frames import spread, union_all
+from gaugeline.sources.feeds import Source
 from gaugeline.streaming.batch import FEED, Batch
 from gaugeline.streaming.ingest import REJECTS
 from gaugeline.streaming.job import Job
 
 
 def run_in_step(
-    job: Job, parsed_feeds: Mapping[str, DataFrame], process: Callable[[Batch, DataFrame], None]
+    job: Job, feeds: Mapping[str, tuple[Source, Parser]], process: Callable[[Batch, DataFrame], None]
 ) -> StreamingQuery:
     """Hand ``process`` the good rows of all feeds, each only once every feed has passed its arrival.
 
@@ -23,11 +26,14 @@ def run_in_step(
     """
 
     def step(batch: Batch) -> None:
-        batch.append(REJECTS, rejected(batch.rows, F.col(FEED)))
-        waiting = batch.with_held("waiting", accepted(batch.rows))
+        lines = spread(batch.rows, "seq")
+        parsed = union_all(parse(from_feed(lines, name)) for name, (_, parse) in feeds.items())
+        parsed = batch.reuse(without_good_lines(parsed))
+        batch.append(REJECTS, rejected(parsed, F.col(FEED)))
+        waiting = batch.with_held("waiting", accepted(parsed))
         process(batch, batch.release("waiting", waiting, batch.has_passed(F.col("arrived_at"))))
 
-    return job.run_clocked({name: without_good_lines(rows) for name, rows in parsed_feeds.items()}, step)
+    return job.run_clocked({name: job.open(source, schemas.LINES, name) for name, (source, _) in feeds.items()}, step)
 
 
 def from_feed(rows: DataFrame, name: str) -> DataFrame:

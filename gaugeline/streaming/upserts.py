@@ -16,10 +16,11 @@ from gaugeline.operators.json_parsing import parse_changes
 from gaugeline.operators.rules import DEFAULT_THRESHOLD
 from gaugeline.sinks.base import Merge, Rule
 from gaugeline.sinks.messages import to_messages
+from gaugeline.sources.feeds import Source
 from gaugeline.sources.tables import TableSource, read_source
 from gaugeline.streaming.batch import Batch
 from gaugeline.streaming.ingest import admit, admit_readings, open_readings
-from gaugeline.streaming.job import Job, Source
+from gaugeline.streaming.job import Job
 
 RULE_TABLE = Merge(["id"], deleted="deleted")
 
@@ -34,7 +35,7 @@ def keep_peaks(job: Job, lines: Source) -> StreamingQuery:
 
 
 def publish_low_and_keep_peaks(job: Job, lines: Source, level: float = DEFAULT_THRESHOLD) -> StreamingQuery:
-    """Publish readings below ``level`` and keep the peaks of the rest. Outputs: ``messages``, ``peaks``, ``rejects``."""
+    """Publish low readings and keep the peaks of the rest. Outputs: ``messages``, ``peaks``, ``rejects``."""
 
     def step(batch: Batch) -> None:
         readings = admit_readings(batch)
@@ -45,17 +46,21 @@ def publish_low_and_keep_peaks(job: Job, lines: Source, level: float = DEFAULT_T
 
 
 def merge_levels(job: Job, readings: Source, rule: Rule, starting_table: TableSource | None = None) -> StreamingQuery:
-    """Merge a feed's levels by ``rule`` into a table of sensors, which keeps each one's first ``ts``. Output: ``sensors``."""
+    """Merge a feed's levels into a table of sensors by ``rule``. Output: ``sensors``.
+
+    A sensor keeps its first ``ts``. The table begins as a copy of ``starting_table``, or else as it is.
+    """
+    stream = open_readings(job, readings)
     if starting_table is not None:
         job.seed("sensors", read_source(job.spark, starting_table).select("id", "ts", "vc"), _level_table(rule))
-    return job.run(open_readings(job, readings), lambda batch: _upsert_levels(batch, "sensors", batch.rows, rule))
+    return job.run(stream, lambda batch: _upsert_levels(batch, "sensors", batch.rows, rule))
 
 
 def mirror_rules(job: Job, changes: Source) -> StreamingQuery:
     """Keep a copy of the threshold table by applying its captured changes. Outputs: ``rules``, ``rejects``."""
 
     def step(batch: Batch) -> None:
-        rules = as_rules(admit(batch, parse_changes(batch.rows), "change"))
+        rules = as_rules(admit(batch, parse_changes, "change"))
         batch.upsert("rules", net_changes(rules), RULE_TABLE)
 
     return job.run(job.open(changes, schemas.LINES), step)

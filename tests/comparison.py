@@ -34,7 +34,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> int:
     """The same column names, column types and rows as the statement gives. Returns the number of rows."""
     actual, expected = _plain(result), _plain(duckdb_table(statement, data_dir))
     assert actual.schema.names == expected.schema.names

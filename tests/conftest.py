@@ -24,7 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
         "spark.buffer.pageSize": "1m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -78,57 +78,79 @@ def write_shuffled(folder: Path) -> None:
 
 @cache
 def tables() -> dict[str, pa.Table]:
-    chance = random.Random(7)
+    make = _Maker()
+    stored = [("hot", 1, 2000.0), ("a", None, 1.5), ("", 2, None), ("c", 3, math.nan), ("idle", 4, math.nan)]
+    odd_readings = ["a,1", "a,x,1", "a,1,NaN", "a,-1,5", f"a,{START_S}000,5", '"a,b",7,1', "a, 7,+1e1 ", "a,7,1,more"]
+    return {
+        "readings": table(READINGS, ((seq, time, *make.reading(ms)) for seq, time, ms in make.feed(900))),
+        "reading_lines": make.line_feed(600, make.reading_line, odd_readings),
+        "tag_lines": make.line_feed(300, make.tag_line, ["a,1,", "a,-1,x", "a,,x"]),
+        "sensor_rule_lines": make.line_feed(120, make.rule_line, ["a", "a,high", "a, 5 ,note"]),
+        "global_rule_lines": make.line_feed(40, lambda _: str(make.pick(_LEVELS)), ["27,5", "off", " 2e1 "]),
+        "rule_changes": make.line_feed(200, make.change, ['{"op":"d","before":{"id":"a"', '{"ts_ms":1}', "[]"]),
+        "json_lines": make.line_feed(200, make.message, ["17", "null", "{}", '{"id":"a"', '{"id":"a"} x', "[{}]"]),
+        "text_lines": make.line_feed(200, make.note, ["   ", " flood"]),
+        "warehouse_lines": make.line_feed(100, make.warehouse_line, ["1\t2\tx", "1\t2\tx\t2147483648"]),
+        "sensor_dim": table(SENSORS, stored),
+        "people": table(PEOPLE, ((make.sensor(), make.pick(["kim", None]), 30, time) for _, time, _ in make.feed(24))),
+        "scores": table(SCORES, ((make.sensor(), "dams", make.pick([1, None]), time) for _, time, _ in make.feed(120))),
+        "documents": pa.table({"text": [None, *(make.note(0) + make.pick("\n\r") + make.note(0) for _ in range(99))]}),
+    }
+
 
-    def pick(usual: Sequence, odd: Sequence = ()) -> object:
-        return chance.choice(odd if odd and chance.random() < 0.06 else usual)
+class _Maker:
+    """Draws the rows. Methods that make a row or a line take its device time in milliseconds."""
 
-    def feed(count: int) -> list[tuple[int, datetime, int]]:
-        """``(seq, arrival, device time in ms)`` for rows spread over the same few hundred instants."""
-        arrivals = sorted(chance.choices(instants, k=count))
-        positions = sorted(chance.sample(range(-(10**6), 10**13), count))
+    def __init__(self) -> None:
+        self._chance = random.Random(7)
+        self._instants = list(accumulate(self._chance.choices(_PAUSES_MS, k=400)))
+
+    def pick(self, usual: Sequence, odd: Sequence = ()) -> object:
+        return self._chance.choice(odd if odd and self._chance.random() < 0.06 else usual)
+
+    def feed(self, count: int) -> list[tuple[int, datetime, int]]:
+        """``(seq, arrival, device time)`` for rows spread over the same few hundred instants as other feeds."""
+        arrivals = sorted(self._chance.choices(self._instants, k=count))
+        positions = sorted(self._chance.sample(range(-(10**12), 10**13), count))
         return [
-            (seq, at(ms / 1000), START_S * 1000 + ms - pick(_DELAYS_MS))
+            (seq, at(ms / 1000), START_S * 1000 + ms - self.pick(_DELAYS_MS))
             for seq, ms in zip(positions, arrivals, strict=True)
         ]
 
-    def line_feed(count: int, good_line: Callable[[int], str], bad_lines: Sequence[str]) -> pa.Table:
-        rows = ((seq, arrival, pick([good_line(ms)], [None, "", *bad_lines])) for seq, arrival, ms in feed(count))
+    def line_feed(self, count: int, usual: Callable[[int], str], odd: Sequence[str]) -> pa.Table:
+        rows = ((seq, time, self.pick([usual(ms)], [None, "", *odd])) for seq, time, ms in self.feed(count))
         return table(LINES, rows)
 
-    def image() -> dict:
-        return {"id": pick(_IDS, [None, 7]), "vc": pick(_LEVELS, [None, "12"])}
+    def sensor(self) -> str | None:
+        return self.pick(_IDS, [None])
 
-    def change(_: int) -> str:
-        op = pick(["r", "c", "u", "u", "d"], [None, 1])
-        return json.dumps({"before": image() if op in ("u", "d") else None, "after": None if op == "d" else image(), "op": op})
+    def reading(self, ms: int) -> tuple:
+        level = self.pick(_LEVELS, [None, math.nan, math.inf, -math.inf])
+        return self.sensor(), self.pick([ms], [None, -1, 0, ms * 1000]), level
 
-    def message(ms: int) -> str:
-        status = pick([{"battery": 80}, None], ["asleep", {"battery": 1.5}, {"battery": "9"}])
-        return json.dumps({"id": pick(_IDS, [3]), "ts": pick([ms], [1.5, "1"]), "vc": pick(_LEVELS, ["dry"]), "status": status})
+    def reading_line(self, ms: int) -> str:
+        return f"{self.pick(_IDS)},{ms // 1000},{self.pick(_LEVELS)}"
 
-    def note(_: int) -> str:
-        return " ".join(chance.choices(["flood", "flood", "all", "clear", "Flood", "", "a\tb", "é"], k=chance.randint(1, 5)))
+    def tag_line(self, ms: int) -> str:
+        tag = self.pick(["gate_open", "gate_open-pump_2", "a_b_c--d-", "-_x", "--", "plain"])
+        return f"{self.pick(_IDS)},{ms // 1000},{tag}"
 
-    instants = list(accumulate(chance.choices(_PAUSES_MS, k=400)))
-    odd_levels = [None, math.nan, math.inf, -math.inf]
-    typed = [(n, t, pick(_IDS, [None]), pick([ms], [None, -1, 0, ms * 1000]), pick(_LEVELS, odd_levels)) for n, t, ms in feed(900)]
-    tags = ["gate_open", "gate_open-pump_2", "a_b_c--d-", "-_x", "--", "plain"]
-    bad_readings = ["a,1", "a,x,1", "a,1,NaN", "a,-1,5", f"a,{START_S}000,5", '"a,b",7,1', "a, 7,+1e1 ", "a,7,1,more"]
-    return {
-        "readings": table(READINGS, typed),
-        "reading_lines": line_feed(600, lambda ms: f"{pick(_IDS)},{ms // 1000},{pick(_LEVELS)}", bad_readings),
-        "tag_lines": line_feed(300, lambda ms: f"{pick(_IDS)},{ms // 1000},{pick(tags)}", ["a,1,", "a,-1,x", "a,,x"]),
-        "sensor_rule_lines": line_feed(120, lambda _: f"{pick(_IDS)},{pick(_LEVELS)}", ["a", "a,high", "a, 5 ,note"]),
-        "global_rule_lines": line_feed(40, lambda _: str(pick(_LEVELS)), ["27,5", "off", " 2e1 "]),
-        "rule_changes": line_feed(200, change, ['{"op":"d","before":{"id":"a"', '{"ts_ms":1}', "[]"]),
-        "json_lines": line_feed(200, message, ["17", "null", "{}", '{"id":"a"', '{"id":"a"} x', "[{}]"]),
-        "text_lines": line_feed(200, note, ["   ", " flood"]),
-        "warehouse_lines": line_feed(
-            100, lambda ms: f"{ms % 7}\t{pick(['-3', '+4'], [chr(92) + 'N'])}\t{pick(_IDS)}\t5", ["1\t2\tx", "1\t2\tx\t2147483648"]
-        ),
-        "sensor_dim": table(SENSORS, [("hot", 1, 2000.0), ("a", None, 1.5), ("", 2, None), ("c", 3, math.nan), ("idle", 4, math.nan)]),
-        "people": table(PEOPLE, ((pick(_IDS, [None]), pick(["kim", "lee", None]), 30, t) for _, t, _ in feed(24))),
-        "scores": table(SCORES, ((pick(_IDS, [None]), "pumps", pick([1, 2, None]), t) for _, t, _ in feed(120))),
-        "documents": pa.table({"text": [note(0) + pick(["\n", "\r\n", ""]) + note(0) for _ in range(99)] + [None]}),
-    }
+    def rule_line(self, _: int) -> str:
+        return f"{self.pick(_IDS)},{self.pick(_LEVELS)}"
+
+    def warehouse_line(self, ms: int) -> str:
+        return "\t".join([str(ms % 7), self.pick(["-3", "+4"], [r"\N"]), self.pick(_IDS), "5"])
+
+    def change(self, _: int) -> str:
+        op = self.pick(["r", "c", "u", "u", "d"], [None, 1])
+        before, after = ({"id": self.pick(_IDS, [None, 7]), "vc": self.pick(_LEVELS, [None, "12"])} for _ in range(2))
+        return json.dumps({"before": before if op in ("u", "d") else None, "after": op != "d" and after, "op": op})
+
+    def message(self, ms: int) -> str:
+        members = {"id": self.pick(_IDS, [3]), "ts": self.pick([ms], [1.5, "1"]), "vc": self.pick(_LEVELS, ["dry"])}
+        status = self.pick([{"battery": 80}, None], ["asleep", {"battery": 1.5}, {"battery": "9"}])
+        return json.dumps({**members, "status": status})
+
+    def note(self, _: int) -> str:
+        words = ["flood", "flood", "all", "clear", "Flood", "", "a\tb", "é"]
+        return " ".join(self._chance.choices(words, k=self._chance.randint(1, 5)))

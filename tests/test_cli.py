@@ -23,6 +23,14 @@ def test_a_streaming_job(spark, run, tmp_path):
     assert_rows(read_table(spark, f"{tmp_path}/out/report").select("ts", "vc"), [(1, 5.0), (3, 7.0)])
 
 
+def test_event_windows_and_the_console(run, tmp_path):
+    feed = made_up.deliver(made_up.readings([("a", 61, 1.0), ("straggler", 59, 2.0)]), tmp_path / "feed")
+    places = f"--output {tmp_path}/out --state {tmp_path}/state --sink too_late=console"
+    run(f"divert-too-late --readings {feed} --windows 60,1,0 {places}")
+    assert (tmp_path / "state" / "receipts" / "too_late-1").exists()
+    assert not (tmp_path / "out").exists()
+
+
 def test_words_of_a_file_and_of_a_folder(spark, run, tmp_path):
     (tmp_path / "notes" / "march").mkdir(parents=True)
     (tmp_path / "notes" / "a.txt").write_text("flood  warning \n\n   \r\nflood")
@@ -44,7 +52,8 @@ def test_a_ready_made_query(spark, run, made_up_dir, tmp_path):
 
 
 def test_places():
-    assert cli.parse_table("jdbc:mysql://db/water#sensors#ts", {}) == JdbcTable("jdbc:mysql://db/water", "sensors", {}, "ts")
+    url = "jdbc:mysql://db/water"
+    assert cli.parse_table(f"{url}#sensors#ts", {}) == JdbcTable(url, "sensors", {}, "ts")
     assert cli.parse_table("/data/sensors", {}) == "/data/sensors"
     assert cli.parse_topic("kafka://one:9092,two:9092/levels") == ("one:9092,two:9092", "levels")
     with pytest.raises(ValueError, match="Name the topic"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators.running import running_top
 from gaugeline.plans import folds, segments
 from gaugeline.plans.segments import find_segments
-from gaugeline.plans.sorted_list import count_up_to
+from gaugeline.plans.sorted_list import with_rank
 from gaugeline.plans.timeline import accumulate
 from tests.comparison import assert_rows
 
@@ -30,8 +30,8 @@ def frame(spark, keyed_values):
 
 
 def largest_segment(rows, keys, order):
-    number = find_segments(rows, keys, order).number
-    return rows.groupBy(*keys, number.alias("segment")).count().agg(F.max("count")).first()[0]
+    numbered = find_segments(rows, keys, order).numbered(rows, "segment")
+    return numbered.groupBy(*keys, "segment").count().agg(F.max("count")).first()[0]
 
 
 @pytest.mark.usefixtures("tiny_hot_keys")
@@ -77,7 +77,7 @@ def test_running_top_equals_sorting_every_prefix(spark, keyed_values):
 def test_binary_search_counts_the_entries_at_or_below(spark, size):
     entries = [3 * (index // 2) for index in range(size)]
     probes = range(-2, 3 * size // 2 + 3)
-    counted = spark.range(probes.start, probes.stop).select("id", count_up_to(entries, "bigint", F.col("id")).alias("n"))
+    counted = with_rank(spark.range(probes.start, probes.stop), "n", [F.col("id")], [(entry,) for entry in entries])
     assert_rows(counted, [(probe, sum(entry <= probe for entry in entries)) for probe in probes])
 
 

@@ -9,6 +9,8 @@ from gaugeline.operators.json_parsing import check_json_objects, parse_changes,
 from tests import made_up
 from tests.comparison import assert_rows, rows_of
 
+NOISE = ["", "", *"{}[],:\"'\\ \t\n\x0c\x00/0.e-+x", "NaN", "null", "],[", "{}", "\ufeff", "\\u12"]
+
 
 def is_standard_object(text):
     def refuse(constant):
@@ -23,15 +25,17 @@ def is_standard_object(text):
 def corrupted(chance, text):
     for _ in range(chance.randint(0, 2)):
         place = chance.randrange(len(text) + 1)
-        noise = chance.choice(["", "", *"{}[],:\"'\\ \t\n\x0c\x00/0.e-+x", "NaN", "null", "],[", "{}", "\ufeff", "\\u12"])
+        noise = chance.choice(NOISE)
         text = text[:place] + noise + text[place + chance.randint(0, 2) :]
     return text
 
 
 def test_only_one_standard_object_is_clean(spark):
     chance = random.Random(1)
-    seeds = ["{}", '{"a":1}', ' {"a":[1,{"b":null}],"a":-2.5e3,"c":"x\\"]\\u00e9"} ', '[{"a":true}]', '{"a":{"b":1,"b":2}}']
-    tricky = ['{"a":1}]', '{"a":1},{"a":2}', '{"a":1}{"a":2}', '{"a":1} x', '{"a":1},', "{'a':1}", '{"a":1e999}', "null", ""]
+    nested = ' {"a":[1,{"b":null}],"a":-2.5e3,"c":"x\\"]\\u00e9"} '
+    seeds = ["{}", '{"a":1}', nested, '[{"a":true}]', '{"a":{"b":1,"b":2}}']
+    tricky = ['{"a":1}' + rest for rest in ("]", ',{"a":2}', '{"a":2}', " x", ",")]
+    tricky += ["{'a':1}", '{"a":1e999}', "null", ""]
     texts = list({*tricky, *(corrupted(chance, chance.choice(seeds)) for _ in range(20_000))})
     checked = check_json_objects(spark.createDataFrame(made_up.lines(texts)))
     verdicts = {line: status == "ok" for line, status in rows_of(checked.select("line", "status"))}

@@ -21,7 +21,8 @@ def feed(spark, *sensor_levels):
 
 def test_thresholds_of_single_and_constant_sensors(spark):
     readings = feed(spark, ("once", 5.0), *[("constant", 0.1)] * 3, ("varied", 1.0), ("varied", 2.0), ("varied", 3.0))
-    assert sorted(rows_of(suggest_thresholds(readings))) == [("constant", 3, 0.1), ("once", 1, 30.0), ("varied", 3, 5.0)]
+    expected = [("constant", 3, 0.1), ("once", 1, 30.0), ("varied", 3, 5.0)]
+    assert sorted(rows_of(suggest_thresholds(readings))) == expected
 
 
 def test_a_stored_model_forecasts_a_pattern_that_it_learnt(spark, tmp_path):
@@ -53,7 +54,8 @@ def test_there_are_no_more_clusters_than_profiles(spark, levels):
 
 
 def test_a_centre_without_points_is_replaced(spark):
-    points = spark.createDataFrame([([0.0], 3), ([1.0], 1), ([10.0], 1), ([20.0], 1)], "point array<double>, weight long")
+    weighted = [([0.0], 3), ([1.0], 1), ([10.0], 1), ([20.0], 1)]
+    points = spark.createDataFrame(weighted, "point array<double>, weight long")
     assert sorted(settle(points, [[0.0], [500.0], [900.0]], groups=3)) == [[0.25], [10.0], [20.0]]
 
 
@@ -68,3 +70,7 @@ def test_frequent_words_among_more_words_than_the_sketch_can_hold(spark):
     word = F.when(turn < 5, "frequent").when(turn < 8, "rare").otherwise(F.col("id").cast("string"))
     ((found, count),) = rows_of(frequent_words(spark.range(400_000).select(word.alias("text"))))
     assert found == "frequent" and abs(count - 2000) <= 200
+
+
+def test_texts_without_words_have_no_frequent_ones(spark):
+    assert frequent_words(spark.createDataFrame([(" \r\n",), (None,)], "text string")).isEmpty()

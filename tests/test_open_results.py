@@ -71,7 +71,8 @@ def test_distinct_estimates_are_close(spark, data_dir):
     exact = {row[:2]: row[2] for row in select(counts, data_dir)}
     estimates = rows_of(profiles.approx_distinct_sensors(spark, data_dir))
     assert sorted(row[:2] for row in estimates) == sorted(exact)
-    assert all(n >= 1 and abs(n - exact[size, start]) <= max(3, 0.05 * exact[size, start]) for size, start, n in estimates)
+    for size, start, n in estimates:
+        assert n >= 1 and abs(n - exact[size, start]) <= max(3, 0.05 * exact[size, start])
 
 
 def test_quantiles_are_reported_levels_of_nearly_the_right_rank(spark, data_dir):
@@ -90,7 +91,8 @@ def test_frequent_words_are_all_found_and_closely_counted(spark, data_dir):
     exact = Counter(word for (document,) in documents for word in re.findall("[^ \r\n]+", document))
     found, total = dict(rows_of(text.approx_frequent_words(spark, data_dir))), exact.total()
     assert {word for word, n in exact.items() if n >= 0.005 * total} <= set(found)
-    assert found and all(exact[word] >= 0.004 * total and abs(n - exact[word]) <= 0.001 * total for word, n in found.items())
+    assert found and all(exact[word] >= 0.004 * total for word in found)
+    assert all(abs(n - exact[word]) <= 0.001 * total for word, n in found.items())
 
 
 def test_clusters_are_settled(spark, data_dir):
@@ -103,7 +105,8 @@ def test_clusters_are_settled(spark, data_dir):
     assert not levels and sorted(members) == [0, 1, 2, 3]
     centres = {cluster: np.mean(points, axis=0) for cluster, points in members.items()}
     for _, *profile, cluster in clustered:
-        assert math.dist(profile, centres[cluster]) <= min(math.dist(profile, centre) for centre in centres.values()) + 0.001
+        distances = {number: math.dist(profile, centre) for number, centre in centres.items()}
+        assert distances[cluster] <= min(distances.values()) + 0.001
 
 
 def test_forecasts_cover_the_held_out_half_and_beat_guessing_no_change(spark, data_dir):

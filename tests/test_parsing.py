@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
+from gaugeline import schemas
 from gaugeline.functions.sql import query_views
 from gaugeline.operators import parsing
 from gaugeline.operators.parsing import accepted, parse_lines, rejected
@@ -38,8 +41,9 @@ def test_reading_lines(spark):
         "": "too_few_fields",
         "a,1": "too_few_fields",
         "a;1;2": "too_few_fields",
-        **dict.fromkeys(["a,,1", "a,1.0,2", "a, 1,2", "a,1\n,2", "a,١,2", "a,9223372036854775808,1", "a,x,y"], "bad_ts"),
-        **dict.fromkeys(["a,1,", "a,1,.", "a,1,NaN", "a,1,inf", "a,1,1e999", "a,1,1d", "a,1,0x1p3", "a,1,2\xa0"], "bad_vc"),
+        "a,x,y": "bad_ts",
+        **{f"a,{ts},2": "bad_ts" for ts in ["", "1.0", " 1", "1\n", "\u0661", "9223372036854775808"]},
+        **{f"a,1,{vc}": "bad_vc" for vc in ["", ".", "NaN", "inf", "1e999", "1d", "0x1p3", "2\xa0"]},
     }
     check(spark, parsing.READING, cases)
 
@@ -66,7 +70,7 @@ def test_quoted_csv(spark):
         "a, ,2": "bad_ts",
         **dict.fromkeys(['a"b,1,2', '"a"b,1,2', ' "a",1,2', '"a,1,2'], "bad_quoting"),
     }
-    check(spark, parsing.CSV_READING, cases)
+    check(spark, parsing.csv_format(schemas.SENSORS), cases)
 
 
 def test_warehouse_lines(spark):
@@ -80,7 +84,14 @@ def test_warehouse_lines(spark):
         "1\t2\tx\t3\t": "too_many_fields",
         "1 2 x 3": "too_few_fields",
     }
-    check(spark, parsing.WAREHOUSE_ROW, cases)
+    check(spark, parsing.load_format(schemas.WAREHOUSE), cases)
+
+
+def test_declared_columns_may_have_any_type(spark):
+    cases = {"2025-03-09|true": (date(2025, 3, 9), True), "soon|true": "bad_day"}
+    check(spark, parsing.load_format("day date, wet boolean", "|"), cases)
+    with pytest.raises(ValueError, match="cannot be called 'seq'"):
+        check(spark, parsing.csv_format("seq int"), cases)
 
 
 def test_rejects_keep_their_text_and_strict_mode_names_the_line(spark):

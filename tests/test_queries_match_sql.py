@@ -6,28 +6,36 @@ import inspect
 
 import pytest
 
+from gaugeline.plans.segments import MIN_HOT_ROWS_SETTING
 from gaugeline.queries.catalog import catalog
 from tests.comparison import assert_matches_sql
+from tests.side_by_side import started
 
+QUERIES = catalog()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper().removesuffix('_SQL')}_SQL", None))
+}
 
-def _statement(name, query):
-    return getattr(inspect.getmodule(query), f"{name.upper().removesuffix('_SQL')}_SQL", None)
 
+@pytest.fixture(scope="module")
+def folders(data_root, made_up_dir):
+    return {"sample": str(data_root / "sf0.01"), "awkward": made_up_dir}
 
-CASES = [
-    pytest.param(query, statement, id=name)
-    for name, query in catalog().items()
-    if (statement := _statement(name, query))
-]
 
+@pytest.fixture(scope="module")
+def results(request, folders):
+    def run(spark, name, data):
+        if data == "awkward":
+            spark.conf.set(MIN_HOT_ROWS_SETTING, "4")
+        return QUERIES[name](spark, folders[data]).toArrow()
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_the_sample_data(spark, data_root, query, statement):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    with started(request, run) as futures:
+        yield futures
 
 
-@pytest.mark.usefixtures("tiny_hot_keys")
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_awkward_data_with_a_hot_key(spark, made_up_dir, query, statement):
-    assert assert_matches_sql(query(spark, made_up_dir), statement, made_up_dir) > 0
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_query_matches_sql(request, results, folders, name, data):
+    assert assert_matches_sql(results[request.node.name].result(), STATEMENTS[name], folders[data]) > 0

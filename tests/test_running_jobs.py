@@ -11,11 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.functions.times import HOUR, SECOND
+from gaugeline.functions.times import HOUR, MINUTE, SECOND
 from gaugeline.session import default_settings
+from gaugeline.sinks.base import Sink
 from gaugeline.sinks.parquet import ParquetTable
 from gaugeline.sources.feeds import FolderFeed, TopicFeed, decode_records
-from gaugeline.streaming import alerts, event_time, ingest, joins, landing, monitors, reports, traces
+from gaugeline.streaming import aggregates, alerts, event_time, ingest, joins, landing, monitors, reports, traces
 from gaugeline.streaming.clock import Clock
 from gaugeline.streaming.job import Job
 from tests import made_up
@@ -176,6 +177,39 @@ def test_text_files_become_a_numbered_feed(spark, new_job, tmp_path):
     assert new_job().read("readings").where(F.col("seq") == F.col("ts") + 1).count() == len(texts)
 
 
+def test_partitions_are_merged_by_arrival_time(new_job, tmp_path):
+    for rows in ([(90, at(1), "a"), (2, at(2), "b"), (91, at(2), "c")], [(3, at(3), "d")]):
+        landing.land_in_arrival_order(new_job(), deliver(made_up.table(made_up.LINES, rows), tmp_path / "feed"))
+    assert_rows(new_job().read("lines").select("seq", "line"), enumerate("abcd", 1))
+
+
+def test_first_readings_can_start_afresh_in_each_window(new_job, tmp_path):
+    for first, rows in ((1, [("a", 1, 1.0), ("a", 2, 2.0)]), (3, [("a", 59, 3.0), ("a", 60, 4.0), ("a", 61, 5.0)])):
+        aggregates.keep_first_readings(new_job(), deliver(made_up.readings(rows, first), tmp_path / "feed"), per=MINUTE)
+    assert_rows(new_job().read("readings").select("seq"), [(1,), (4,)])
+
+
+def test_copies_are_recognised_only_within_the_horizon(new_job, tmp_path):
+    for seq, (second, sensor) in enumerate([(0, "a"), (30, "a"), (600, "b"), (601, "a")]):
+        feed = deliver(made_up.table(made_up.READINGS, [(seq, at(second), sensor, 7, 1.0)]), tmp_path / "feed")
+        aggregates.drop_resent_readings(new_job(), feed, horizon=MINUTE)
+    assert_rows(new_job().read("readings").select("seq"), [(0,), (2,), (3,)])
+
+
+def test_a_sink_for_an_output_that_the_job_lacks_is_an_error(new_job, tmp_path):
+    feed = deliver(made_up.lines(["a,1,1"]), tmp_path / "feed")
+    with pytest.raises(PySparkException, match="but not"):
+        ingest.ingest_readings(new_job(sinks={"reading": Sink()}), feed)
+
+
+@pytest.mark.parametrize(("level_is_high", "main"), [(False, [3]), (True, [2, 3])])
+def test_the_caller_places_a_level_on_the_boundary(new_job, tmp_path, level_is_high, main):
+    feed = deliver(made_up.readings([("a", 1, 29.0), ("a", 2, 30.0), ("a", 3, 31.0)]), tmp_path / "feed")
+    ingest.split_by_level(new_job(), feed, level_is_high=level_is_high)
+    assert_rows(new_job().read("main").select("seq"), zip(main))
+    assert_rows(new_job().read("side").select("seq"), zip({1, 2, 3} - set(main)))
+
+
 def test_topic_records_become_feed_rows(spark):
     records = [(b"key", "é,kim,30".encode(), 1, 0, at(1)), (None, None, 0, 1, at(2))]
     topic = spark.createDataFrame(records, "key binary, value binary, partition int, offset long, timestamp timestamp")

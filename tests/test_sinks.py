@@ -19,6 +19,7 @@ from gaugeline.sinks.connector import ConnectorSink, topic_sink
 from gaugeline.sinks.jdbc import JdbcSink
 from gaugeline.sinks.parquet import ParquetTable, read_table, save_table
 from gaugeline.sources.jdbc import JdbcTable
+from gaugeline.sources.tables import ConnectorTable
 from gaugeline.streaming import ingest, upserts
 from tests import made_up
 from tests.comparison import assert_rows
@@ -71,7 +72,8 @@ def test_merge_rules_apply_once(spark, destination, rule, levels):
 
 def test_a_deleted_key_can_come_back(spark, destination):
     sink, read = destination
-    batches = [[("a", 1, 1.0), ("b", 1, 1.0)], [("a", None, None), ("b", None, None), ("z", None, None)], [("b", 3, 3.0)]]
+    deletes = [(key, None, None) for key in ("a", "b", "unknown")]
+    batches = [[("a", 1, 1.0), ("b", 1, 1.0)], deletes, [("b", 3, 3.0)]]
     for batch_no, rows in enumerate(batches):
         sink.upsert(sensors(spark, *rows).withColumn("gone", F.isnull("ts")), batch_no, Merge(["id"], deleted="gone"))
     assert_rows(read(), [("b", 3, 3.0)])
@@ -118,7 +120,7 @@ def test_a_job_upserts_into_a_database_across_restarts(spark, new_job, tmp_path)
 
 
 def test_a_divided_scan_exports_every_row_once(spark, tmp_path):
-    rows = [(f"s{n}", None if n % 7 == 0 else n * n, None if n % 5 == 0 else n / 4) for n in range(60)] + [("", -9, 0.0)]
+    rows = [("s" * n, None if n % 7 == 0 else n * n - 9, None if n % 5 == 0 else n / 4) for n in range(60)]
     table = database_table(spark, *rows, split_by='"ts"', connections=4)
     assert table.load(spark).select(F.spark_partition_id()).distinct().count() == 4
     for _ in range(2):
@@ -136,6 +138,12 @@ def test_many_upserts_keep_few_parts_and_the_right_sums(spark, tmp_path):
     assert len(list(tmp_path.glob("batches-*"))) < 25
 
 
+def test_versions_of_earlier_runs_are_listed_but_not_removed(spark, tmp_path):
+    for level in (1.0, 2.0, 3.0):
+        assert_rows(save_table(sensors(spark, ("a", 1, level)), str(tmp_path)), [("a", 1, level)])
+    assert ParquetTable(spark, str(tmp_path)).superseded() == [f"{tmp_path}/batches-0-0"]
+
+
 def test_a_table_refuses_rows_of_another_shape(spark, tmp_path):
     save_table(sensors(spark), str(tmp_path))
     with pytest.raises(ValueError, match="cannot take"):
@@ -187,4 +195,11 @@ def test_a_replayed_batch_is_not_sent_to_a_connector_again(spark, new_job, tmp_p
 
 
 def test_topic_sink_options():
-    assert topic_sink("broker:9092", "low") == ConnectorSink("kafka", {"kafka.bootstrap.servers": "broker:9092", "topic": "low"})
+    options = {"kafka.bootstrap.servers": "broker:9092", "topic": "low"}
+    assert topic_sink("broker:9092", "low") == ConnectorSink("kafka", options)
+
+
+def test_any_connector_can_be_loaded_and_scanned(spark, tmp_path):
+    rows, options = [("a", None, 1.0), ("", 2, None)], {"path": str(tmp_path / "warehouse")}
+    ConnectorSink("orc", options).append(sensors(spark, *rows), 1)
+    assert_rows(batch_jobs.export_table(spark, ConnectorTable("orc", options), str(tmp_path / "export")), rows)

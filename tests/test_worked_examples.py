@@ -113,8 +113,9 @@ def rule_table(spark, versions):
 
 
 def test_a_rule_holds_from_its_arrival_until_it_is_replaced_or_removed(spark):
-    readings = spark.createDataFrame(made_up.readings([(sensor, second, 25.0) for second, sensor in enumerate("aabaa")]))
-    versions = rule_table(spark, [(1, at(1), "a", 20.0), (2, at(3), "a", 99.0), (3, at(3), "a", 25.0), (4, at(4), "a", None)])
+    readings = spark.createDataFrame(made_up.readings((sensor, second, 25.0) for second, sensor in enumerate("aabaa")))
+    edits = [(1, 20.0), (3, 99.0), (3, 25.0), (4, None)]
+    versions = rule_table(spark, [(seq, at(second), "a", level) for seq, (second, level) in enumerate(edits)])
     rated = rules.with_thresholds(readings, versions)
     assert [row.threshold for row in rated.orderBy("seq").collect()] == [30, 20, 30, 25, 30]
     assert positions(rated.where(rules.is_alert())) == [2, 4]
