@@ -130,7 +130,7 @@ def forecast_sensors(spark: SparkSession, readings: TableSource, model: str, out
 
 
 def _read_lines(spark: SparkSession, lines: TableSource) -> DataFrame:
-    return spread(read_source(spark, lines), "seq")
+    return spread(read_source(spark, lines))
 
 
 def _store_validated(parsed: DataFrame, feed: str | Column, output: str, strict: bool) -> DataFrame:

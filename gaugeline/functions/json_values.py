@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import is_finite
-
 
 def allow_repeated_members(spark: SparkSession) -> None:
     """Let the last of a repeated member name count. By default Spark refuses such an object."""
@@ -29,10 +27,9 @@ def integer_at(document: Column, path: str) -> Column:
 
 
 def number_at(document: Column, path: str) -> Column:
-    """The finite JSON number at ``path``; null for any other type, quoted numbers included."""
+    """The JSON number at ``path``, infinite if it is too large; null for any other type, quoted numbers included."""
     is_number = F.substring_index(_type_at(document, path), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    number = F.try_variant_get(document, path, "double")
-    return F.when(is_finite(number) & is_number, number)
+    return F.when(is_number, F.try_variant_get(document, path, "double"))
 
 
 def _type_at(document: Column, path: str) -> Column:

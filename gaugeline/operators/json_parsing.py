@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.json_values import allow_repeated_members, integer_at, number_at, parse_object, string_at
+from gaugeline.functions.numbers import is_finite
 from gaugeline.operators.parsing import with_status
 from gaugeline.plans.frames import with_columns_once
 
@@ -28,6 +29,7 @@ def parse_json_readings(lines: DataFrame) -> DataFrame:
         "vc": number_at(document, "$.vc"),
     }
     problems = {f"bad_{name}": F.col(name).isNull() for name in required}
+    problems["bad_vc"] |= ~is_finite(F.col("vc"))
     return _parse(lines, {**required, "battery": integer_at(document, "$.status.battery")}, problems)
 
 

@@ -37,23 +37,18 @@ def with_thresholds(
     there are at most ``max_embedded_rules``; the readings are then not shuffled at all.
     """
     threshold = F.coalesce("threshold", F.lit(float(default))).alias("threshold")
-    rules = rules.select(*keys, "arrived_at", "seq", threshold)
+    rules = new_rules = rules.select(*keys, "arrived_at", "seq", threshold)
     if memory:
-        memory.store(_latest_rules(rules, keys), keys)
+        memory.store(_latest_rules(new_rules, keys), keys)
         in_force = memory.recall(readings, keys)
-        rules = rules if in_force is None else rules.unionByName(in_force)
+        rules = new_rules if in_force is None else new_rules.unionByName(in_force)
     if not keys:
         versions = rules.select(F.unix_micros("arrived_at"), "seq", "threshold").take(max_embedded_rules + 1)
         if len(versions) <= max_embedded_rules:
             return _with_embedded_thresholds(readings, sorted(versions), default)
 
-    merged = union_all(
-        [
-            readings.withColumn("_is_reading", F.lit(1)),
-            rules.withColumnRenamed("threshold", "_rule").withColumn("_is_reading", F.lit(0)),
-        ]
-    )
-    rated = accumulate(merged, keys, ["arrived_at", "_is_reading", "seq"], {"threshold": folds.latest(F.col("_rule"))})
+    order, step = ["arrived_at", "_is_reading", "seq"], {"threshold": folds.latest(F.col("_rule"))}
+    rated = accumulate(_interleaved(readings, rules), keys, order, step, like=_interleaved(readings, new_rules))
     return rated.where(F.col("_is_reading") == 1).select(*readings.columns, threshold)
 
 
@@ -81,6 +76,11 @@ def alert_episodes(readings: DataFrame, rules: DataFrame, *, default: float = DE
     return alerts.groupBy("id", "_episode").agg(*named(summary)).drop("_episode")
 
 
+def _interleaved(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    as_rows = rules.withColumnRenamed("threshold", "_rule").withColumn("_is_reading", F.lit(0))
+    return union_all([readings.withColumn("_is_reading", F.lit(1)), as_rows])
+
+
 def _latest_rules(rules: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = F.max(F.struct("arrived_at", "seq", "threshold")).alias("_latest")
     return rules.groupBy(*keys).agg(latest).where(F.col("_latest").isNotNull()).select(*keys, "_latest.*")

@@ -30,14 +30,13 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.withColumns(dict(columns)).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Use every core for costly work per row, even if the input is a few files that cannot be split.
+def spread(rows: DataFrame) -> DataFrame:
+    """Use more cores for costly work per row when a scan is just a few files that cannot be split.
 
-    An input with enough partitions is left alone. ``rows`` should be a plain scan. Rows are dealt out by
-    ``columns``, which should be unique, or else in turn.
+    A scan with enough partitions is left alone, and adaptive execution keeps a tiny one in one piece.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *columns) if 0 < 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.hint("rebalance") if 0 < 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -39,7 +39,7 @@ def json_integer(path: str) -> str:
 def json_number(path: str) -> str:
     number = f"TRY_CAST(json_extract_string(document, '{path}') AS DOUBLE)"
     is_number = f"json_type(document, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
-    return f"CASE WHEN {is_number} AND isfinite({number}) THEN {number} END"
+    return f"CASE WHEN {is_number} THEN {number} END"
 
 
 JSON_OBJECT = "CASE WHEN json_type(TRY_CAST(line AS JSON)) = 'OBJECT' THEN TRY_CAST(line AS JSON) END"

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Readings compress to a few bytes each, so the default of a megabyte leaves cores idle on small batches.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Lets Spark clear its own checkpoints of a long-running job once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -74,23 +74,17 @@ class ParquetTable(Sink):
         return True
 
     def upsert(self, rows: DataFrame, batch_no: int, merge: Merge) -> bool:
-        """Store a batch's changes without rewriting the whole table.
-
-        The changes are merged with the newest parts as long as those cover no more batches than they do.
-        After n batches the table has about log n parts, and a row has been rewritten about log n times.
-        """
+        """Store a batch's changes as a new part, which takes in the newest parts once they have piled up."""
         parts = self._parts()
-        if parts and parts[-1].last >= batch_no:
+        next_no = parts[-1].last + 1 if parts else 0
+        if batch_no < next_no:
             return False
         self._define(rows.schema, "upsert", merge)
-        new, absorbed = _Part(parts[-1].last + 1 if parts else 0, batch_no), []
-        while parts and parts[-1].last - parts[-1].first <= new.last - new.first:
-            absorbed.append(parts.pop())
-            new = _Part(absorbed[-1].first, batch_no)
+        absorbed = self._piled_up(parts)
         if absorbed:
-            versions = [self._versions(absorbed, rows.schema), rows.withColumn(_AGE, F.lit(batch_no))]
-            rows = _merged(union_all(reversed(versions)), merge)
-        self._publish(rows, new.name)
+            versions = [rows.withColumn(_AGE, F.lit(batch_no)), self._versions(absorbed, rows.schema)]
+            rows = _merged(union_all(versions), merge)
+        self._publish(rows, _Part(absorbed[0].first if absorbed else next_no, batch_no).name)
         self._retire(absorbed)
         return True
 
@@ -141,6 +135,15 @@ class ParquetTable(Sink):
                 before = part.first
         return parts
 
+    def _piled_up(self, parts: list[_Part]) -> list[_Part]:
+        """The parts from the oldest one that is no larger than all newer ones together.
+
+        Merging those keeps sizes halving from old to new. So a table has logarithmically many parts, a row
+        is rewritten logarithmically often, and small batches leave a large backfill alone.
+        """
+        sizes = [self._folder.size(part.name) for part in parts]
+        return next((parts[index:] for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), [])
+
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(self._folder.path_of(name)).select(*schema.names)
 

@@ -23,7 +23,7 @@ REJECTS = "rejects"
 
 def admit(batch: Batch, parse: Parser, feed: str) -> DataFrame:
     """The typed rows of a batch of lines. Its bad lines go to the ``rejects`` output."""
-    parsed = batch.reuse(parsing.without_good_lines(parse(spread(batch.rows, "seq"))))
+    parsed = batch.reuse(parsing.without_good_lines(parse(spread(batch.rows))))
     batch.append(REJECTS, rejected(parsed, feed))
     return accepted(parsed)
 
@@ -82,7 +82,7 @@ def clean_json(job: Job, lines: Source) -> StreamingQuery:
     """Keep the lines that are JSON objects and log the others unchanged. Outputs: ``clean``, ``dirty``."""
 
     def step(batch: Batch) -> None:
-        checked = batch.reuse(check_json_objects(spread(batch.rows, "seq")))
+        checked = batch.reuse(check_json_objects(spread(batch.rows)))
         is_clean = F.col("status") == parsing.OK
         batch.append("clean", checked.where(is_clean).drop("status"))
         batch.append("dirty", checked.where(~is_clean).drop("status"))

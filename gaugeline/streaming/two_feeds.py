@@ -26,7 +26,7 @@ def run_in_step(
     """
 
     def step(batch: Batch) -> None:
-        lines = spread(batch.rows, "seq")
+        lines = spread(batch.rows)
         parsed = union_all(parse(from_feed(lines, name)) for name, (_, parse) in feeds.items())
         parsed = batch.reuse(without_good_lines(parsed))
         batch.append(REJECTS, rejected(parsed, F.col(FEED)))

@@ -30,7 +30,7 @@ PEOPLE = pa.schema([("id", pa.string()), ("name", pa.string()), ("age", pa.int64
 SCORES = pa.schema([("id", pa.string()), ("cout", pa.string()), ("score", pa.int64()), _ARRIVAL])
 
 _IDS = ["hot"] * 5 + ["a", "A", " a", "", "b_1", "straße", "澄屿", "c", "d", "e"]
-_LEVELS = [-2.5, 0.0, 9.75, 10.0, 10.0, 12.5, 20.0, 25.0, 29.75, 30.0, 30.0, 35.25, 999.0]
+_LEVELS = [-2.5, -0.0, 0.0, 9.75, 10.0, 10.0, 12.5, 20.0, 25.0, 29.75, 30.0, 30.0, 35.25, 999.0]
 _PAUSES_MS = [0] * 30 + [1, 250, 500, 1000] * 12 + [2000, 3000, 3001, 5000, 30_000]
 _DELAYS_MS = [0] * 16 + [1000, 2000, 3000, 4000, 5000, 6000, 9000, 12_000, 45_000, -1000]
 
@@ -70,8 +70,12 @@ def deliver(rows: pa.Table, folder: Path) -> str:
 
 
 def write_shuffled(folder: Path) -> None:
+    """Store the tables in no order, and with a tenth of the arrival times out of step with ``seq``."""
     for name, rows in tables().items():
         order = random.Random(name).sample(range(len(rows)), len(rows))
+        if "arrived_at" in rows.schema.names:
+            arrivals = rows["arrived_at"].take([other if own % 10 == 0 else own for own, other in enumerate(order)])
+            rows = rows.set_column(rows.schema.get_field_index("arrived_at"), "arrived_at", arrivals)
         for part in (order[0::2], order[1::2]):
             deliver(rows.take(part), folder / f"{name}.parquet")
 

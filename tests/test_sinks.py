@@ -138,6 +138,14 @@ def test_many_upserts_keep_few_parts_and_the_right_sums(spark, tmp_path):
     assert len(list(tmp_path.glob("batches-*"))) < 25
 
 
+def test_small_batches_do_not_rewrite_a_large_backfill(spark, tmp_path):
+    table, merge = ParquetTable(spark, str(tmp_path)), Merge(["id"])
+    for batch_no, count in enumerate([100_000, 1, 1, 1, 1, 1]):
+        table.upsert(spark.range(count).withColumn("vc", F.lit(batch_no)), batch_no, merge)
+    assert any("batches-0-0" in file for file in table.read().inputFiles())
+    assert_rows(table.read().groupBy("vc").count(), [(0, 99_999), (5, 1)])
+
+
 def test_versions_of_earlier_runs_are_listed_but_not_removed(spark, tmp_path):
     for level in (1.0, 2.0, 3.0):
         assert_rows(save_table(sensors(spark, ("a", 1, level)), str(tmp_path)), [("a", 1, level)])
