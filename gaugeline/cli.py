@@ -81,6 +81,7 @@ STREAMING_JOBS = (
     event_time.sum_with_idle_close,
     traces.trace_readings,
     traces.trace_count_windows,
+    traces.trace_watermarks,
     traces.trace_word_counts,
     traces.trace_line_counts,
     traces.split_first_from_repeats,

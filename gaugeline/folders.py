@@ -40,8 +40,8 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._entry("")))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self, name: str) -> int:
-        """The bytes in and below an entry."""
+    def size(self, name: str = "") -> int:
+        """The bytes in and below an entry or, without a name, the folder itself."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
     def draft(self) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.routing import LEVEL_BANDS, Band, band_of
-from gaugeline.plans.frames import cached, named
+from gaugeline.plans.frames import named
 from gaugeline.plans.sorted_list import constant_array
 from gaugeline.session import materialize
 
@@ -29,8 +29,8 @@ def cluster_sensors(readings: DataFrame, groups: int = 4, bands: Sequence[Band]
     shares = {f"{name}_share": F.count_if(band == name) / F.count("*") for name, _, _ in bands}
     profiles = materialize(readings.groupBy("id").agg(*named(shares)))
     point = F.array(*shares)
-    with cached(profiles.groupBy(point.alias("point")).agg(F.count("*").alias("weight"))) as points:
-        centres = _centres(points, min(groups, points.count()), len(shares))
+    points = materialize(profiles.groupBy(point.alias("point")).agg(F.count("*").alias("weight")))
+    centres = _centres(points, min(groups, points.count()), len(shares))
     return profiles.withColumn("cluster_no", _nearest(point, centres)["number"])
 
 

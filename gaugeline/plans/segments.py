@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
 from gaugeline.plans.sorted_list import with_rank
-from gaugeline.session import default_settings
+from gaugeline.session import temporary_settings
 
 MIN_HOT_ROWS_SETTING = "spark.gaugeline.hotKey.minRows"
 
@@ -83,7 +83,7 @@ def _sample(places: DataFrame, rate: float) -> tuple[list[Place], float]:
     """A uniform sample and its rate, which is lowered as far as a large input requires."""
     spark = places.sparkSession
     first_wave = {"spark.sql.limit.initialNumPartitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, first_wave):
+    with temporary_settings(spark, first_wave):
         sample = places.sample(fraction=rate, seed=1).take(_MAX_SAMPLES)
         if len(sample) == _MAX_SAMPLES:
             rate = 0.9 * _MAX_SAMPLES / places.count()

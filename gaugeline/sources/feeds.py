@@ -29,6 +29,9 @@ class Feed(Protocol):
     def backlog(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows that the feed holds now, as a table."""
 
+    def size(self, spark: SparkSession) -> int | None:
+        """The bytes that the feed holds now, if that can be told without reading it."""
+
 
 @dataclass(frozen=True)
 class FolderFeed:
@@ -62,6 +65,10 @@ class FolderFeed:
     def backlog(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
+    def size(self, spark: SparkSession) -> int | None:
+        folder = Folder(spark, self.path)
+        return folder.size() if folder.exists() else None
+
     def _start_position(self, spark: SparkSession, state: Folder) -> int | None:
         """The last ``seq`` to skip. It is settled by the first start and holds for all later ones."""
         if self.start == "latest" and not state.exists():
@@ -103,6 +110,9 @@ class TopicFeed:
         options = {**self.reader_options(), "startingOffsets": "earliest"}
         return decode_records(spark.read.format("kafka").options(**options).load(), schema)
 
+    def size(self, spark: SparkSession) -> None:
+        return None
+
 
 Source = str | Feed
 

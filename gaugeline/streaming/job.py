@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.folders import Folder
 from gaugeline.functions.times import interval_text, micros
 from gaugeline.plans.frames import consume, union_all
-from gaugeline.session import default_settings
+from gaugeline.session import temporary_settings, unless_chosen
 from gaugeline.sinks.base import Merge, Sink
 from gaugeline.sinks.parquet import ParquetTable
 from gaugeline.sources.feeds import Source, as_feed
@@ -38,6 +38,9 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 2**20
+
 # A query copies the session's settings as it starts, so jobs that share a session start one at a time.
 _STARTING = threading.Lock()
 
@@ -80,6 +83,7 @@ class Job:
         self._interval, self._input_ends = interval, input_ends
         self._max_delay, self._clock_slack = max_delay, clock_slack
         self.is_throttled = False
+        self._input_bytes: list[int | None] = []
 
         results, self._state = Folder(spark, output), Folder(spark, state)
         if results.names() and not self._state.names():
@@ -91,6 +95,7 @@ class Job:
         """A feed, or the path of a Parquet folder, as a stream with the declared schema."""
         feed = as_feed(source)
         self.is_throttled |= feed.is_throttled
+        self._input_bytes.append(feed.size(self.spark) if self._input_ends else None)
         return feed.stream(self.spark, schema, Folder(self.spark, self._state.path_of(f"feeds/{name}")))
 
     def read(self, output: str) -> DataFrame:
@@ -177,17 +182,28 @@ class Job:
 
         checkpoint = self._state.path_of("query")
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(process)
-        settings = dict(_QUERY_SETTINGS)
+        settings = unless_chosen(self.spark, _QUERY_SETTINGS) | {_PARTITIONS: str(self._partitions())}
         if mode == "update" and self._interval is None:
             # Batches without data would only clear old state or, with timers, keep the run from ending.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        with _STARTING, default_settings(self.spark, settings):
+        with _STARTING, temporary_settings(self.spark, settings):
             if self._interval is not None:
                 return writer.trigger(processingTime=interval_text(self._interval)).start()
             query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
 
+    def _partitions(self) -> int:
+        """The session's shuffle partitions, or fewer if the whole input is known to be small.
+
+        Each partition of a stateful query is a state store, and adaptive execution cannot merge those.
+        """
+        configured = int(self.spark.conf.get(_PARTITIONS))
+        if not self._input_bytes or None in self._input_bytes:
+            return configured
+        needed = sum(self._input_bytes) // _INPUT_BYTES_PER_PARTITION
+        return min(configured, max(needed, self.spark.sparkContext.defaultParallelism))
+
     def _set_clock(self, batch: Batch, feeds: list[str], ended: bool) -> bool:
         """Give the batch its clock. False means that it has no rows and the clock stands still."""
         before = self._clocks.before(batch.number)

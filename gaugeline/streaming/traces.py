@@ -6,6 +6,7 @@ Unlike a per-key state function, this lets a hot key's rows of one batch spread
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 from typing import Literal, Protocol
 
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
+from gaugeline.functions.times import SECOND
 from gaugeline.operators import running
 from gaugeline.operators.changes import mean_changelog
+from gaugeline.operators.cleaning import with_event_time
+from gaugeline.operators.lateness import watermarks
 from gaugeline.operators.windows import count_window_max
 from gaugeline.operators.words import running_word_count
 from gaugeline.plans.memory import Memory
@@ -58,6 +62,11 @@ def trace_count_windows(job: Job, readings: Source, size: int = 3, slide: int |
     return trace(job, open_readings(job, readings), partial(count_window_max, size=size, slide=slide))
 
 
+def trace_watermarks(job: Job, readings: Source, disorder: timedelta = 2 * SECOND) -> StreamingQuery:
+    """Append the feed's watermark after every reading, and how far out of order it was. Output: ``trace``."""
+    return trace(job, with_event_time(open_readings(job, readings)), partial(watermarks, disorder=disorder))
+
+
 def trace_word_counts(job: Job, lines: Source) -> StreamingQuery:
     """Append, for every word of a text feed, how often it has been seen so far. Output: ``trace``."""
     return trace(job, job.open(lines, schemas.LINES), running_word_count)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gaugeline.plans.segments import MIN_HOT_ROWS_SETTING
-from gaugeline.session import build_session, default_settings
+from gaugeline.session import build_session, temporary_settings
 from gaugeline.streaming.job import Job
 from tests import made_up
 
@@ -49,7 +49,7 @@ def made_up_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def tiny_hot_keys(spark: SparkSession) -> Iterator[None]:
     """Makes a key of a few rows count as hot, so that small inputs take the plans of very large ones."""
-    with default_settings(spark, {MIN_HOT_ROWS_SETTING: "4"}):
+    with temporary_settings(spark, {MIN_HOT_ROWS_SETTING: "4"}):
         yield
 
 

@@ -9,7 +9,7 @@ import pytest
 from gaugeline.operators import parsing, rules
 from gaugeline.queries import inputs
 from gaugeline.queries.catalog import catalog
-from gaugeline.session import default_settings, scratch_folder
+from gaugeline.session import temporary_settings, scratch_folder
 
 # The most shuffles that each analysis may use when no key is hot and no side of a join is small.
 SHUFFLES = {
@@ -42,7 +42,7 @@ SHUFFLES = {
 def plan_of(spark, made_up_dir, capsys):
     def explain(result):
         rows = catalog()[result](spark, made_up_dir) if isinstance(result, str) else result
-        with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             rows.explain("formatted")
         return capsys.readouterr().out
 

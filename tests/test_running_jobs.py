@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.functions.times import HOUR, MINUTE, SECOND
-from gaugeline.session import default_settings
+from gaugeline.session import temporary_settings
 from gaugeline.sinks.base import Sink
 from gaugeline.sinks.parquet import ParquetTable
 from gaugeline.sources.feeds import FolderFeed, TopicFeed, decode_records
@@ -166,7 +166,7 @@ def test_text_files_become_a_numbered_feed(spark, new_job, tmp_path):
     files.mkdir()
     (files / "a.txt").write_text("\n".join(texts[:2500]))
     (files / "b.txt").write_text("\r\n".join(texts[2500:2900]))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         landing.land_text_files(new_job("landing"), str(files))
     (files / "c.txt").write_text("\n".join(texts[2900:]))
     forget_last_commit(tmp_path / "landing" / "state")
