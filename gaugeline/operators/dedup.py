@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import window_start
+from gaugeline.session import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str] = ("id",), *, order: str = "seq") -> DataFrame:
@@ -39,10 +40,19 @@ def first_per_key_in_stream(stream: DataFrame, keys: Sequence[str] = ("id",), *,
     return firsts.where("_is_new").select(*stream.columns)
 
 
-def mark_first(rows: DataFrame, keys: Sequence[str] = ("id",), *, order: str = "seq") -> DataFrame:
-    """Every row with a ``route`` of ``first`` or ``repeat``. The join is on the unique ``order``, so it has no skew."""
-    firsts = rows.groupBy(*keys).agg(F.min(order).alias(order)).select(order, F.lit("first").alias("route"))
-    return rows.join(firsts, order, "left").select(*rows.columns, F.coalesce("route", F.lit("repeat")).alias("route"))
+def mark_first(
+    rows: DataFrame, keys: Sequence[str] = ("id",), *, order: str = "seq", max_broadcast_keys: int = 2_000_000
+) -> DataFrame:
+    """Every row with a ``route`` of ``first`` or ``repeat``.
+
+    The first positions, one integer per key, are broadcast if they are few enough. Otherwise the rows
+    are shuffled by their unique position, which has no skew.
+    """
+    firsts = materialize(rows.groupBy(*keys).agg(F.min(order).alias("_first")).select("_first"))
+    if firsts.count() <= max_broadcast_keys:
+        firsts = F.broadcast(firsts)
+    route = F.when(F.col("_first").isNotNull(), "first").otherwise("repeat")
+    return rows.join(firsts, F.col(order) == F.col("_first"), "left").select(*rows.columns, route.alias("route"))
 
 
 def _first_row(rows: DataFrame, keys: Sequence[str], order: str) -> list[Column]:

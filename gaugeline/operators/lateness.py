@@ -7,6 +7,7 @@ Rows need an ``event_time``; see :func:`~gaugeline.operators.cleaning.with_event
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -16,10 +17,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import MILLISECOND, SECOND, shifted, window_start
+from gaugeline.functions.numbers import floor_to
+from gaugeline.functions.times import MILLISECOND, SECOND, micros, shifted, window_start
 from gaugeline.plans import folds
 from gaugeline.plans.frames import named, union_all
 from gaugeline.plans.memory import Memory
+from gaugeline.plans.staircase import Staircase, with_earlier_maxima
 from gaugeline.plans.timeline import accumulate
 
 ON_TIME = "on_time"
@@ -45,6 +48,19 @@ class EventWindows:
         start = window_start(F.col("event_time"), self.size)
         return {"window_start": start, "window_end": shifted(start, self.size)}
 
+    def coarse_time(self) -> Column:
+        """Event time in microseconds, floored to the coarsest grid on which windows fire and expire."""
+        grid = math.gcd(micros(self.size), micros(self.disorder), micros(self.lateness))
+        return floor_to(F.unix_micros("event_time"), grid)
+
+    def has_fired(self, progress: Column) -> Column:
+        """Whether a row's window has fired at the given progress in microseconds; null without any."""
+        return progress >= F.unix_micros("window_end") + micros(self.disorder)
+
+    def timeliness(self, progress: Column) -> Column:
+        has_expired = self.has_fired(progress - micros(self.lateness))
+        return F.when(has_expired, TOO_LATE).when(self.has_fired(progress), ALLOWED_LATE).otherwise(ON_TIME)
+
 
 DEFAULT_WINDOWS = EventWindows()
 
@@ -69,12 +85,13 @@ def watermarks(rows: DataFrame, disorder: timedelta = 2 * SECOND, *, memory: Mem
 def with_timeliness(
     rows: DataFrame, windows: EventWindows = DEFAULT_WINDOWS, *, memory: Memory | None = None
 ) -> DataFrame:
-    """Each row with its ``progress``, its window's bounds and its ``timeliness``."""
-    fires_at = shifted(F.col("window_end"), windows.disorder)
-    expires_at = shifted(F.col("window_end"), windows.disorder + windows.lateness)
-    progress = F.col("progress")
-    timeliness = F.when(progress < fires_at, ON_TIME).when(progress < expires_at, ALLOWED_LATE).otherwise(TOO_LATE)
-    return with_progress(rows, memory=memory).withColumns(windows.bounds()).withColumn("timeliness", timeliness)
+    """Each row with its window's bounds and its ``timeliness``.
+
+    Coarse progress is enough to tell, so unless the input spans days of event time no row is shuffled.
+    """
+    traced = with_earlier_maxima(rows, ["seq"], {"_progress": windows.coarse_time()}, memory)
+    timeliness = windows.timeliness(F.col("_progress"))
+    return traced.withColumns(windows.bounds()).withColumn("timeliness", timeliness).drop("_progress")
 
 
 def is_timeliness(*kinds: str) -> Column:
@@ -83,8 +100,10 @@ def is_timeliness(*kinds: str) -> Column:
 
 def lateness_report(rows: DataFrame, windows: EventWindows = DEFAULT_WINDOWS, *, key: str = "id") -> DataFrame:
     """Per key, how many rows were on time, allowed late and too late, and how far behind the worst was."""
-    counts = {f"n_{kind}": F.count_if(is_timeliness(kind)) for kind in (ON_TIME, ALLOWED_LATE, TOO_LATE)}
-    return with_timeliness(rows, windows).groupBy(key).agg(*named(counts), F.max(behind_ms()).alias("max_behind_ms"))
+    timeliness = windows.timeliness(F.unix_micros("progress"))
+    counts = {f"n_{kind}": F.count_if(timeliness == kind) for kind in (ON_TIME, ALLOWED_LATE, TOO_LATE)}
+    traced = with_progress(rows).withColumns(windows.bounds())
+    return traced.groupBy(key).agg(*named(counts), F.max(behind_ms()).alias("max_behind_ms"))
 
 
 def sum_emissions(
@@ -108,29 +127,30 @@ def with_closed_by(results: DataFrame, rows: DataFrame, windows: EventWindows, i
     The deadline is ``idle`` after the window would fire on a punctual feed. ``closed_by`` is
     ``watermark`` if a row that fires the window arrived before it, and otherwise ``timeout``.
     """
-    grace = windows.disorder + idle
-    # A row is in time for the windows that end at this instant or later.
-    first_end = shifted(window_start(shifted(F.col("arrived_at"), -grace), windows.size), windows.size)
-    reach = rows.groupBy(first_end.alias("window_end")).agg(F.max("event_time").alias("_reach"))
-    # Among equal ends the reach comes first. Results follow by hash, so a crowded window can be cut.
-    turn = F.shiftrightunsigned(F.xxhash64(*results.columns), 1)
-    merged = union_all([results.withColumn("_turn", turn), reach.withColumn("_turn", F.lit(-1))])
-    traced = accumulate(merged, [], ["window_end", "_turn"], {"_progress": folds.highest(F.col("_reach"))})
-    has_fired = F.col("_progress") >= shifted(F.col("window_end"), windows.disorder)
-    return traced.where(F.col("_turn") >= 0).select(
-        *results.columns,
-        F.when(has_fired, "watermark").otherwise("timeout").alias("closed_by"),
-        shifted(F.col("window_end"), grace).alias("deadline"),
-    )
+    due = results.withColumn("deadline", shifted(F.col("window_end"), windows.disorder + idle))
+    staircase = Staircase.of(rows, "arrived_at", {"_progress": windows.coarse_time()})
+    traced = staircase.before(due, "deadline") if staircase else _with_progress_at_deadline(due, rows, windows)
+    closed_by = F.when(windows.has_fired(F.col("_progress")), "watermark").otherwise("timeout")
+    return traced.select(*results.columns, closed_by.alias("closed_by"), "deadline")
+
+
+def _with_progress_at_deadline(results: DataFrame, rows: DataFrame, windows: EventWindows) -> DataFrame:
+    """Merge the results, by deadline, with the first arrival of each coarse event time."""
+    firsts = rows.groupBy(windows.coarse_time().alias("_reached")).agg(F.min("arrived_at").alias("deadline"))
+    # At one instant the results come first. They take turns by hash, so that a crowded window can be cut.
+    turn = F.xxhash64(*results.columns).bitwiseOR(-(2**63))
+    merged = union_all([results.withColumn("_turn", turn), firsts.withColumn("_turn", F.lit(0))])
+    traced = accumulate(merged, [], ["deadline", "_turn"], {"_progress": folds.highest(F.col("_reached"))})
+    return traced.where(F.col("_turn") < 0)
 
 
 def with_joint_progress(rows: DataFrame, feeds: Sequence[str], *, memory: Memory | None = None) -> DataFrame:
-    """The rows of several feeds, told apart by ``feed``, with ``joint_ts``: the progress of the slowest.
+    """The rows of several feeds, told apart by ``feed``, with ``joint_ts``: the slowest one's progress so far.
 
-    It is null until every feed has had a row. Rows of one instant are taken in the order of their ``ts``,
-    so they never make each other late: a ``joint_ts`` above a row's own comes from strictly earlier arrivals.
+    It is null until every feed has had a row. Rows of one instant never make each other late, because they
+    count at most for those with a higher ``ts``: a ``joint_ts`` above a row's own comes from earlier arrivals.
     """
-    step = {f"_progress_{feed}": folds.highest(F.when(F.col("feed") == feed, F.col("ts"))) for feed in feeds}
-    traced = accumulate(rows, [], ["arrived_at", "ts", "seq"], step, memory=memory)
-    all_started = reduce(and_, (F.col(name).isNotNull() for name in step))
-    return traced.withColumn("joint_ts", F.when(all_started, F.least(*step))).drop(*step)
+    times = {f"_progress_{feed}": F.when(F.col("feed") == feed, F.col("ts")) for feed in feeds}
+    traced = with_earlier_maxima(rows, ["arrived_at", "ts", "seq"], times, memory)
+    all_started = reduce(and_, (F.col(name).isNotNull() for name in times))
+    return traced.withColumn("joint_ts", F.when(all_started, F.least(*times))).drop(*times)

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from gaugeline.plans import folds
 from gaugeline.plans.frames import named, union_all
 from gaugeline.plans.memory import Memory
-from gaugeline.plans.sorted_list import constant_array, with_rank
+from gaugeline.plans.sorted_list import embedded_array, fetch_if_short, with_rank
 from gaugeline.plans.timeline import accumulate
 
 DEFAULT_THRESHOLD = 30.0
-MAX_EMBEDDED_RULES = 10_000
 
 
 def with_thresholds(
@@ -27,14 +26,13 @@ def with_thresholds(
     keys: Sequence[str] = ("id",),
     *,
     default: float = DEFAULT_THRESHOLD,
-    max_embedded_rules: int = MAX_EMBEDDED_RULES,
     memory: Memory | None = None,
 ) -> DataFrame:
     """Each reading with the ``threshold`` in force when it arrived: an as-of join.
 
     Readings and rules are merged in arrival order and the latest threshold is carried along, so no
     reading meets more than one rule. Rules for all sensors are embedded in the plan instead, as long as
-    there are at most ``max_embedded_rules``; the readings are then not shuffled at all.
+    they are few enough; the readings are then not shuffled at all.
     """
     threshold = F.coalesce("threshold", F.lit(float(default))).alias("threshold")
     rules = new_rules = rules.select(*keys, "arrived_at", "seq", threshold)
@@ -43,8 +41,8 @@ def with_thresholds(
         in_force = memory.recall(readings, keys)
         rules = new_rules if in_force is None else new_rules.unionByName(in_force)
     if not keys:
-        versions = rules.select(F.unix_micros("arrived_at"), "seq", "threshold").take(max_embedded_rules + 1)
-        if len(versions) <= max_embedded_rules:
+        versions = fetch_if_short(rules.select(F.unix_micros("arrived_at"), "seq", "threshold"))
+        if versions is not None:
             return _with_embedded_thresholds(readings, sorted(versions), default)
 
     order, step = ["arrived_at", "_is_reading", "seq"], {"threshold": folds.latest(F.col("_rule"))}
@@ -90,6 +88,7 @@ def _with_embedded_thresholds(
     readings: DataFrame, versions: Sequence[tuple[int, int, float]], default: float
 ) -> DataFrame:
     arrivals = [(arrival,) for arrival, _, _ in versions]
-    thresholds = constant_array([float(default), *(threshold for _, _, threshold in versions)], "double")
+    levels = [float(default), *(threshold for _, _, threshold in versions)]
+    thresholds = embedded_array(readings.sparkSession, levels, "double")
     ranked = with_rank(readings, "_version", [F.unix_micros("arrived_at")], arrivals)
     return ranked.withColumn("threshold", F.get(thresholds, "_version")).drop("_version")

@@ -12,10 +12,8 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampType
 
-from gaugeline.plans.sorted_list import with_rank
-from gaugeline.session import temporary_settings
+from gaugeline.plans.sorted_list import as_integer, fetch, with_rank
 
 MIN_HOT_ROWS_SETTING = "spark.gaugeline.hotKey.minRows"
 
@@ -54,7 +52,7 @@ def find_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     spark = rows.sparkSession
     key_hash = [F.xxhash64(*keys)] if keys else []
-    parts = [*key_hash, *(_as_integer(rows, name) for name in order)]
+    parts = [*key_hash, *(as_integer(rows, name) for name in order)]
     places = rows.select(*parts)
 
     min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
@@ -70,25 +68,13 @@ def find_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return Segments(parts, cuts, is_cut)
 
 
-def _as_integer(rows: DataFrame, name: str) -> Column:
-    data_type = rows.schema[name].dataType
-    if isinstance(data_type, TimestampType):
-        return F.unix_micros(name)
-    if isinstance(data_type, IntegralType):
-        return F.col(name).cast("bigint")
-    raise TypeError(f"Rows are ordered by integers or timestamps, but {name} is {data_type.simpleString()}")
-
-
 def _sample(places: DataFrame, rate: float) -> tuple[list[Place], float]:
     """A uniform sample and its rate, which is lowered as far as a large input requires."""
-    spark = places.sparkSession
-    first_wave = {"spark.sql.limit.initialNumPartitions": str(spark.sparkContext.defaultParallelism)}
-    with temporary_settings(spark, first_wave):
-        sample = places.sample(fraction=rate, seed=1).take(_MAX_SAMPLES)
-        if len(sample) == _MAX_SAMPLES:
-            rate = 0.9 * _MAX_SAMPLES / places.count()
-            sample = places.sample(fraction=rate, seed=1).take(_MAX_SAMPLES)
-    return [tuple(place) for place in sample if None not in tuple(place)], rate
+    sample = fetch(places.sample(fraction=rate, seed=1), _MAX_SAMPLES)
+    if len(sample) == _MAX_SAMPLES:
+        rate = 0.9 * _MAX_SAMPLES / places.count()
+        sample = fetch(places.sample(fraction=rate, seed=1), _MAX_SAMPLES)
+    return [place for place in sample if None not in place], rate
 
 
 def _cut_points(sample: list[Place], key_width: int, share: float) -> list[Place]:

@@ -3,12 +3,48 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
 from gaugeline.plans.frames import with_columns_once
+from gaugeline.session import temporary_settings
+
+MAX_EMBEDDED_SETTING = "spark.gaugeline.embed.maxRows"
+
+_DEFAULT_MAX_EMBEDDED = 100_000
+_MAX_LITERAL_LENGTH = 256
+_ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "array<bigint>": pa.list_(pa.int64())}
+
+
+def fetch(rows: DataFrame, limit: int) -> list[tuple]:
+    """At most ``limit`` rows. Spark would first try a single partition; this starts on all cores."""
+    spark = rows.sparkSession
+    first_wave = {"spark.sql.limit.initialNumPartitions": str(spark.sparkContext.defaultParallelism)}
+    with temporary_settings(spark, first_wave):
+        return [tuple(row) for row in rows.take(limit)]
+
+
+def fetch_if_short(rows: DataFrame) -> list[tuple] | None:
+    """All of ``rows``, a few numbers each, or None if they are too many to embed in a plan."""
+    limit = int(rows.sparkSession.conf.get(MAX_EMBEDDED_SETTING, str(_DEFAULT_MAX_EMBEDDED)))
+    fetched = fetch(rows, limit + 1)
+    return fetched if len(fetched) <= limit else None
+
+
+def as_integer(rows: DataFrame, name: str) -> Column:
+    """An integer or timestamp column in the form that :func:`with_rank` searches for."""
+    data_type = rows.schema[name].dataType
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(name)
+    if isinstance(data_type, IntegralType):
+        return F.col(name).cast("bigint")
+    raise TypeError(f"Rows are ordered by integers or timestamps, but {name} is {data_type.simpleString()}")
 
 
 def constant_array(values: Sequence[object], element_type: str) -> Column:
@@ -16,20 +52,53 @@ def constant_array(values: Sequence[object], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def embedded_array(spark: SparkSession, values: Sequence[object], element_type: str) -> Column:
+    """A constant array of any embeddable length. A long one is a subquery, which keeps it out of plan texts."""
+    if len(values) <= _MAX_LITERAL_LENGTH:
+        return constant_array(values, element_type)
+    column = pa.array([list(values)], pa.list_(_ARROW_TYPES[element_type]))
+    return spark.createDataFrame(pa.table({"entries": column})).scalar()
+
+
 def with_rank(rows: DataFrame, name: str, parts: Sequence[Column], entries: Sequence[Sequence[int]]) -> DataFrame:
     """Add a column that says how many of the sorted ``entries`` are at most the tuple of integer ``parts``.
 
-    This is a binary search with one projection per step, which keeps it in generated code. Each step
-    finds the next bit of the rank and holds only the entries that it can be asked for.
+    It is a binary search with one projection per step, which keeps it in generated code. Nulls rank lowest.
     """
-    sought, element_type = F.array(*parts), "array<bigint>"
-    if len(parts) == 1:
-        sought, element_type, entries = parts[0], "bigint", [entry[0] for entry in entries]
-    bits = F.col("_bits")
-    # A plain 0 would be folded into the first step and put an entry into the code, to be compiled for each batch.
-    searching = rows.withColumns({"_sought": sought, "_bits": F.when(sought.isNotNull(), 0)})
-    for power in reversed(range(len(entries).bit_length())):
-        middles = constant_array(entries[2**power - 1 :: 2 ** (power + 1)], element_type)
-        next_bit = F.when(F.get(middles, bits) <= F.col("_sought"), 1).otherwise(0)
-        searching = searching.withColumn("_bits", F.shiftleft(bits, 1).bitwiseOR(next_bit))
-    return with_columns_once(searching, {name: bits}).drop("_sought", "_bits")
+    if len(parts) == 1 and entries:
+        ranked = _search_numbers(rows.withColumn("_sought", parts[0]), [number for (number,) in entries])
+    else:
+        ranked = _search_tuples(rows.withColumn("_sought", F.array(*parts)), entries)
+    return with_columns_once(ranked, {name: F.col("_rank")}).drop("_sought", "_rank")
+
+
+def _search_numbers(rows: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """Jump to the right cell of an even grid, so that only the numbers in one cell are left to search."""
+    low, high = numbers[0], numbers[-1]
+    shift = ((high - low) // (2 * len(numbers))).bit_length()
+    starts = [bisect_left(numbers, cell << shift) for cell in range(low >> shift, (high >> shift) + 2)]
+    fullest = max(end - start for start, end in pairwise(starts))
+
+    sought, rank = F.col("_sought"), F.col("_rank")
+    cell = F.shiftright(F.least(F.greatest(sought, F.lit(low)), F.lit(high)), shift) - (low >> shift)
+    rows = rows.withColumn("_rank", F.get(embedded_array(rows.sparkSession, starts, "int"), cell.cast("int")))
+    array = embedded_array(rows.sparkSession, numbers, "bigint")
+    for stride in _strides(fullest):
+        is_passed = F.get(array, rank + (stride - 1)) <= sought
+        rows = rows.withColumn("_rank", F.when(is_passed, rank + stride).otherwise(rank))
+    return rows
+
+
+def _search_tuples(rows: DataFrame, entries: Sequence[Sequence[int]]) -> DataFrame:
+    """Each step finds the next bit of the rank, and holds only the entries that it can be asked for."""
+    rank = F.col("_rank")
+    rows = rows.withColumn("_rank", F.lit(0))
+    for stride in _strides(len(entries)):
+        middles = embedded_array(rows.sparkSession, entries[stride - 1 :: 2 * stride], "array<bigint>")
+        next_bit = F.when(F.get(middles, rank) <= F.col("_sought"), 1).otherwise(0)
+        rows = rows.withColumn("_rank", F.shiftleft(rank, 1).bitwiseOR(next_bit))
+    return rows
+
+
+def _strides(length: int) -> list[int]:
+    return [2**power for power in reversed(range(length.bit_length()))]

@@ -11,7 +11,6 @@ from gaugeline.operators.lateness import with_joint_progress
 from gaugeline.operators.rules import DEFAULT_THRESHOLD
 from gaugeline.queries import shared_sql as sql
 from gaugeline.queries.inputs import labelled, load_parsed, one_off_job, table_path
-from gaugeline.session import materialize
 from gaugeline.streaming import joins
 
 _BOTH_FEEDS_SQL = f"""{sql.VALID_READINGS}, {sql.VALID_TAGS}, line AS (
@@ -79,7 +78,7 @@ TAG_JOIN_BACKFILL_SQL = f"WITH {_BOTH_FEEDS_SQL} {_pairs_sql('line', 'same_windo
 def two_feed_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings and tags that both feeds had already passed when they came."""
     readings, tags = _stored_feeds(spark, data_dir)
-    lines = materialize(labelled("feed", reading=readings.drop("vc"), tag=tags.drop("tag")))
+    lines = labelled("feed", reading=readings, tag=tags)
     late = with_joint_progress(lines, ["reading", "tag"]).where(F.col("ts") < F.col("joint_ts"))
     return late.select("feed", "seq", "id", "ts", "joint_ts")
 

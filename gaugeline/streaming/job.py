@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import threading
-import time
 from collections.abc import Callable, Mapping
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import Any
 
@@ -38,6 +37,7 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_HEARTBEAT = "heartbeat"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 2**20
 
@@ -147,10 +147,13 @@ class Job:
         A row that comes in behind the clock counts as arriving at the clock: what was delivered stays
         final, and the row is not lost.
         """
-        # Spark runs a batch only when a source has moved. This one always does, and gives no rows.
-        heartbeat = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        labelled = [rows.withColumn(FEED, F.lit(name)) for name, rows in feeds.items()]
-        stream = union_all([*labelled, heartbeat.where(F.col("value") < 0).select(F.lit("").alias(FEED))])
+        # Spark runs a batch only when a source has moved, and this one always does. Its one row tells when
+        # the batch was planned: a batch that is replayed after a pause says nothing about the time since.
+        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        # A run that stops by itself looks for input just once, as it starts.
+        looked_at = F.least(F.current_timestamp(), F.lit(datetime.now(UTC) if self._interval is None else None))
+        inputs = {**feeds, _HEARTBEAT: ticks.select(looked_at.alias("arrived_at"))}
+        stream = union_all(rows.withColumn(FEED, F.lit(name)) for name, rows in inputs.items())
 
         def on_batch(rows: DataFrame, number: int, ended: bool) -> None:
             with Batch(rows, number, self._outputs) as batch:
@@ -209,13 +212,15 @@ class Job:
         before = self._clocks.before(batch.number)
         clock = self._clocks.at(batch.number)
         if clock is None:
-            arrivals = _latest_arrivals(batch.rows, feeds)
-            quiet_until = None if self._max_delay is None else time.time_ns() // 1000 - micros(self._max_delay)
+            arrivals = _latest_arrivals(batch.rows, [*feeds, _HEARTBEAT])
+            looked_at = arrivals.pop(_HEARTBEAT)
+            quiet_until = None if self._max_delay is None or looked_at is None else looked_at - micros(self._max_delay)
             clock = before.advanced(arrivals, slack=micros(self._clock_slack), quiet_until=quiet_until, ended=ended)
             if clock == before and all(arrival is None for arrival in arrivals.values()):
                 return False
             self._clocks.record(batch.number, clock)
         batch.clock = clock
+        batch.rows = batch.rows.where(F.col(FEED) != _HEARTBEAT)
         if before.now is not None:
             floor = F.timestamp_micros(F.lit(before.now))
             batch.rows = batch.rows.withColumn("arrived_at", F.greatest("arrived_at", floor))

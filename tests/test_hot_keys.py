@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gaugeline.operators.running import running_top
 from gaugeline.plans import folds, segments
 from gaugeline.plans.segments import find_segments
-from gaugeline.plans.sorted_list import with_rank
 from gaugeline.plans.timeline import accumulate
 from tests.comparison import assert_rows
 
@@ -73,14 +72,6 @@ def test_running_top_equals_sorting_every_prefix(spark, keyed_values):
     assert_rows(running_top(table, places=4), expected)
 
 
-@pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 1000])
-def test_binary_search_counts_the_entries_at_or_below(spark, size):
-    entries = [3 * (index // 2) for index in range(size)]
-    probes = range(-2, 3 * size // 2 + 3)
-    counted = with_rank(spark.range(probes.start, probes.stop), "n", [F.col("id")], [(entry,) for entry in entries])
-    assert_rows(counted, [(probe, sum(entry <= probe for entry in entries)) for probe in probes])
-
-
 def skewed(spark, count):
     """A third of the rows have one key, and positions crowd together at the start."""
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)

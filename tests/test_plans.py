@@ -16,6 +16,7 @@ SHUFFLES = {
     "filter_exact_lines": 0,
     "upper_case_ids": 0,
     "unpack_tag_pairs": 0,
+    "two_feed_late_rows": 0,
     "tumbling_max": 1,
     "window_min_labelled": 1,
     "whole_window_sum": 1,
@@ -31,6 +32,7 @@ SHUFFLES = {
     "count_sliding_max": 1,
     "alert_episodes": 1,
     "running_level_counts": 2,
+    "allowed_lateness_emissions": 2,
     "window_distinct_sensors": 2,
     "tag_join_backfill": 2,
     "alerts_with_nearest_tag": 3,

@@ -17,10 +17,10 @@ from gaugeline.sinks.base import Sink
 from gaugeline.sinks.parquet import ParquetTable
 from gaugeline.sources.feeds import FolderFeed, TopicFeed, decode_records
 from gaugeline.streaming import aggregates, alerts, event_time, ingest, joins, landing, monitors, reports, traces
-from gaugeline.streaming.clock import Clock
+from gaugeline.streaming.clock import Clock, ClockLog
 from gaugeline.streaming.job import Job
 from tests import made_up
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.crashes import forget_last_commit
 from tests.made_up import at, deliver, naive
 
@@ -118,6 +118,19 @@ def test_a_window_times_out_although_nothing_more_arrives(new_job, tmp_path):
     assert_rows(job.read("windows").select("vc", "closed_by"), [(3.5, "timeout")])
 
 
+def test_an_empty_batch_replayed_after_a_pause_does_not_skip_the_backlog(new_job, tmp_path, monkeypatch):
+    def crash(*_):
+        raise RuntimeError("made-up crash")
+
+    feed = deliver(made_up.readings([]), tmp_path / "feed")
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="made-up crash"):
+        patch.setattr(ClockLog, "record", crash)
+        alerts.send_followups(new_job(max_delay=0 * SECOND), feed)
+    backlog = made_up.readings([("a", seconds_now(), 1.0)])
+    alerts.send_followups(new_job(max_delay=0 * SECOND), deliver(backlog, tmp_path / "feed"))
+    assert_rows(new_job().read("readings"), rows_of(backlog))
+
+
 def test_silence_is_noticed_when_the_whole_feed_is_silent(new_job, tmp_path):
     feed = deliver(made_up.readings([("a", seconds_now(), 7.0)]), tmp_path / "feed")
     job = new_job(interval=OFTEN, max_delay=SECOND)

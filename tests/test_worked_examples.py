@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gaugeline.functions.times import SECOND, utc_text
 from gaugeline.operators import alerts, joins, lateness, ranking, routing, rules, running, windows
 from gaugeline.operators.cleaning import with_event_time
-from gaugeline.operators.dedup import first_per_key
+from gaugeline.operators.dedup import first_per_key, mark_first
+from gaugeline.plans.sorted_list import MAX_EMBEDDED_SETTING
+from gaugeline.session import temporary_settings
 from tests import made_up
 from tests.comparison import assert_rows
 from tests.made_up import at, naive
@@ -75,6 +77,12 @@ def test_first_per_key(levels):
     assert positions(first_per_key(levels)) == [1, 3]
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [1, 2])
+def test_first_rows_are_marked_with_or_without_a_broadcast(levels, max_broadcast_keys):
+    marked = mark_first(levels, max_broadcast_keys=max_broadcast_keys)
+    assert_rows(marked.select("seq", "route"), [(seq, "first" if seq in (1, 3) else "repeat") for seq in range(1, 10)])
+
+
 def test_change_alerts_need_more_than_delta(levels):
     assert positions(alerts.change_alerts(levels)) == [2, 5, 6, 7, 8, 9]
     assert positions(alerts.change_alerts(levels, delta=10)) == [2, 5, 6, 7]
@@ -121,10 +129,11 @@ def test_a_rule_holds_from_its_arrival_until_it_is_replaced_or_removed(spark):
     assert positions(rated.where(rules.is_alert())) == [2, 4]
 
 
-@pytest.mark.parametrize("max_embedded_rules", [2, 3])
-def test_global_rules_give_the_same_whether_embedded_or_merged(spark, levels, max_embedded_rules):
+@pytest.mark.parametrize("max_embedded", ["2", "3"])
+def test_global_rules_give_the_same_whether_embedded_or_merged(spark, levels, max_embedded):
     versions = rule_table(spark, [(9, at(3), None, 1.0), (5, at(10), None, 2.0), (4, at(10), None, 3.0)])
-    rated = rules.with_thresholds(levels, versions, keys=(), max_embedded_rules=max_embedded_rules)
+    with temporary_settings(spark, {MAX_EMBEDDED_SETTING: max_embedded}):
+        rated = rules.with_thresholds(levels, versions, keys=())
     assert [row.threshold for row in rated.orderBy("seq").collect()] == [30, 30, 1, 1, 1, 2, 2, 2, 2]
 
 
