@@ -1,8 +1,8 @@
 """Joins of readings with tags by time, and with stored tables by key.
 
 The time joins are equi-joins on the sensor and a bucket of time, so a busy sensor is spread over many
-tasks and a row meets only the rows near it. Adaptive execution splits any bucket that is still too large.
-Here ``ts`` is in seconds.
+tasks and a row meets only the rows near it. A bucket that is still too large is salted or, where each row
+has a single partner, split by adaptive execution. Here ``ts`` is in seconds.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import floor_div
 from gaugeline.operators.dedup import first_per_key
+from gaugeline.plans.salting import SALT, SaltGrid
 
 PAIR_COLUMNS = ("reading_seq", "tag_seq", "id", "tag", "vc")
 
@@ -74,7 +75,9 @@ def _join_buckets(readings: DataFrame, tags: DataFrame, width_s: int, reach_s: i
     buckets = _buckets_near(F.col("ts"), width_s, reach_s).alias(_BUCKET) if reach_s else own_bucket
     left = readings.select(F.col("seq").alias("reading_seq"), "id", "ts", "vc", own_bucket)
     right = tags.select(F.col("seq").alias("tag_seq"), "id", F.col("ts").alias("tag_ts"), "tag", buckets)
-    return left.join(right, ["id", _BUCKET])
+    grid = SaltGrid.fit(left, right, ["id", _BUCKET])
+    left, right = grid.left(left, F.xxhash64("reading_seq")), grid.right(right, F.xxhash64("tag_seq"))
+    return left.join(right, [*grid.keys, SALT])
 
 
 def _buckets_near(seconds: Column, width_s: int, reach_s: int) -> Column:

@@ -1,4 +1,7 @@
-"""Salting the hot keys of a join between streams, where adaptive execution cannot split them.
+"""Salting the hot keys of a many-to-many inner join.
+
+Adaptive execution is not enough there: it does not apply between two streams, and it goes by the
+compressed size of a partition, not by the number of pairs that the partition will give.
 
 A hot key gets a grid of cells. Each left row picks one line of the grid and is copied along it, and each
 right row picks one column, so every pair meets in exactly one cell. Other keys are not copied at all.
@@ -6,59 +9,62 @@ right row picks one column, so every pair meets in exactly one cell. Other keys
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.plans.segments import cut_points, min_hot_rows
 from gaugeline.plans.sorted_list import constant_array
 
-MAX_SALTED_KEYS = 100
-
+SALT = "salt"
 
-def count_salts(rows: DataFrame, key: str = "id") -> dict[str, int]:
-    """For each of the most frequent keys, into how many parts it must be split to fit shuffle partitions."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("string")).count()
-    leaders = counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    share = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {value: math.ceil(2 * count / share) for value, count in leaders if count > share}
+Parts = Sequence[Sequence[int]]
 
 
 @dataclass(frozen=True)
 class SaltGrid:
-    """Adds the column ``salt``, which an inner join then uses next to the key. Rows without a key are left out.
+    """Adds the column ``salt``, which the join then uses next to the ``keys``.
 
-    ``lines`` and ``columns`` are :func:`count_salts` of the left and the right side. Rows pick at random
-    rather than by their content, so that exact copies spread as well; any choice gives the same pairs.
+    ``lines`` and ``columns`` list the left and the right side's hot keys as ``(hash, number of parts)``.
     """
 
-    lines: Mapping[str, int]
-    columns: Mapping[str, int]
-    key: str = "id"
+    keys: Sequence[str]
+    lines: Parts
+    columns: Parts
 
-    def left(self, rows: DataFrame) -> DataFrame:
-        return self._salted(rows, self._one_of(self.lines), self._each_of(self.columns))
+    @classmethod
+    def fit(cls, left: DataFrame, right: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> SaltGrid:
+        """A grid that splits every key with over ``min_rows`` rows and more than its share of a side."""
+        spark = left.sparkSession
+        places = left.select(F.lit(0), F.xxhash64(*keys)).union(right.select(F.lit(1), F.xxhash64(*keys)))
+        parts = Counter(cut_points(places, key_width=2, min_rows=min_rows or min_hot_rows(spark)))
+        lines, columns = ([(key, n) for (side, key), n in parts.items() if side == wanted] for wanted in (0, 1))
+        return cls(keys, lines, columns)
 
-    def right(self, rows: DataFrame) -> DataFrame:
-        return self._salted(rows, self._each_of(self.lines), self._one_of(self.columns))
+    def left(self, rows: DataFrame, pick: Column) -> DataFrame:
+        """``pick`` is an evenly spread integer that a retried task computes alike. Any gives the same pairs."""
+        return self._salted(rows, F.pmod(pick, self._parts(self.lines)), self._each_of(self.columns))
+
+    def right(self, rows: DataFrame, pick: Column) -> DataFrame:
+        return self._salted(rows, self._each_of(self.lines), F.pmod(pick, self._parts(self.columns)))
 
     def everywhere(self, rows: DataFrame) -> DataFrame:
         """For a third table with one row per key, which every cell needs."""
         return self._salted(rows, self._each_of(self.lines), self._each_of(self.columns))
 
     def _salted(self, rows: DataFrame, line: Column, column: Column) -> DataFrame:
-        cells = rows.where(F.col(self.key).isNotNull()).withColumn("_line", line).withColumn("_column", column)
+        if not self.lines and not self.columns:
+            return rows.withColumn(SALT, F.lit(0))
+        cells = rows.dropna(subset=list(self.keys)).withColumn("_line", line).withColumn("_column", column)
         salt = F.col("_line").cast("bigint") * self._parts(self.columns) + F.col("_column")
-        return cells.select(*rows.columns, salt.alias("salt"))
-
-    def _one_of(self, salts: Mapping[str, int]) -> Column:
-        return (F.rand(seed=1) * self._parts(salts)).cast("int")
+        return cells.select(*rows.columns, salt.alias(SALT))
 
-    def _each_of(self, salts: Mapping[str, int]) -> Column:
-        return F.explode(F.sequence(F.lit(0), self._parts(salts) - 1))
+    def _each_of(self, hot_keys: Parts) -> Column:
+        return F.explode(F.sequence(F.lit(0), self._parts(hot_keys) - 1))
 
-    def _parts(self, salts: Mapping[str, int]) -> Column:
-        by_key = F.map_from_arrays(constant_array(list(salts), "string"), constant_array(list(salts.values()), "int"))
-        return F.coalesce(F.try_element_at(by_key, F.col(self.key).cast("string")), F.lit(1))
+    def _parts(self, hot_keys: Parts) -> Column:
+        hashes, counts = (constant_array([hot_key[index] for hot_key in hot_keys], "bigint") for index in (0, 1))
+        return F.coalesce(F.try_element_at(F.map_from_arrays(hashes, counts), F.xxhash64(*self.keys)), F.lit(1))

@@ -50,24 +50,35 @@ def find_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     Without keys, all rows form one sequence, which is cut whatever its length.
     """
-    spark = rows.sparkSession
     key_hash = [F.xxhash64(*keys)] if keys else []
     parts = [*key_hash, *(as_integer(rows, name) for name in order)]
-    places = rows.select(*parts)
-
-    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    sample, rate = _sample(places, min(1.0, _SAMPLES_PER_HOT_KEY / min_hot_rows))
-    if not sample and not keys:
-        sample, rate = _sample(places, 1.0)
-    share = max(len(sample) / _shares(spark), min_hot_rows * rate if keys else 0)
-
-    cuts = _cut_points(sample, len(key_hash), share)
+    cuts = cut_points(rows.select(*parts), len(key_hash), min_hot_rows(rows.sparkSession))
     if not cuts:
         return None
     is_cut = key_hash[0].isin(sorted({cut[0] for cut in cuts})) if keys else F.lit(True)
     return Segments(parts, cuts, is_cut)
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """The size below which cutting a key costs more than it saves."""
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+
+
+def cut_points(places: DataFrame, key_width: int, min_rows: int) -> list[Place]:
+    """Evenly spaced rows of each hot key, sorted. The first ``key_width`` of the integer columns are the key."""
+    sample, rate = _sample(places, min(1.0, _SAMPLES_PER_HOT_KEY / min_rows))
+    if not sample and not key_width:
+        sample, rate = _sample(places, 1.0)
+    share = max(len(sample) / _shares(places.sparkSession), min_rows * rate if key_width else 0)
+    spacing = max(1, round(share / _SEGMENTS_PER_SHARE))
+    cuts: list[Place] = []
+    for _, group in groupby(sorted(sample), key=lambda place: place[:key_width]):
+        own = list(group)
+        if len(own) > share:
+            cuts += own[spacing - 1 :: spacing]
+    return cuts
+
+
 def _sample(places: DataFrame, rate: float) -> tuple[list[Place], float]:
     """A uniform sample and its rate, which is lowered as far as a large input requires."""
     sample = fetch(places.sample(fraction=rate, seed=1), _MAX_SAMPLES)
@@ -77,17 +88,6 @@ def _sample(places: DataFrame, rate: float) -> tuple[list[Place], float]:
     return [place for place in sample if None not in place], rate
 
 
-def _cut_points(sample: list[Place], key_width: int, share: float) -> list[Place]:
-    """Evenly spaced places of each key that has more than ``share`` of them."""
-    spacing = max(1, round(share / _SEGMENTS_PER_SHARE))
-    cuts: list[Place] = []
-    for _, group in groupby(sorted(sample), key=lambda place: place[:key_width]):
-        places = list(group)
-        if len(places) > share:
-            cuts += places[spacing - 1 :: spacing]
-    return cuts
-
-
 def _shares(spark: SparkSession) -> int:
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return max(2, min(_MAX_SHARES, int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))))

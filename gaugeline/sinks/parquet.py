@@ -105,7 +105,9 @@ class ParquetTable(Sink):
         if kind == "append":
             return self._scan("", schema)
         rows = self.read_before(None)
-        return self._spark.createDataFrame([], schema) if rows is None else rows
+        if rows is None:
+            raise FileNotFoundError(f"No write to {self._folder.path} has finished")
+        return rows
 
     def read_before(self, batch_no: int | None, only: DataFrame | None = None) -> DataFrame | None:
         """An upserted or replaced table as it was before a batch; None if nothing had been written.

@@ -49,7 +49,7 @@ class Batch:
     def reuse(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, before several writes race to do so, and cache them until the batch ends."""
         self._cached.append(rows.persist())
-        consume(rows)
+        consume(rows.select())
         return rows
 
     def append(self, output: str, rows: DataFrame) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import asdict
 from datetime import timedelta
 from functools import partial
 
@@ -19,7 +20,7 @@ from gaugeline.functions.times import HOUR
 from gaugeline.operators import parsing
 from gaugeline.operators.joins import interval_join, lookup, window_join
 from gaugeline.operators.lateness import with_joint_progress
-from gaugeline.plans.salting import SaltGrid, count_salts
+from gaugeline.plans.salting import SaltGrid
 from gaugeline.sources.feeds import Source, as_feed
 from gaugeline.sources.tables import TableSource, read_source
 from gaugeline.streaming.batch import Batch
@@ -29,6 +30,8 @@ from gaugeline.streaming.two_feeds import from_feed, run_in_step
 
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
+_MIN_ROWS_TO_TELL_A_HOT_ID = 1_000
+
 ENRICHED_SCORES = """
 SELECT id, name, age, cout, score, vc, people_feed.arrived_at AS pt
 FROM people_feed JOIN stored_sensors USING (id, salt) JOIN score_feed USING (id, salt)
@@ -54,25 +57,25 @@ def join_tags_by_interval(job: Job, lines: Source, tags: Source, before_s: int =
 
 
 def enrich_scores(
-    job: Job, people: Source, scores: Source, sensors: TableSource, busy_ids: Sequence[str] = ()
+    job: Job, people: Source, scores: Source, sensors: TableSource, typical_scores: Source | None = None
 ) -> StreamingQuery:
     """Join people and scores on id without a time bound, and add the sensor's stored level. Output: ``pairs``.
 
-    Both feeds stay in Spark's join state for good, so the first start settles which ids are salted:
-    those that are hot in the rows already there, and any ``busy_ids`` that are expected to get many scores.
+    Both feeds stay in Spark's join state for good, so the first start settles which ids are salted. It goes
+    by the rows that are already there or, for a feed of scores that is still empty, by ``typical_scores``.
     """
 
-    def choose_salts() -> list[dict[str, int]]:
-        expected = dict.fromkeys(busy_ids, int(job.spark.conf.get("spark.sql.shuffle.partitions")))
-        return [
-            count_salts(as_feed(people).backlog(job.spark, schemas.PEOPLE)),
-            count_salts(as_feed(scores).backlog(job.spark, schemas.SCORES)) | expected,
-        ]
+    def fit_grid() -> dict:
+        left = as_feed(people).backlog(job.spark, schemas.PEOPLE)
+        right = as_feed(typical_scores or scores).backlog(job.spark, schemas.SCORES)
+        return asdict(SaltGrid.fit(left, right, ["id"], _MIN_ROWS_TO_TELL_A_HOT_ID))
 
-    grid = SaltGrid(*job.settled("salts", choose_salts))
+    grid = SaltGrid(**job.settled("salts", fit_grid))
+    # These feeds have no unique column, and exact copies must spread too. A seeded draw repeats with its scan.
+    pick = F.xxhash64(F.rand(seed=1))
     views = {
-        "people_feed": grid.left(job.open(people, schemas.PEOPLE, "people")),
-        "score_feed": grid.right(job.open(scores, schemas.SCORES, "scores")),
+        "people_feed": grid.left(job.open(people, schemas.PEOPLE, "people"), pick),
+        "score_feed": grid.right(job.open(scores, schemas.SCORES, "scores"), pick),
         "stored_sensors": grid.everywhere(read_source(job.spark, sensors).to(StructType.fromDDL(schemas.SENSORS))),
     }
     return job.deliver(query_views(views, ENRICHED_SCORES), "pairs")

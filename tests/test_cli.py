@@ -1,8 +1,9 @@
-"""The command line."""
+"""The command line. The lines, hosts and addresses here are made up."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from gaugeline import cli
 from gaugeline.sinks.parquet import read_table
@@ -40,6 +41,14 @@ def test_words_of_a_file_and_of_a_folder(spark, run, tmp_path):
         assert_rows(read_table(spark, f"{tmp_path}/counts"), [("flood", floods), ("warning", 1), ("", 2)])
 
 
+def test_a_failed_strict_validation_leaves_no_table(spark, run, tmp_path):
+    feed = made_up.deliver(made_up.lines(["a,1,5", "a,2"]), tmp_path / "feed")
+    with pytest.raises(PySparkException, match="Line 2: too_few_fields"):
+        run(f"validate-readings --lines {feed} --output {tmp_path}/out --strict")
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, f"{tmp_path}/out/valid")
+
+
 def test_export_of_a_catalog_table(spark, run, tmp_path):
     spark.range(3).write.saveAsTable("gauges_to_export")
     run(f"export-table --table table:gauges_to_export --output {tmp_path}")

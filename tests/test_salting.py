@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.plans.salting import SaltGrid, count_salts
+from gaugeline.operators.joins import interval_join
+from gaugeline.plans.salting import SaltGrid
+from gaugeline.streaming.joins import enrich_scores
+from tests import made_up
 from tests.comparison import assert_rows
 
 
@@ -18,12 +22,35 @@ def side(spark, name, own_hot_key):
 
 def test_every_pair_meets_once_and_hot_keys_are_spread(spark):
     left, right = side(spark, "l", "left"), side(spark, "r", "right")
-    grid = SaltGrid(count_salts(left), count_salts(right))
-    assert (set(grid.lines), set(grid.columns)) == ({"both", "left"}, {"both", "right"})
+    grid = SaltGrid.fit(left, right, ["id"], min_rows=10)
+    assert len(grid.lines) == len(grid.columns) == 2
 
+    salted_left, salted_right = grid.left(left, F.xxhash64("l")), grid.right(right, F.xxhash64("r"))
     keys = grid.everywhere(left.select("id").distinct())
-    salted = grid.left(left).join(keys, ["id", "salt"]).join(grid.right(right), ["id", "salt"])
+    salted = salted_left.join(keys, ["id", "salt"]).join(salted_right, ["id", "salt"])
     assert_rows(salted.drop("salt"), left.join(right, "id"))
-    for rows in (grid.left(left), grid.right(right)):
+    for rows in (salted_left, salted_right):
         assert rows.groupBy("id", "salt").count().agg(F.max("count")).first()[0] < 600 / 8
-    assert grid.left(left).where("id = 'a'").count() == left.where("id = 'a'").count()
+    assert salted_left.where("id = 'a'").count() == left.where("id = 'a'").count()
+
+
+@pytest.mark.usefixtures("tiny_hot_keys")
+def test_a_time_join_salts_a_bucket_that_is_crowded_on_both_sides(spark, capsys):
+    rows = [(seq, "a", 100 if seq % 2 else seq) for seq in range(200)]
+    feed = spark.createDataFrame(rows, "seq long, id string, ts long")
+    pairs = interval_join(feed.withColumn("vc", F.lit(1.0)), feed.withColumn("tag", F.lit("gate_open")))
+    expected = [(left[0], right[0]) for left in rows for right in rows if abs(left[2] - right[2]) <= 5]
+    assert_rows(pairs.select("reading_seq", "tag_seq"), expected)
+    pairs.explain()
+    assert "salt#" in capsys.readouterr().out
+
+
+def test_a_join_of_streams_keeps_its_salts_when_another_id_becomes_hot(new_job, tmp_path):
+    sensors = made_up.deliver(made_up.table(made_up.SENSORS, [("a", 0, 1.0), ("b", 0, 2.0)]), tmp_path / "sensors")
+    for hot, cold in ("ab", "ba"):
+        people = made_up.table(made_up.PEOPLE, [(sensor, "kim", 30, made_up.START) for sensor in (hot, cold)])
+        scores = made_up.table(made_up.SCORES, [(sensor, "dams", 1, made_up.START) for sensor in hot * 3000 + cold])
+        feeds = made_up.deliver(people, tmp_path / "people"), made_up.deliver(scores, tmp_path / "scores")
+        enrich_scores(new_job(), *feeds, sensors)
+    assert len(new_job().settled("salts", dict)["columns"]) == 1
+    assert_rows(new_job().read("pairs").groupBy("id", "vc").count(), [("a", 1.0, 6002), ("b", 2.0, 6002)])

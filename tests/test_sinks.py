@@ -1,4 +1,7 @@
-"""Folder tables and JDBC tables keep the same promises. JDBC runs on Derby, embedded in Spark's own JVM."""
+"""Folder tables and JDBC tables keep the same promises.
+
+JDBC runs on Derby, embedded in Spark's own JVM. The rows, broken lines, failures and hosts are made up.
+"""
 
 from __future__ import annotations
 
