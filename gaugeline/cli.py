@@ -76,6 +76,7 @@ STREAMING_JOBS = (
     reports.report_sessions,
     event_time.keep_on_time_maxima,
     event_time.divert_too_late,
+    event_time.sum_with_allowed_lateness,
     event_time.repair_sums,
     event_time.repair_maxima,
     event_time.sum_with_idle_close,

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark inlines functions written in SQL, so they cost no more than the expressions themselves.
-# The UNICODE collation makes the case mapping independent of the machine's locale.
+# The UNICODE collation makes the case mapping independent of the machine's locale; ASCII can do without.
 UPPER_CASE = """
 CREATE OR REPLACE TEMPORARY FUNCTION upper_case(text STRING) RETURNS STRING
-RETURN collate(upper(collate(text, 'UNICODE')), 'UTF8_BINARY')
+RETURN if(octet_length(text) = length(text), upper(text), collate(upper(collate(text, 'UNICODE')), 'UTF8_BINARY'))
 """
 
 UNPACK_PAIRS = """

@@ -30,7 +30,8 @@ def split_quoted_fields(text: Column, separator: str) -> Column:
     between = re.escape(separator)
     field = rf'({_QUOTED}|[^"{between}]*+){between}'
     terminated = F.concat(text, F.lit(separator))
-    return F.when(terminated.rlike(rf"\A(?:{field})++\z"), F.regexp_extract_all(terminated, F.lit(field)))
+    plain = F.when(~text.contains('"'), split_fields(text, separator))
+    return plain.when(terminated.rlike(rf"\A(?:{field})++\z"), F.regexp_extract_all(terminated, F.lit(field)))
 
 
 def unquote(field: Column) -> Column:

@@ -54,6 +54,19 @@ FROM causes WINDOW so_far AS (PARTITION BY id, window_start ORDER BY late_seq NU
 """
 
 
+def allowed_lateness_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of window sums that a running job keeps when late readings count for two more seconds."""
+    job = one_off_job(spark)
+    event_time.sum_with_allowed_lateness(job, table_path(data_dir, "readings"))
+    return job.read("windows")
+
+
+ALLOWED_LATENESS_SUMS_SQL = f"""
+WITH {sql.WITH_OVERRUN}
+SELECT id, window_start, window_end, sum(vc) AS vc FROM overrun WHERE overrun_ms < 4000 GROUP BY ALL
+"""
+
+
 def too_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose window had expired when they came, each with that window's bounds."""
     job = one_off_job(spark)

@@ -6,6 +6,7 @@ it was, and a batch that is offered again is recognised by its folder and skippe
 
 from __future__ import annotations
 
+import json
 import re
 from collections import deque
 from collections.abc import Sequence
@@ -172,8 +173,7 @@ class ParquetTable(Sink):
             definition = {"kind": kind, "schema": schema.jsonValue(), "merge": merge and asdict(merge)}
             self._folder.write_json(_DEFINITION, definition)
             return
-        stored_kind, stored_schema, _ = self._definition()
-        stored, offered = (stored_kind, stored_schema.simpleString()), (kind, schema.simpleString())
+        stored, offered = _summary(*self._definition()), _summary(kind, schema, merge)
         if stored != offered:
             raise ValueError(f"{self._folder.path} was written as {stored} and cannot take {offered}")
 
@@ -196,6 +196,10 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return table.read()
 
 
+def _summary(kind: str, schema: StructType, merge: Merge | None) -> str:
+    return f"{kind} of {schema.simpleString()}" + (f" by {json.dumps(asdict(merge), sort_keys=True)}" if merge else "")
+
+
 def _merged(versions: DataFrame, merge: Merge) -> DataFrame:
     fields = [field for field in versions.schema if field.name != _AGE]
     others = [field for field in fields if field.name not in merge.keys]

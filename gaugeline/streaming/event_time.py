@@ -45,7 +45,19 @@ def divert_too_late(job: Job, readings: Source, windows: EventWindows = DEFAULT_
     """Append the readings whose window had expired, each with that window's bounds. Output: ``too_late``."""
 
     def step(batch: Batch) -> None:
-        batch.append("too_late", _too_late(batch, batch.rows, windows))
+        batch.append("too_late", _too_late(_classified(batch, batch.rows, windows)))
+
+    return job.run(with_event_time(open_readings(job, readings)), step)
+
+
+def sum_with_allowed_lateness(job: Job, readings: Source, windows: EventWindows = DEFAULT_WINDOWS) -> StreamingQuery:
+    """Keep window sums that late readings still raise until the window expires. Outputs: ``windows``, ``too_late``."""
+
+    def step(batch: Batch) -> None:
+        classified = _classified(batch, batch.rows, windows)
+        counted = classified.where(~is_timeliness(TOO_LATE))
+        batch.upsert("windows", _per_window(counted, F.sum("vc")), _window_table(Rule.ADD))
+        batch.append("too_late", _too_late(classified))
 
     return job.run(with_event_time(open_readings(job, readings)), step)
 
@@ -60,7 +72,7 @@ def repair_sums(job: Job, lines: Source, windows: EventWindows = DEFAULT_WINDOWS
         readings = with_event_time(admit_readings(batch, parsing.TIMED_READING), SECOND)
         sums = _per_window(readings.withColumns(windows.bounds()), F.sum("vc"))
         batch.upsert("windows", with_text_bounds(sums), _window_table(Rule.ADD))
-        batch.append("too_late", _too_late(batch, readings, windows))
+        batch.append("too_late", _too_late(_classified(batch, readings, windows)))
 
     return job.run(job.open(lines, schemas.LINES), step)
 
@@ -103,8 +115,8 @@ def _classified(batch: Batch, readings: DataFrame, windows: EventWindows) -> Dat
     return with_timeliness(readings, windows, memory=batch.memory("progress"))
 
 
-def _too_late(batch: Batch, readings: DataFrame, windows: EventWindows) -> DataFrame:
-    return _classified(batch, readings, windows).where(is_timeliness(TOO_LATE)).select("seq", "id", "ts", "vc", *BOUNDS)
+def _too_late(classified: DataFrame) -> DataFrame:
+    return classified.where(is_timeliness(TOO_LATE)).select("seq", "id", "ts", "vc", *BOUNDS)
 
 
 def _per_window(rows: DataFrame, level: Column) -> DataFrame:

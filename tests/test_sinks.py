@@ -162,6 +162,14 @@ def test_a_table_refuses_rows_of_another_shape(spark, tmp_path):
     assert read_table(spark, str(tmp_path)).schema.toDDL() == spark.createDataFrame([], schemas.SENSORS).schema.toDDL()
 
 
+def test_a_table_refuses_another_merge_rule(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    table.upsert(sensors(spark), 0, Merge(("id",), {"vc": Rule.ADD}))
+    table.upsert(sensors(spark), 1, Merge(["id"], {"vc": Rule.ADD}))
+    with pytest.raises(ValueError, match="cannot take"):
+        table.upsert(sensors(spark), 2, Merge(["id"], {"vc": Rule.HIGHER}))
+
+
 def test_a_folder_never_removes_what_it_did_not_create(spark, tmp_path):
     Folder(spark, str(tmp_path)).write_json("earlier", 1)
     folder = Folder(spark, str(tmp_path))
