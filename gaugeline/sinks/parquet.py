@@ -201,10 +201,11 @@ def _summary(kind: str, schema: StructType, merge: Merge | None) -> str:
 
 
 def _merged(versions: DataFrame, merge: Merge) -> DataFrame:
-    fields = [field for field in versions.schema if field.name != _AGE]
-    others = [field for field in fields if field.name not in merge.keys]
+    others = [field for field in versions.schema if field.name not in (*merge.keys, _AGE)]
     values = [_resolve(field, merge.rule(field.name)).alias(field.name) for field in others]
-    return versions.groupBy(*merge.keys).agg(F.max(_AGE), *values).select(*(field.name for field in fields))
+    merged = versions.groupBy(*merge.keys).agg(F.max(_AGE).alias(_AGE), *values)
+    # Without keys, even no rows at all would aggregate to one.
+    return merged.where(F.col(_AGE).isNotNull()).select(*versions.drop(_AGE).columns)
 
 
 def _resolve(field: StructField, rule: Rule) -> Column:

@@ -162,6 +162,13 @@ def test_a_table_refuses_rows_of_another_shape(spark, tmp_path):
     assert read_table(spark, str(tmp_path)).schema.toDDL() == spark.createDataFrame([], schemas.SENSORS).schema.toDDL()
 
 
+def test_a_table_without_keys_stays_empty_through_empty_batches(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    for batch_no in range(3):
+        table.upsert(sensors(spark), batch_no, Merge([]))
+        assert table.read().isEmpty()
+
+
 def test_a_table_refuses_another_merge_rule(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path))
     table.upsert(sensors(spark), 0, Merge(("id",), {"vc": Rule.ADD}))
