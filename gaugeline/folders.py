@@ -63,15 +63,18 @@ class Folder:
             self._files.delete(self._entry(name), True)
             self._created.discard(name)
 
-    def write_json(self, name: str, content: Any) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         draft = self.draft()
         stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, name)
 
+    def write_json(self, name: str, content: Any) -> None:
+        self.write_bytes(name, json.dumps(content).encode())
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._entry(name))
         try:

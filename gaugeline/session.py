@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these. They cut the fixed cost of a micro-batch: one with several outputs generates
@@ -25,6 +32,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_CONTEXTS_WITH_LIBRARY: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def build_session(
     app_name: str = "gaugeline", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -79,3 +88,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, which stays until the shared folder is cleared.
+
+    Use it in loops. A checkpoint keeps its plan's size estimate, which every further join squares;
+    a table is known by its measured size.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python, whether or not it is installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A package that is not a folder came from an archive that spark-submit has shipped already.
+    if context in _CONTEXTS_WITH_LIBRARY or not package.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as modules:
+        for module in sorted(package.rglob("*.py")):
+            modules.write(module, module.relative_to(package.parent))
+    folder, name = Folder(spark, scratch_folder(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, archive.getvalue())
+    context.addPyFile(folder.path_of(name))
+    _CONTEXTS_WITH_LIBRARY.add(context)
