@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +14,6 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 WORD = f"{NOT_SPACE}+"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``body``.
-
-    A column that is mentioned inside an array function's lambda is otherwise computed again for each element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -40,20 +31,6 @@ def word_count(text: Column | str) -> Column:
     return F.size(words_of(text)).cast("bigint")
 
 
-def array_sum(numbers: Column, kind: str = "bigint") -> Column:
-    return F.aggregate(numbers, F.lit(0).cast(kind), lambda total, number: total + number)
-
-
-def running_sums(numbers: Column) -> Column:
-    """Each element of an integer array plus all before it, in log n passes that each double their reach."""
-
-    def widen(sums: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
-
-    return let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, widen))
-
-
 def whole_row() -> Column:
     """All input columns as the struct ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.columns import NOT_SPACE, array_sum, let, or_empty, whole_row, with_new_text, words_of
+from gaugeline.functions.arrays import array_sum, let
+from gaugeline.llm.columns import NOT_SPACE, or_empty, whole_row, with_new_text, words_of
 from gaugeline.plans.frames import named
 
 SYMBOL = r"[#*$%&|<>]"

@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeline.llm.columns import array_sum, let
+from gaugeline.functions.arrays import array_sum, let
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.columns import let, or_empty, running_sums, whole_row, with_new_text
+from gaugeline.functions.arrays import let, running_sums
+from gaugeline.llm.columns import or_empty, whole_row, with_new_text
 from gaugeline.llm.randomness import discovery_threshold, infer_encoding, randomness_p_value
 from gaugeline.plans.frames import named
 
