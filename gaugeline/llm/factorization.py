@@ -49,13 +49,25 @@ class Training:
     steps: int = 600
     batch_rows: int = 512
     rate: float = 0.1
-    weight_penalty: float = 0.3
-    factor_penalty: float = 3.0
+    weight_penalty: float = 3.0
+    factor_penalty: float = 10.0
     seed: int = 0
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _feature_scales(features: SparseRows, labels: np.ndarray, width: int) -> np.ndarray:
+    """A factor for each feature that grows with how far it alone shifts the odds (Wang and Manning, 2012).
+
+    Scaled up, a rare but telling feature is hardly held back by the penalties, while common noise is.
+    """
+    prior = (labels.sum() + 1) / (len(labels) + 2)
+    positive = np.bincount(features.columns[labels[features.rows] == 1], minlength=width)
+    negative = np.bincount(features.columns, minlength=width) - positive
+    shift = np.log((positive + prior) / (negative + 1 - prior) * (1 - prior) / prior)
+    return (0.5 + np.abs(shift)).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -78,10 +90,10 @@ class FactorizationMachine:
         random = np.random.default_rng(training.seed)
         bias, weights = np.zeros(1, np.float32), np.zeros(width, np.float32)
         factors = random.normal(0, 0.01, (width, training.rank)).astype(np.float32)
-        optimiser = Adam([bias, weights, factors])
+        optimiser, scales = Adam([bias, weights, factors]), _feature_scales(features, labels, width)
         for step in range(training.steps):
             chosen = random.choice(features.count, min(training.batch_rows, features.count), replace=False)
-            batch = features.dense(chosen, width)
+            batch = features.dense(chosen, width) * scales
             squares, sums = batch * batch, batch @ factors
             pairs = ((sums * sums).sum(axis=1) - squares @ (factors * factors).sum(axis=1)) / 2
             errors = (_logistic(bias + batch @ weights + pairs) - labels[chosen]).astype(np.float32) / len(chosen)
@@ -89,4 +101,4 @@ class FactorizationMachine:
             by_factor = batch.T @ (errors[:, None] * sums) - (errors @ squares)[:, None] * factors
             by_factor += factors * (training.factor_penalty / features.count)
             optimiser.step([errors.sum(), by_weight, by_factor], training.rate * (1 - step / training.steps))
-        return cls(bias, weights, factors)
+        return cls(bias, weights * scales, factors * scales[:, None])

@@ -26,6 +26,8 @@ from gaugeline.llm.letters import Letters
 from gaugeline.plans.frames import union_all
 from gaugeline.session import ship_library, store
 
+_TERMS_PER_CHANCE_MENTION = 1500
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -48,12 +50,12 @@ class ToxicitySettings:
 
 
 def hashed_terms(texts: pa.Array, stem_lengths: tuple[int, ...]) -> SparseRows:
-    """The terms of each UTF-8 text. A term's value grows with its count and falls with the text's length."""
+    """The terms of each UTF-8 text. As in BM25, a value nears 1 as the count grows, the later the longer the text."""
     owners, hashes = Letters.of(texts).words(stem_lengths)
     cells, counts = np.unique((owners.astype(np.int64) << 32) | (hashes >> 32).view(np.int64), return_counts=True)
     rows = cells >> 32
     lengths = np.bincount(owners, minlength=len(texts))
-    values = np.sqrt(counts / np.sqrt(1 + lengths / 200)[rows])
+    values = counts / (counts + 0.5 + lengths[rows] / _TERMS_PER_CHANCE_MENTION)
     return SparseRows(rows, cells & (2**32 - 1), values.astype(np.float32), len(texts))
 
 
@@ -125,14 +127,11 @@ def _training_matrix(
     examples: DataFrame, vocabulary: np.ndarray, stem_lengths: tuple[int, ...]
 ) -> tuple[SparseRows, np.ndarray]:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.concat_batches([feature_lists(chunk) for chunk in text_chunks(iter([batch]))])
-
-    def feature_lists(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        known = _known_terms(hashed_terms(chunk["text"], stem_lengths), vocabulary)
-        offsets = np.searchsorted(known.rows, np.arange(known.count + 1)).astype(np.int32)
-        columns, values = (pa.ListArray.from_arrays(offsets, cells) for cells in (known.columns, known.values))
-        return chunk.drop_columns("text").append_column("columns", columns).append_column("values", values)
+        for chunk in text_chunks(batches):
+            known = _known_terms(hashed_terms(chunk["text"], stem_lengths), vocabulary)
+            offsets = np.searchsorted(known.rows, np.arange(known.count + 1)).astype(np.int32)
+            columns, values = (pa.ListArray.from_arrays(offsets, cells) for cells in (known.columns, known.values))
+            yield chunk.drop_columns("text").append_column("columns", columns).append_column("values", values)
 
     schema = examples.drop("text").schema.toDDL() + ", columns array<int>, values array<float>"
     table = examples.mapInArrow(features, schema).toArrow().sort_by("doc_id")
