@@ -19,7 +19,8 @@ def capped_targets(sources: DataFrame, total: Column) -> DataFrame:
     # Sources reach their caps in this order. Capping exactly the right ones leaves the highest level for the rest.
     order = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
     reverse = Window.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("source"))
-    levels = sources.withColumn("level", F.try_divide(total - F.sum(cap).over(order) + cap, F.sum(weight).over(reverse)))
+    left_over = total - F.sum(cap).over(order) + cap
+    levels = sources.withColumn("level", F.try_divide(left_over, F.sum(weight).over(reverse)))
     level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
     return levels.withColumn("target", F.least(cap.cast("double"), weight * level)).drop("level")
 

@@ -77,7 +77,8 @@ def _block_pairs(blocks: DataFrame, bounds: list[int]) -> DataFrame:
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Compare each row's ``left`` fingerprints with its ``right`` ones, and span the pairs that are close."""
     for batch in batches:
-        (left, _, left_counts), (right, right_starts, right_counts) = list_parts(batch["left"]), list_parts(batch["right"])
+        left, _, left_counts = list_parts(batch["left"])
+        right, right_starts, right_counts = list_parts(batch["right"])
         starts, counts = np.repeat(right_starts, left_counts), np.repeat(right_counts, left_counts)
         nodes = roots = np.empty(0, np.int64)
         for part in slices_by_cost(counts, _PAIRS_AT_ONCE):

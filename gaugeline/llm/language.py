@@ -93,7 +93,8 @@ class LanguageFilters:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         letters = Letters.of(texts)
         shares, known = self.shares(letters), letters.has_letter()
-        return np.where(known, np.array(self.languages)[shares.argmax(axis=1)], UNDETERMINED), shares.max(axis=1) * known
+        best = np.array(self.languages)[shares.argmax(axis=1)]
+        return np.where(known, best, UNDETERMINED), shares.max(axis=1) * known
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], orders: tuple[int, ...]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from gaugeline.llm.batches import scramble
 
 _GAP = 0
+_END_OF_SCRIPTS = 0x20000
 
 
 @cache
@@ -24,7 +25,8 @@ def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     folded = np.where(is_letter, codes, _GAP)
     capitals = np.flatnonzero(is_letter & np.strings.istitle(characters))
     folded[capitals] = [ord(chr(code).lower()[0]) for code in capitals]
-    marks = [code for code in np.flatnonzero(~is_letter[:0x20000]).tolist() if unicodedata.category(chr(code))[0] == "M"]
+    others = np.flatnonzero(~is_letter[:_END_OF_SCRIPTS]).tolist()
+    marks = [code for code in others if unicodedata.category(chr(code)).startswith("M")]
     folded[marks] = marks
     return folded, is_letter
 

@@ -125,7 +125,7 @@ class PartitionIndex:
         @F.arrow_udf("array<int>")
         def routes(vectors: pa.Array) -> pa.Array:
             chosen = router.route(to_units(to_matrix(vectors, dimensions)), probes)
-            return pa.ListArray.from_arrays(np.arange(len(chosen) + 1, dtype=np.int32) * chosen.shape[1], chosen.ravel())
+            return pa.FixedSizeListArray.from_arrays(chosen.ravel(), chosen.shape[1]).cast(pa.list_(pa.int32()))
 
         return routes("embedding")
 

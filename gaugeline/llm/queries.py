@@ -107,11 +107,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of near-equal bytes that keep equal texts together."""
-    text = F.col("text").cast("binary")
+    text = or_empty("text").cast("binary")
     measured = _table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.octet_length(or_empty("text")).cast("bigint") + _RECORD_HEADER_BYTES).alias("size"),
-        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
+        (F.octet_length(text).cast("bigint") + _RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
     )
     measured = store(measured)
@@ -128,7 +128,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")
+        described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(described, ",")
 
     return find_secrets(_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -47,7 +47,8 @@ def balanced_parts(a: np.ndarray, b: np.ndarray, nodes: int, parts: int, random:
         renumbered = np.full(nodes, -1)
         renumbered[members] = np.arange(len(members))
         inside = (renumbered[a] >= 0) & (renumbered[b] >= 0)
-        labels[members] = first + balanced_parts(renumbered[a[inside]], renumbered[b[inside]], len(members), count, random)
+        own_edges = renumbered[a[inside]], renumbered[b[inside]]
+        labels[members] = first + balanced_parts(*own_edges, len(members), count, random)
     return labels
 
 

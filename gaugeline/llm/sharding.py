@@ -55,7 +55,11 @@ def _count_up_to(bounds: list[float], value: Column) -> Column:
     """How many of the ascending ``bounds`` are at most ``value``, by binary search."""
     strides = F.lit([1 << power for power in reversed(range(len(bounds).bit_length() + 1))])
     listed = F.lit([*bounds, float("inf")])
-    return F.aggregate(strides, F.lit(0), lambda n, step: F.when(F.get(listed, n + step - 1) <= value, n + step).otherwise(n))
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, count + stride - 1) <= value, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def _level(rows: DataFrame, loads: list[int]) -> DataFrame:
