@@ -18,7 +18,7 @@ from gaugeline.functions.times import HOUR, MINUTE, SECOND
 from gaugeline.models import forecast
 from gaugeline.models.thresholds import suggest_thresholds
 from gaugeline.operators import alerts, parsing
-from gaugeline.operators.changes import as_rules, rule_history
+from gaugeline.operators.changes import as_rules, changes_between, rule_history
 from gaugeline.operators.cleaning import usable_readings, with_event_time
 from gaugeline.operators.dedup import mark_first
 from gaugeline.operators.json_parsing import parse_changes, parse_json_readings
@@ -27,6 +27,7 @@ from gaugeline.operators.routing import deal_into_shards, shard_by_key
 from gaugeline.operators.windows import rollup_tiers
 from gaugeline.operators.words import word_count
 from gaugeline.plans.frames import cached, spread, union_all
+from gaugeline.session import JSON_SETTINGS, temporary_settings
 from gaugeline.sinks.parquet import save_table
 from gaugeline.sources.tables import TableSource, read_source, read_text_lines
 
@@ -41,7 +42,8 @@ def validate_readings(spark: SparkSession, lines: TableSource, output: str, stri
 
 def validate_json_readings(spark: SparkSession, lines: TableSource, output: str, strict: bool = False) -> DataFrame:
     """Type JSON device messages into ``valid`` and quarantine the others in ``rejects``."""
-    return _store_validated(parse_json_readings(_read_lines(spark, lines)), "json", output, strict)
+    with temporary_settings(spark, JSON_SETTINGS):
+        return _store_validated(parse_json_readings(_read_lines(spark, lines)), "json", output, strict)
 
 
 def validate_side_feeds(
@@ -95,10 +97,18 @@ def backfill_rollups(
 
 def build_rule_history(spark: SparkSession, changes: TableSource, output: str) -> DataFrame:
     """Store each threshold that a sensor has had, with the period in which it was valid."""
-    with cached(as_rules(accepted(parse_changes(_read_lines(spark, changes))))) as rules:
+    lines = _read_lines(spark, changes)
+    with temporary_settings(spark, JSON_SETTINGS), cached(as_rules(accepted(parse_changes(lines)))) as rules:
         return save_table(rule_history(rules), output)
 
 
+def diff_snapshots(
+    spark: SparkSession, before: TableSource, after: TableSource, output: str, key: str = "id"
+) -> DataFrame:
+    """Store each change between two states of a keyed table as a JSON ``line`` with its ``op`` and both rows."""
+    return save_table(changes_between(read_source(spark, before), read_source(spark, after), key=key), output)
+
+
 def backfill_change_alerts(spark: SparkSession, readings: TableSource, output: str, delta: float = 0.0) -> DataFrame:
     """Store the usable ``readings`` and, as ``alerts``, those that moved by more than ``delta``."""
     return _store_with_alerts(spark, readings, output, partial(alerts.change_alerts, delta=delta))

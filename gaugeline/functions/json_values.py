@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from functools import cache
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugeline.functions.json_text import within_limits
+
+# No shorter text can exceed a limit of Spark's parser.
+_LOWEST_LIMIT = 1000
 
-def allow_repeated_members(spark: SparkSession) -> None:
-    """Let the last of a repeated member name count. By default Spark refuses such an object."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+@cache
+def parse_object(column: str) -> Column:
+    """A column of text as a variant if it is exactly one standard JSON object, else null.
 
-def parse_object(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one standard JSON object, else null."""
-    return F.when(text.rlike(r"\A[ \t\r\n]*+\{") & _is_one_value(text), F.try_parse_json(text))
+    The expression is large, and a streaming job needs it for every batch, so it is built only once.
+    """
+    text = F.col(column)
+    usual = F.when(_is_one_value(text), F.try_parse_json(text))
+    oversized = F.when(F.octet_length(text) > _LOWEST_LIMIT, F.try_parse_json(within_limits(text)))
+    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.coalesce(usual, oversized))
 
 
 def string_at(document: Column, path: str) -> Column:

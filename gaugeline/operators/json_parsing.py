@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.json_values import allow_repeated_members, integer_at, number_at, parse_object, string_at
+from gaugeline.functions.json_values import integer_at, number_at, parse_object, string_at
 from gaugeline.functions.numbers import is_finite
 from gaugeline.operators.parsing import with_status
 from gaugeline.plans.frames import with_columns_once
+from gaugeline.session import JSON_SETTINGS, unless_chosen
 
 _DOCUMENT = "_document"
 
@@ -62,6 +63,7 @@ def parse_changed_levels(lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, values: Mapping[str, Column], problems: Mapping[str, Column]) -> DataFrame:
-    allow_repeated_members(lines.sparkSession)
-    documents = with_columns_once(lines, {_DOCUMENT: parse_object(F.col("line"))})
+    if unless_chosen(lines.sparkSession, JSON_SETTINGS):
+        raise ValueError(f"Parsing JSON needs the settings {JSON_SETTINGS}, which build_session and every job apply")
+    documents = with_columns_once(lines, {_DOCUMENT: parse_object("line")})
     return with_status(documents, values, {"not_an_object": F.col(_DOCUMENT).isNull(), **problems}).drop(_DOCUMENT)

@@ -12,7 +12,7 @@ from gaugeline.operators.json_parsing import parse_changes
 from gaugeline.operators.ranking import top_alerting
 from gaugeline.queries import shared_sql as sql
 from gaugeline.queries.inputs import labelled, load, load_parsed, load_readings, one_off_job, table_path
-from gaugeline.session import materialize, scratch_folder
+from gaugeline.session import JSON_SETTINGS, materialize, scratch_folder, temporary_settings
 from gaugeline.streaming import alerts, monitors
 from gaugeline.streaming.job import Job
 
@@ -62,7 +62,8 @@ WITH {sql.VALID_READINGS}, {sql.CHANGES}, {sql.with_threshold("reading", "change
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts against the captured thresholds, condensed into episodes with their extent and peak."""
-    captured = materialize(as_rules(parsing.accepted(parse_changes(load(spark, data_dir, "rule_changes")))))
+    with temporary_settings(spark, JSON_SETTINGS):
+        captured = materialize(as_rules(parsing.accepted(parse_changes(load(spark, data_dir, "rule_changes")))))
     return rules.alert_episodes(load_readings(spark, data_dir), captured)
 
 

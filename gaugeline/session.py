@@ -18,6 +18,9 @@ from gaugeline.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Lets the last of a repeated member name count. By default Spark refuses such an object.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # No result depends on these. They cut the fixed cost of a micro-batch: one with several outputs generates
 # more classes than the default cache holds, an isolated session shares none of them, and recording the
 # Python call site of every column expression takes longer than building it.
@@ -42,7 +45,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**JSON_SETTINGS, **SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -97,7 +100,7 @@ def store(rows: DataFrame) -> DataFrame:
     a table is known by its measured size.
     """
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

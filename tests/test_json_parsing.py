@@ -5,7 +5,11 @@ from __future__ import annotations
 import json
 import random
 
+import pytest
+
 from gaugeline.operators.json_parsing import check_json_objects, parse_changes, parse_json_readings
+from gaugeline.queries.ingestion import json_object_clean, json_readings_ingest
+from gaugeline.session import JSON_SETTINGS
 from tests import made_up
 from tests.comparison import assert_rows, rows_of
 
@@ -30,13 +34,15 @@ def corrupted(chance, text):
     return text
 
 
-def test_only_one_standard_object_is_clean(spark):
+@pytest.mark.parametrize("number", ["1", "1" * 1200], ids=["usual", "oversized"])
+def test_only_one_standard_object_is_clean(spark, number):
     chance = random.Random(1)
     nested = ' {"a":[1,{"b":null}],"a":-2.5e3,"c":"x\\"]\\u00e9"} '
     seeds = ["{}", '{"a":1}', nested, '[{"a":true}]', '{"a":{"b":1,"b":2}}']
     tricky = ['{"a":1}' + rest for rest in ("]", ',{"a":2}', '{"a":2}', " x", ",")]
     tricky += ["{'a':1}", '{"a":1e999}', "null", ""]
     texts = list({*tricky, *(corrupted(chance, chance.choice(seeds)) for _ in range(20_000))})
+    texts = [text.replace("1", number) for text in texts]
     checked = check_json_objects(spark.createDataFrame(made_up.lines(texts)))
     verdicts = {line: status == "ok" for line, status in rows_of(checked.select("line", "status"))}
     assert [text for text in texts if verdicts[text] != is_standard_object(text)] == []
@@ -79,3 +85,30 @@ def test_a_change_needs_the_id_of_the_image_that_it_is_about(spark):
     }
     parsed = parse_changes(spark.createDataFrame(made_up.lines(cases)))
     assert_rows(parsed.drop("seq", "arrived_at"), [(line, *values) for line, values in cases.items()])
+
+
+def test_objects_beyond_the_parsers_limits_keep_their_members(spark):
+    extras = [
+        '"x":' + "[" * 3000 + "]" * 3000,
+        '"x":' + '{"k":[1,' * 700 + '"]"' + "]}" * 700,
+        '"x": -' + "9" * 1200,
+        '"' + "n" * 60_000 + '":true',
+    ]
+    level = "2.5" + "0" * 1200
+    texts = [f'{{"id":"a",{extra},"ts":1,"vc":{level},"status":{{"battery":9}}}}' for extra in extras]
+    parsed = parse_json_readings(spark.createDataFrame(made_up.lines([*texts, *(text[:-1] for text in texts)])))
+    expected = [("ok", "a", 1, 2.5, 9), ("not_an_object", None, None, None, None)] * len(extras)
+    assert_rows(parsed.drop("seq", "arrived_at", "line"), expected)
+
+
+def test_jobs_accept_repeated_members_without_changing_the_session(spark, tmp_path):
+    made_up.deliver(made_up.lines(['{"id":"a","ts":1,"vc":1,"vc":2}']), tmp_path / "json_lines.parquet")
+    session = spark.newSession()
+    for name in JSON_SETTINGS:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    assert json_readings_ingest(session, str(tmp_path)).first().vc == 2
+    assert json_object_clean(session, str(tmp_path)).first().route == "clean"
+    with pytest.raises(ValueError, match="needs the settings"):
+        check_json_objects(session.createDataFrame(made_up.lines(["{}"])))
+    assert session.conf.getAll == before
