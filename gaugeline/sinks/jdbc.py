@@ -2,21 +2,21 @@
 
 Spark's JDBC writer cannot upsert, and it commits task by task. So the executors load a batch into a
 staging table in parallel, and one transaction then applies it and records its number in a ledger.
-The statements are plain UPDATE, INSERT and DELETE, which avoids each dialect's own upsert syntax.
+An upsert is a standard ``MERGE`` or, for MySQL, an insert with ``ON DUPLICATE KEY UPDATE``.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gaugeline.plans.frames import cached
 from gaugeline.sinks.base import Merge, Rule, Sink
+from gaugeline.sources.connection import Connection
 from gaugeline.sources.jdbc import JdbcTable
 
 LEDGER = "gaugeline_batches"
@@ -27,7 +27,7 @@ LEDGER_COLUMNS = "(writer VARCHAR(255) NOT NULL PRIMARY KEY, batch_no BIGINT NOT
 class JdbcSink(Sink):
     """Writes to an existing table whose columns are named exactly like those of the rows.
 
-    Keys are matched by the database, so give key columns a collation that compares exactly.
+    Keys are matched by the database, so give key columns a unique index and a collation that compares exactly.
 
     Attributes:
         target: The table.
@@ -47,7 +47,7 @@ class JdbcSink(Sink):
 
     def _apply(self, rows: DataFrame, batch_no: int, merge: Merge | None) -> bool:
         writer = f"{self.writer}:{self.target.table}"
-        with closing(_Connection(rows.sparkSession, self.target)) as database:
+        with self.target.connect(rows.sparkSession) as database:
             applied = _last_batch(database, writer)
             if applied >= batch_no:
                 return False
@@ -55,12 +55,13 @@ class JdbcSink(Sink):
                 claim = f"UPDATE {LEDGER} SET batch_no = ? WHERE writer = ? AND batch_no = ?"
                 if database.execute(claim, batch_no, writer, applied) != 1:
                     raise OSError(f"Another job is writing to {self.target.table} as {self.writer!r}")
-                for statement in merge_statements(self.target.table, stage, rows.columns, merge, database.quote):
+                dialect = database.quote, database.speaks_mysql
+                for statement in merge_statements(self.target.table, stage, rows.columns, merge, *dialect):
                     database.execute(statement)
         return True
 
     @contextmanager
-    def _staged(self, database: _Connection, rows: DataFrame, merge: Merge | None) -> Iterator[str]:
+    def _staged(self, database: Connection, rows: DataFrame, merge: Merge | None) -> Iterator[str]:
         """A new table that holds ``rows``, with the target's column types, for the length of the block."""
         stage = f"gaugeline_stage_{uuid.uuid4().hex}"
         deleted = merge and merge.deleted
@@ -86,30 +87,39 @@ class JdbcSink(Sink):
 
 
 def merge_statements(
-    target: str, stage: str, columns: Sequence[str], merge: Merge | None, quote: Callable[[str], str]
+    target: str, stage: str, columns: Sequence[str], merge: Merge | None, quote: Callable[[str], str], mysql: bool
 ) -> list[str]:
-    """The SQL that moves a staged batch into the target table."""
+    """The SQL that moves a staged batch into the target table. It looks up only the batch's keys there."""
     stored = [column for column in columns if not merge or column != merge.deleted]
-    names = ", ".join(map(quote, stored))
-    insert = f"INSERT INTO {target} ({names}) SELECT {names} FROM {stage}"
+    names, staged = ", ".join(map(quote, stored)), ", ".join(f"{stage}.{quote(column)}" for column in stored)
+    insert = f"INSERT INTO {target} ({names}) SELECT {staged} FROM {stage}"
     if merge is None:
         return [insert]
 
     same_key = " AND ".join(f"{stage}.{quote(key)} = {target}.{quote(key)}" for key in merge.keys)
-    staged_row = f"FROM {stage} WHERE {same_key}"
-    insert += f" WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key})"
-    statements = []
-    if merge.deleted:
-        statements.append(f"DELETE FROM {target} WHERE EXISTS (SELECT 1 {staged_row} AND {quote(merge.deleted)} = 1)")
-        insert += f" AND {quote(merge.deleted)} = 0"
-    assignments = []
-    for column in stored:
-        if column not in merge.keys and merge.rule(column) != Rule.KEEP:
-            value = _resolve(merge.rule(column), f"{target}.{quote(column)}", f"{stage}.{quote(column)}")
-            assignments.append(f"{quote(column)} = (SELECT {value} {staged_row})")
-    if assignments:
-        statements.append(f"UPDATE {target} SET {', '.join(assignments)} WHERE EXISTS (SELECT 1 {staged_row})")
-    return [*statements, insert]
+    new_values = {
+        quote(column): _resolve(merge.rule(column), f"{target}.{quote(column)}", f"{stage}.{quote(column)}")
+        for column in stored
+        if column not in merge.keys and merge.rule(column) != Rule.KEEP
+    }
+    deleted = merge.deleted and f"{stage}.{quote(merge.deleted)}"
+    if mysql:
+        # With nothing to change, a key that is set to itself leaves a stored row alone.
+        new_values = new_values or {quote(key): f"{target}.{quote(key)}" for key in merge.keys}
+        update = "ON DUPLICATE KEY UPDATE " + ", ".join(f"{target}.{name} = {new}" for name, new in new_values.items())
+        if not deleted:
+            return [f"{insert} {update}"]
+        delete = f"DELETE {target} FROM {target} JOIN {stage} ON {same_key} WHERE {deleted} = 1"
+        return [delete, f"{insert} WHERE {deleted} = 0 {update}"]
+
+    clauses = [f"MERGE INTO {target} USING {stage} ON {same_key}"]
+    if deleted:
+        clauses.append(f"WHEN MATCHED AND {deleted} = 1 THEN DELETE")
+    if new_values:
+        assignments = ", ".join(f"{name} = {new}" for name, new in new_values.items())
+        clauses.append(f"WHEN MATCHED THEN UPDATE SET {assignments}")
+    is_wanted = f" AND {deleted} = 0" if deleted else ""
+    return [" ".join([*clauses, f"WHEN NOT MATCHED{is_wanted} THEN INSERT ({names}) VALUES ({staged})"])]
 
 
 def _resolve(rule: Rule, old: str, new: str) -> str:
@@ -120,7 +130,7 @@ def _resolve(rule: Rule, old: str, new: str) -> str:
     }[rule]
 
 
-def _last_batch(database: _Connection, writer: str) -> int:
+def _last_batch(database: Connection, writer: str) -> int:
     """The number of the last batch that the writer applied, or -1."""
     if not database.has_table(LEDGER):
         database.execute(f"CREATE TABLE {LEDGER} {LEDGER_COLUMNS}")
@@ -129,63 +139,3 @@ def _last_batch(database: _Connection, writer: str) -> int:
         database.execute(f"INSERT INTO {LEDGER} VALUES (?, -1)", writer)
         return -1
     return applied
-
-
-class _Connection:
-    """A JDBC connection in the session's JVM, for control statements. No table rows pass through it."""
-
-    def __init__(self, spark: SparkSession, table: JdbcTable) -> None:
-        # Resolving the table makes Spark load the JDBC classes, and fails early if there is no such table.
-        spark.read.jdbc(table.url, table.table, properties=dict(table.properties))
-        java = spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in table.properties.items():
-            properties.setProperty(name, value)
-        self._connection = java.sql.DriverManager.getConnection(table.url, properties)
-        self._about = self._connection.getMetaData()
-
-    def close(self) -> None:
-        self._connection.close()
-
-    def quote(self, name: str) -> str:
-        mark = self._about.getIdentifierQuoteString()
-        return mark + name.replace(mark, mark * 2) + mark
-
-    def has_table(self, name: str) -> bool:
-        spelled = name.upper() if self._about.storesUpperCaseIdentifiers() else name
-        where = self._connection.getCatalog(), self._connection.getSchema()
-        with closing(self._about.getTables(*where, spelled, None)) as tables:
-            return tables.next()
-
-    def create_empty_table(self, name: str, query: str) -> None:
-        suffix = " WITH NO DATA" if self._about.getURL().startswith(("jdbc:derby", "jdbc:db2")) else ""
-        self.execute(f"CREATE TABLE {name} AS ({query}){suffix}")
-
-    def execute(self, sql: str, *values: object) -> int:
-        """Run a statement and return the number of rows that it changed."""
-        with closing(self._prepare(sql, values)) as statement:
-            return statement.executeUpdate()
-
-    def number(self, sql: str, *values: object) -> int | None:
-        """The integer that a query returns, or None if it returns no row."""
-        with closing(self._prepare(sql, values)) as statement:
-            result = statement.executeQuery()
-            return result.getLong(1) if result.next() else None
-
-    @contextmanager
-    def transaction(self) -> Iterator[None]:
-        self._connection.setAutoCommit(False)
-        try:
-            yield
-            self._connection.commit()
-        except BaseException:
-            self._connection.rollback()
-            raise
-        finally:
-            self._connection.setAutoCommit(True)
-
-    def _prepare(self, sql: str, values: Sequence[object]) -> JavaObject:
-        statement = self._connection.prepareStatement(sql)
-        for position, value in enumerate(values, start=1):
-            statement.setObject(position, value)
-        return statement

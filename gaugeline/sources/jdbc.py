@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
+
+from gaugeline.sources.connection import Connection
 
 
 @dataclass(frozen=True)
@@ -16,8 +21,8 @@ class JdbcTable:
         url: The JDBC URL.
         table: The table's name as the database's SQL spells it.
         properties: Connection properties, such as the user and password.
-        split_by: An integer or date column, as the database's SQL spells it, by whose ranges the scan is
-            divided. Without one, a single task reads the table, which only suits a small one.
+        split_by: A column of numbers, text or times, as the database's SQL spells it, by whose ranges the scan is
+            divided. It should have an index, and defaults to the primary key's first column, or else the table's.
         connections: The most connections that Spark opens at a time.
     """
 
@@ -27,24 +32,34 @@ class JdbcTable:
     split_by: str | None = None
     connections: int = 8
 
+    def connect(self, spark: SparkSession) -> closing[Connection]:
+        return closing(Connection(spark, self.url, self.table, self.properties))
+
     def load(self, spark: SparkSession) -> DataFrame:
         """The whole table. The outer ranges are open and the first takes the nulls, so no row is missed."""
-        return self._read(spark, self.table, {"fetchsize": "10000", **self._ranges(spark)})
-
-    def _ranges(self, spark: SparkSession) -> dict[str, str]:
-        if self.split_by is None:
-            return {}
-        extremes = f"(SELECT MIN({self.split_by}) AS low, MAX({self.split_by}) AS high FROM {self.table}) extremes"
-        bounds = self._read(spark, extremes, {})
-        low, high = bounds.select(*(bounds[name].cast("string") for name in bounds.columns)).first()
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": self.split_by,
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": str(self.connections),
-        }
-
-    def _read(self, spark: SparkSession, relation: str, options: Mapping[str, str]) -> DataFrame:
-        return spark.read.jdbc(self.url, relation, properties={**options, **self.properties})
+        properties = {"fetchsize": "10000", **self.properties}
+        with self.connect(spark) as database:
+            column = self.split_by or database.leading_key(self.table) or "*"
+            fields = spark.read.jdbc(self.url, f"(SELECT {column} FROM {self.table}) own", properties=properties).schema
+            column = database.quote(fields[0].name) if column == "*" else column
+            cuts = self._cut_points(database, column, fields[0].dataType)
+        if not cuts:
+            return spark.read.jdbc(self.url, self.table, properties=properties)
+        inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+        ranges = [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+        return spark.read.jdbc(self.url, self.table, predicates=ranges, properties=properties)
+
+    def _cut_points(self, database: Connection, column: str, data_type: DataType) -> list[str]:
+        """Values, as rising SQL literals, with about equally many rows between them. The database does the ordering."""
+        if not isinstance(data_type, NumericType | StringType | DateType | TimestampType | TimestampNTZType):
+            return []
+        step = database.number(f"SELECT COUNT({column}) FROM {self.table}") // self.connections
+        skip = f"LIMIT 1 OFFSET {step}" if database.speaks_mysql else f"OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY"
+        cuts: list[str] = []
+        for _ in range(self.connections - 1):
+            beyond = f"> {cuts[-1]}" if cuts else "IS NOT NULL"
+            value = database.text(f"SELECT {column} FROM {self.table} WHERE {column} {beyond} ORDER BY {column} {skip}")
+            if value is None:
+                break
+            cuts.append(value if isinstance(data_type, NumericType) else database.literal(value))
+        return cuts

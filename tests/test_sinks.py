@@ -19,7 +19,7 @@ from gaugeline import batch_jobs, schemas
 from gaugeline.folders import Folder
 from gaugeline.sinks.base import Merge, Rule, Sink
 from gaugeline.sinks.connector import ConnectorSink, topic_sink
-from gaugeline.sinks.jdbc import JdbcSink
+from gaugeline.sinks.jdbc import JdbcSink, merge_statements
 from gaugeline.sinks.parquet import ParquetTable, read_table, save_table
 from gaugeline.sources.jdbc import JdbcTable
 from gaugeline.sources.tables import ConnectorTable
@@ -122,14 +122,31 @@ def test_a_job_upserts_into_a_database_across_restarts(spark, new_job, tmp_path)
     assert_rows(table.load(spark), [("a", 5, 40.0), ("b", 1, 2.0)])
 
 
-def test_a_divided_scan_exports_every_row_once(spark, tmp_path):
-    rows = [("s" * n, None if n % 7 == 0 else n * n - 9, None if n % 5 == 0 else n / 4) for n in range(60)]
-    table = database_table(spark, *rows, split_by='"ts"', connections=4)
+@pytest.mark.parametrize("column", ['"ts"', '"vc"', '"id"', None])
+def test_a_divided_scan_exports_every_row_once(spark, tmp_path, column):
+    rows = [("'\\" + "s" * n, None if n % 7 == 0 else n * n - 9, None if n % 5 == 0 else n / 4) for n in range(60)]
+    table = database_table(spark, *rows, split_by=column, connections=4)
     assert table.load(spark).select(F.spark_partition_id()).distinct().count() == 4
     for _ in range(2):
         assert_rows(batch_jobs.export_table(spark, table, str(tmp_path)), rows)
 
 
+def test_a_scan_is_divided_by_the_primary_key(spark):
+    table = database_table(spark, *((f"s{number}", 0, 1.0) for number in range(40)))
+    with table.connect(spark) as database:
+        database.execute("CREATE TABLE keyed (ts BIGINT, id VARCHAR(9) PRIMARY KEY)")
+        database.execute('INSERT INTO keyed SELECT "ts", "id" FROM sensors')
+    tasks = JdbcTable(table.url, "keyed", connections=4).load(spark).groupBy(F.spark_partition_id()).count()
+    assert_rows(tasks.select("count"), zip([10, 11, 11, 8]))
+
+
+def test_mysql_gets_its_own_form_of_upsert():
+    merge = Merge(["id"], {"vc": Rule.ADD})
+    assert merge_statements("t", "s", ["id", "vc"], merge, str, mysql=True) == [
+        "INSERT INTO t (id, vc) SELECT s.id, s.vc FROM s ON DUPLICATE KEY UPDATE t.vc = t.vc + s.vc"
+    ]
+
+
 def test_many_upserts_keep_few_parts_and_the_right_sums(spark, tmp_path):
     table, chance, totals = ParquetTable(spark, str(tmp_path)), random.Random(1), {}
     for batch_no in range(1, 80, 2):
