@@ -2,7 +2,8 @@
 
 The time joins are equi-joins on the sensor and a bucket of time, so a busy sensor is spread over many
 tasks and a row meets only the rows near it. A bucket that is still too large is salted or, where each row
-has a single partner, split by adaptive execution. Here ``ts`` is in seconds.
+has a single partner, split by adaptive execution. Here ``ts`` is in seconds. A join that takes ``is_new``
+gives only the pairs in which it holds for the reading or the tag.
 """
 
 from __future__ import annotations
@@ -12,22 +13,27 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import floor_div
 from gaugeline.operators.dedup import first_per_key
+from gaugeline.plans import folds
+from gaugeline.plans.frames import union_all
 from gaugeline.plans.salting import SALT, SaltGrid
+from gaugeline.plans.timeline import accumulate
 
 PAIR_COLUMNS = ("reading_seq", "tag_seq", "id", "tag", "vc")
 
 _BUCKET = "_bucket"
 
 
-def window_join(readings: DataFrame, tags: DataFrame, size_s: int = 10) -> DataFrame:
+def window_join(readings: DataFrame, tags: DataFrame, size_s: int = 10, is_new: Column | bool = True) -> DataFrame:
     """The readings and tags of a sensor that share a tumbling window."""
-    return _join_buckets(readings, tags, size_s, reach_s=0).select(*PAIR_COLUMNS)
+    return _join_buckets(readings, tags, size_s, reach_s=0, is_new=is_new).select(*PAIR_COLUMNS)
 
 
-def interval_join(readings: DataFrame, tags: DataFrame, before_s: int = 5, after_s: int = 5) -> DataFrame:
+def interval_join(
+    readings: DataFrame, tags: DataFrame, before_s: int = 5, after_s: int = 5, is_new: Column | bool = True
+) -> DataFrame:
     """Each reading with its sensor's tags from ``before_s`` before to ``after_s`` after it, both included."""
     reach_s = max(abs(before_s), abs(after_s))
-    candidates = _join_buckets(readings, tags, max(1, 2 * reach_s), reach_s)
+    candidates = _join_buckets(readings, tags, max(1, 2 * reach_s), reach_s, is_new)
     return candidates.where(_offset().between(-before_s, after_s)).select(*PAIR_COLUMNS)
 
 
@@ -69,15 +75,39 @@ def lookup(rows: DataFrame, table: DataFrame, *, key: str = "id") -> DataFrame:
     return rows.join(table, key).select(*rows.columns, *table.drop(key).columns)
 
 
-def _join_buckets(readings: DataFrame, tags: DataFrame, width_s: int, reach_s: int) -> DataFrame:
+def lookup_as_of(rows: DataFrame, table: DataFrame, edits: DataFrame, *, key: str = "id") -> DataFrame:
+    """Like :func:`lookup`, with ``table`` as its ``edits`` had left it when each row arrived.
+
+    An edit has ``seq``, ``arrived_at`` and the table's columns, or removes its key if it is ``deleted``. It holds
+    from its own instant on. Rows and versions are merged in arrival order, so no row meets more than one version.
+    """
+    values = table.drop(key).columns
+
+    def as_versions(stored: DataFrame, exists: Column) -> DataFrame:
+        version = F.struct(exists.alias("_exists"), *values).alias("_version")
+        return stored.dropna(subset=key).select(key, "arrived_at", "seq", version, F.lit(0).alias("_is_row"))
+
+    from_the_start = {"arrived_at": F.timestamp_micros(F.lit(-(2**62))), "seq": F.lit(0).cast("bigint")}
+    versions = as_versions(table.withColumns(from_the_start), F.lit(True))
+    changes = as_versions(edits, ~F.col("deleted").eqNullSafe(True))
+    merged = union_all([rows.withColumn("_is_row", F.lit(1)), versions, changes])
+    current = accumulate(merged, [key], ["arrived_at", "_is_row", "seq"], {"_current": folds.latest(F.col("_version"))})
+    found = current.where((F.col("_is_row") == 1) & F.col("_current._exists"))
+    return found.select(*rows.columns, *(F.col("_current")[name].alias(name) for name in values))
+
+
+def _join_buckets(
+    readings: DataFrame, tags: DataFrame, width_s: int, reach_s: int, is_new: Column | bool = True
+) -> DataFrame:
     """Readings with the tags that are in, or within reach of, their bucket."""
     own_bucket = floor_div(F.col("ts"), width_s).alias(_BUCKET)
     buckets = _buckets_near(F.col("ts"), width_s, reach_s).alias(_BUCKET) if reach_s else own_bucket
-    left = readings.select(F.col("seq").alias("reading_seq"), "id", "ts", "vc", own_bucket)
-    right = tags.select(F.col("seq").alias("tag_seq"), "id", F.col("ts").alias("tag_ts"), "tag", buckets)
+    new_reading, new_tag = F.lit(is_new).alias("_new_reading"), F.lit(is_new).alias("_new_tag")
+    left = readings.select(F.col("seq").alias("reading_seq"), "id", "ts", "vc", new_reading, own_bucket)
+    right = tags.select(F.col("seq").alias("tag_seq"), "id", F.col("ts").alias("tag_ts"), "tag", new_tag, buckets)
     grid = SaltGrid.fit(left, right, ["id", _BUCKET])
     left, right = grid.left(left, F.xxhash64("reading_seq")), grid.right(right, F.xxhash64("tag_seq"))
-    return left.join(right, [*grid.keys, SALT])
+    return left.join(right, [*grid.keys, SALT]).where(F.col("_new_reading") | F.col("_new_tag"))
 
 
 def _buckets_near(seconds: Column, width_s: int, reach_s: int) -> Column:

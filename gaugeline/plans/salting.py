@@ -1,7 +1,7 @@
 """Salting the hot keys of a many-to-many inner join.
 
-Adaptive execution is not enough there: it does not apply between two streams, and it goes by the
-compressed size of a partition, not by the number of pairs that the partition will give.
+Adaptive execution is not enough there: it goes by the compressed size of a partition, not by the number of
+pairs that the partition will give.
 
 A hot key gets a grid of cells. Each left row picks one line of the grid and is copied along it, and each
 right row picks one column, so every pair meets in exactly one cell. Other keys are not copied at all.
@@ -51,10 +51,6 @@ class SaltGrid:
     def right(self, rows: DataFrame, pick: Column) -> DataFrame:
         return self._salted(rows, self._each_of(self.lines), F.pmod(pick, self._parts(self.columns)))
 
-    def everywhere(self, rows: DataFrame) -> DataFrame:
-        """For a third table with one row per key, which every cell needs."""
-        return self._salted(rows, self._each_of(self.lines), self._each_of(self.columns))
-
     def _salted(self, rows: DataFrame, line: Column, column: Column) -> DataFrame:
         if not self.lines and not self.columns:
             return rows.withColumn(SALT, F.lit(0))

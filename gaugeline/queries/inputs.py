@@ -39,7 +39,7 @@ def load_parsed(spark: SparkSession, data_dir: str, table: str, layout: LineForm
 def one_off_job(spark: SparkSession) -> Job:
     """A job in a new scratch folder that treats what is available as the whole input."""
     folder = scratch_folder(spark)
-    return Job(spark, f"{folder}/output", f"{folder}/state", input_ends=True)
+    return Job(spark, f"{folder}/output", f"{folder}/state", input_ends=True, fit_partitions=True)
 
 
 def labelled(label: str, **frames: DataFrame) -> DataFrame:

@@ -110,6 +110,16 @@ class ParquetTable(Sink):
             raise FileNotFoundError(f"No write to {self._folder.path} has finished")
         return rows
 
+    def read_appended(self, batch_nos: Sequence[int]) -> DataFrame:
+        """The rows of just these appended batches."""
+        _, schema, _ = self._definition()
+        return self._spark.read.schema(schema).parquet(*(self._folder.path_of(f"batch={no}") for no in batch_nos))
+
+    def discard_appended(self, keep: Sequence[int]) -> None:
+        """Remove the other batches that this instance has appended."""
+        for name in set(self._folder.names()) - {f"batch={no}" for no in keep}:
+            self._folder.discard(name)
+
     def read_before(self, batch_no: int | None, only: DataFrame | None = None) -> DataFrame | None:
         """An upserted or replaced table as it was before a batch; None if nothing had been written.
 

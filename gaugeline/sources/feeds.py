@@ -14,6 +14,9 @@ from gaugeline.folders import Folder
 
 Start = Literal["earliest", "latest"]
 
+# Spark would pass over a file that is a week older than the newest, as a backfill that is moved in can be.
+FILES_OF_ANY_AGE = {"maxFileAge": "1000000d"}
+
 _MAX_TOPIC_PARTITIONS = 2**16
 _START_POSITION = "start.json"
 
@@ -23,12 +26,13 @@ class Feed(Protocol):
     def is_throttled(self) -> bool:
         """Whether a batch may leave rows behind that were already waiting."""
 
+    @property
+    def has_bounded_batches(self) -> bool:
+        """Whether a batch is limited in bytes or records. A number of files says nothing about their size."""
+
     def stream(self, spark: SparkSession, schema: str, state: Folder) -> DataFrame:
         """The feed's rows. ``state`` is a durable folder for whatever must be the same after a restart."""
 
-    def backlog(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows that the feed holds now, as a table."""
-
     def size(self, spark: SparkSession) -> int | None:
         """The bytes that the feed holds now, if that can be told without reading it."""
 
@@ -51,20 +55,21 @@ class FolderFeed:
 
     @property
     def is_throttled(self) -> bool:
-        return self.max_files_per_batch is not None or self.max_bytes_per_batch is not None
+        return self.max_files_per_batch is not None or self.has_bounded_batches
+
+    @property
+    def has_bounded_batches(self) -> bool:
+        return self.max_bytes_per_batch is not None
 
     def stream(self, spark: SparkSession, schema: str, state: Folder) -> DataFrame:
         if self.start not in ("earliest", "latest"):
             raise ValueError(f"A feed starts at 'earliest' or 'latest', not at {self.start!r}")
         limits = {"maxFilesPerTrigger": self.max_files_per_batch, "maxBytesPerTrigger": self.max_bytes_per_batch}
-        options = {name: limit for name, limit in limits.items() if limit is not None}
+        options = FILES_OF_ANY_AGE | {name: limit for name, limit in limits.items() if limit is not None}
         rows = spark.readStream.schema(schema).options(**options).parquet(self.path, recursiveFileLookup=True)
         after = self._start_position(spark, state)
         return rows if after is None else rows.where(F.col("seq") > after)
 
-    def backlog(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
-
     def size(self, spark: SparkSession) -> int | None:
         folder = Folder(spark, self.path)
         return folder.size() if folder.exists() else None
@@ -72,7 +77,8 @@ class FolderFeed:
     def _start_position(self, spark: SparkSession, state: Folder) -> int | None:
         """The last ``seq`` to skip. It is settled by the first start and holds for all later ones."""
         if self.start == "latest" and not state.exists():
-            state.write_json(_START_POSITION, self.backlog(spark, "seq bigint").agg(F.max("seq")).first()[0])
+            present = spark.read.schema("seq bigint").parquet(self.path, recursiveFileLookup=True)
+            state.write_json(_START_POSITION, present.agg(F.max("seq")).first()[0])
         state.create()
         return state.read_json(_START_POSITION) if state.exists(_START_POSITION) else None
 
@@ -95,6 +101,10 @@ class TopicFeed:
 
     @property
     def is_throttled(self) -> bool:
+        return self.has_bounded_batches
+
+    @property
+    def has_bounded_batches(self) -> bool:
         return "maxOffsetsPerTrigger" in self.reader_options()
 
     def reader_options(self) -> dict[str, str]:
@@ -106,10 +116,6 @@ class TopicFeed:
     def stream(self, spark: SparkSession, schema: str, state: Folder) -> DataFrame:
         return decode_records(spark.readStream.format("kafka").options(**self.reader_options()).load(), schema)
 
-    def backlog(self, spark: SparkSession, schema: str) -> DataFrame:
-        options = {**self.reader_options(), "startingOffsets": "earliest"}
-        return decode_records(spark.read.format("kafka").options(**options).load(), schema)
-
     def size(self, spark: SparkSession) -> None:
         return None
 

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.times import SECOND
+from gaugeline.functions.times import SECOND, shifted
 from gaugeline.operators.alerts import WARNING_LEVEL, before_silence, change_alerts, consecutive_high_alerts, followups
 from gaugeline.sources.feeds import Source
-from gaugeline.streaming.batch import FEED, Batch
+from gaugeline.streaming.batch import FEED, LATE, Batch
 from gaugeline.streaming.ingest import open_readings
 from gaugeline.streaming.job import Job
 from gaugeline.streaming.traces import OrderedOperator
@@ -30,31 +30,39 @@ def alert_on_consecutive_highs(
 
 
 def send_followups(job: Job, readings: Source, delay: timedelta = 5 * SECOND) -> StreamingQuery:
-    """Send a notice for the sensor once ``delay`` has passed since a reading. Outputs: ``readings``, ``notices``."""
+    """Send a notice for the sensor ``delay`` after a reading. Outputs: ``readings``, ``notices``, ``late``.
+
+    A reading that comes when its notice is overdue is passed on and listed in ``late``, and gets no notice.
+    """
 
     def step(batch: Batch) -> None:
-        batch.append("readings", batch.rows.drop(FEED))
-        pending = batch.with_held("pending", followups(batch.rows, delay)).distinct()
+        rows = batch.rows.drop(FEED)
+        batch.append("readings", rows)
+        timely = batch.divert_late(rows, shifted(F.col("arrived_at"), delay)).select("id", "arrived_at")
+        pending = batch.with_held("pending", followups(batch.due(timely), delay)).distinct()
         batch.append("notices", batch.release("pending", pending, batch.has_passed(F.col("due_at"))))
 
     return job.run_clocked({"reading": open_readings(job, readings)}, step)
 
 
 def alert_on_silence(job: Job, readings: Source, patience: timedelta = 30 * SECOND) -> StreamingQuery:
-    """Alert once when a sensor has sent nothing for ``patience``, with its last level. Output: ``alerts``.
+    """Alert once when a sensor has sent nothing for ``patience``, with its last level. Outputs: ``alerts``, ``late``.
 
-    The end of the input stops the clock, so deadlines beyond it stay pending.
+    The end of the input stops the clock, so deadlines beyond it stay pending. A reading that comes behind the clock
+    cannot take back an alert. It is listed in ``late``, and counts as a sign of life unless its own deadline is over.
     """
 
     def step(batch: Batch) -> None:
-        recent = batch.with_held("deadlines", batch.rows.drop(FEED))
-        unanswered = batch.reuse(before_silence(recent, patience))
+        rows, arrival = batch.rows.drop(FEED), F.col("arrived_at")
+        batch.append(LATE, rows.where(batch.had_passed(arrival)))
+        signs_of_life = rows.where(~batch.had_passed(shifted(arrival, patience))).drop("ts")
+        unanswered = batch.reuse(before_silence(batch.with_held("deadlines", batch.due(signs_of_life)), patience))
         is_due = batch.has_passed(F.col("due_at"))
         batch.hold("deadlines", unanswered.where(~is_due))
         alerts = unanswered.where(is_due).withColumnsRenamed({"arrived_at": "last_seen", "vc": "last_vc"})
         batch.append("alerts", alerts.select("id", "last_seen", "due_at", "last_vc"))
 
-    return job.run_clocked({"reading": open_readings(job, readings).drop("ts")}, step)
+    return job.run_clocked({"reading": open_readings(job, readings)}, step)
 
 
 def _pass_on_and_alert(job: Job, readings: Source, alerts: OrderedOperator) -> StreamingQuery:

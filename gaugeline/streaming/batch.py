@@ -17,6 +17,7 @@ from gaugeline.streaming.clock import Clock
 from gaugeline.streaming.outputs import Outputs
 
 FEED = "feed"
+LATE = "late"
 
 
 class Batch:
@@ -29,7 +30,7 @@ class Batch:
     def __init__(self, rows: DataFrame, number: int, outputs: Outputs) -> None:
         self.rows = rows
         self.number = number
-        self.clock = Clock()
+        self.clock = self.previous_clock = Clock()
         self._outputs = outputs
         self._pool = ThreadPoolExecutor(thread_name_prefix="gaugeline-write")
         self._writes: list[Future] = []
@@ -93,7 +94,31 @@ class Batch:
 
     def has_passed(self, time: Column) -> Column:
         """Whether every row that arrived at or before ``time`` has been delivered."""
-        return F.lit(False) if self.clock.now is None else F.unix_micros(time) < self.clock.now
+        return _is_before(time, self.clock)
+
+    def had_passed(self, time: Column) -> Column:
+        """Whether that was so before this batch, so that results up to ``time`` are final."""
+        return _is_before(time, self.previous_clock)
+
+    def divert_late(self, rows: DataFrame, deadline: Column) -> DataFrame:
+        """The rows whose ``deadline`` had not passed when they came. The others go, unchanged, to ``late``."""
+        self.append(LATE, rows.where(self.had_passed(deadline)))
+        return rows.where(~self.had_passed(deadline))
+
+    def due(self, rows: DataFrame) -> DataFrame:
+        """Those of this batch's ``rows``, and of earlier ones', whose arrival the clock has now passed, each once.
+
+        A row that has to wait is written once, and is not read again while the clock stands still.
+        """
+        table, arrival = self._outputs.state_table("waiting"), F.col("arrived_at")
+        earlier = self.previous_clock.waiting_batches()
+        table.discard_appended(keep=[*earlier, self.number])
+        if self.number in self.clock.waiting_batches():
+            self._submit(lambda: table.append(rows.where(~self.has_passed(arrival)), self.number))
+        if not earlier or self.clock.now == self.previous_clock.now:
+            return rows.where(self.has_passed(arrival))
+        waited = table.read_appended(earlier).where(~self.had_passed(arrival))
+        return rows.unionByName(waited).where(self.has_passed(arrival))
 
     def _submit(self, write: Callable[[], object]) -> None:
         self._writes.append(self._pool.submit(inheritable_thread_target(self.rows.sparkSession)(write)))
@@ -117,3 +142,7 @@ class BatchMemory:
 
     def reuse(self, rows: DataFrame) -> DataFrame:
         return self.batch.reuse(rows)
+
+
+def _is_before(time: Column, clock: Clock) -> Column:
+    return F.lit(False) if clock.now is None else time < F.timestamp_micros(F.lit(clock.now))

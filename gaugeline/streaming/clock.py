@@ -6,8 +6,8 @@ and never reaches the end of the input. Jobs that must deliver every result exac
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from gaugeline.folders import Folder
 
@@ -17,23 +17,27 @@ class Clock:
     """The clock after a batch. Times are microseconds since the epoch.
 
     Attributes:
-        now: Every row that arrived before this has been delivered. None until all feeds have spoken.
+        now: Every row that arrived before this has been delivered. None as long as that cannot be said of any time.
         latest: The latest arrival on each feed so far.
         ended: Whether the input has ended, so that nothing may be held back.
+        waiting: The number and the latest arrival of each batch that has rows which the clock has not passed.
+        has_late_rows: Whether the batch brought a row that the clock had passed already.
     """
 
     now: int | None = None
     latest: Mapping[str, int | None] = field(default_factory=dict)
     ended: bool = False
+    waiting: Sequence[Sequence[int]] = field(default_factory=list)
+    has_late_rows: bool = False
 
     def advanced(
-        self, arrivals: Mapping[str, int | None], *, slack: int, quiet_until: int | None, ended: bool
+        self, arrivals: Mapping[str, int | None], *, slack: int | None, quiet_until: int | None, ended: bool
     ) -> Clock:
-        """The clock after one more batch. The slowest feed sets the pace, and it never goes back.
+        """The time after one more batch. The slowest feed sets the pace, and it never goes back.
 
         Args:
             arrivals: Each feed's latest arrival in the batch; None for a feed that brought nothing.
-            slack: How far arrival times may run backwards from one batch to the next.
+            slack: How far arrival times may run backwards from one batch to the next; None for any distance.
             quiet_until: The time up to which a feed that brought nothing counts as complete, if any.
             ended: Whether this batch is the last.
         """
@@ -42,11 +46,23 @@ class Clock:
             last = _highest(*latest.values())
             return Clock(_highest(self.now, None if last is None else last + 1), latest, ended=True)
         complete = [
-            _highest(None if time is None else time - slack, quiet_until if arrivals[feed] is None else None)
+            _highest(None if None in (time, slack) else time - slack, quiet_until if arrivals[feed] is None else None)
             for feed, time in latest.items()
         ]
         return Clock(self.now if None in complete else _highest(self.now, min(complete)), latest)
 
+    def with_batch(self, before: Clock, batch_no: int, earliest: int | None, latest: int | None) -> Clock:
+        """This time, knowing what follows from a batch whose arrivals span ``earliest`` to ``latest``."""
+        batches = before.waiting if latest is None else [*before.waiting, [batch_no, latest]]
+        waiting = [entry for entry in batches if not self.has_passed(entry[1])]
+        return replace(self, waiting=waiting, has_late_rows=earliest is not None and before.has_passed(earliest))
+
+    def has_passed(self, time: int) -> bool:
+        return self.now is not None and time < self.now
+
+    def waiting_batches(self) -> list[int]:
+        return [batch_no for batch_no, _ in self.waiting]
+
 
 class ClockLog:
     """The clock of each batch. It is recorded before the batch runs, so a replay decides everything alike."""

@@ -24,7 +24,7 @@ from gaugeline.operators.lateness import (
 from gaugeline.operators.windows import BOUNDS, with_text_bounds
 from gaugeline.sinks.base import Merge, Rule
 from gaugeline.sources.feeds import Source
-from gaugeline.streaming.batch import Batch
+from gaugeline.streaming.batch import FEED, LATE, Batch
 from gaugeline.streaming.ingest import admit_readings, open_readings
 from gaugeline.streaming.job import Job
 
@@ -94,14 +94,16 @@ def repair_maxima(job: Job, lines: Source, windows: EventWindows = DEFAULT_WINDO
 def sum_with_idle_close(
     job: Job, readings: Source, windows: EventWindows = DEFAULT_WINDOWS, idle: timedelta = 30 * SECOND
 ) -> StreamingQuery:
-    """Deliver each window's sum when later readings close it, or else when it times out. Output: ``windows``.
+    """Deliver each window's sum when later readings close it or it times out. Outputs: ``windows``, ``late``.
 
     A window times out ``idle`` after it should have fired; with the job's ``max_delay`` that happens even
-    if nothing more arrives. Rows that still count after a timeout raise the delivered sum.
+    if nothing more arrives. Rows that still count after a timeout raise the delivered sum. A reading that comes
+    behind the clock counts too, but cannot change how a window was closed, and is listed in ``late``.
     """
 
     def step(batch: Batch) -> None:
         on_time = _classified(batch, batch.rows, windows).where(is_timeliness(ON_TIME))
+        batch.append(LATE, batch.rows.where(batch.had_passed(F.col("arrived_at"))).drop(FEED, "event_time"))
         undelivered = batch.with_held("open_windows", on_time.select(*_WINDOW_KEY, "vc"))
         sums = with_closed_by(batch.reuse(_per_window(undelivered, F.sum("vc"))), batch.rows, windows, idle)
         is_closed = (F.col("closed_by") == "watermark") | batch.has_passed(F.col("deadline"))

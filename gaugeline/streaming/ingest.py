@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
+from gaugeline.functions.times import interval_text
 from gaugeline.operators import parsing
 from gaugeline.operators.cleaning import usable_readings
 from gaugeline.operators.json_parsing import check_json_objects, parse_changes, parse_json_readings
@@ -103,6 +106,10 @@ def split_by_level(
     return job.run(open_readings(job, readings), step)
 
 
-def open_readings(job: Job, readings: Source) -> DataFrame:
-    """A typed feed of readings as a stream, without the rows that lack an id, a time or a finite level."""
-    return usable_readings(job.open(readings, schemas.READINGS))
+def open_readings(job: Job, readings: Source, retention: timedelta | None = None) -> DataFrame:
+    """A typed feed of readings as a stream, without the rows that lack an id, a time or a finite level.
+
+    With a ``retention``, Spark forgets a window that long after its end, and ignores the rows that still come for it.
+    """
+    rows = usable_readings(job.open(readings, schemas.READINGS))
+    return rows if retention is None else rows.withWatermark("arrived_at", interval_text(retention))

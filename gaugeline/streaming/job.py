@@ -8,14 +8,14 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.folders import Folder
-from gaugeline.functions.times import interval_text, micros
+from gaugeline.functions.times import SECOND, interval_text, micros
 from gaugeline.plans.frames import consume, union_all
-from gaugeline.session import temporary_settings, unless_chosen
+from gaugeline.session import JSON_SETTINGS, temporary_settings, unless_chosen
 from gaugeline.sinks.base import Merge, Sink
 from gaugeline.sinks.parquet import ParquetTable
 from gaugeline.sources.feeds import Source, as_feed
@@ -36,7 +36,11 @@ _QUERY_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Unlike Spark's default form of a timestamp, this one lets a scan skip the state outside a span of time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **JSON_SETTINGS,
 }
+_LIVE_SLACK = 5 * SECOND
 _HEARTBEAT = "heartbeat"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 2**20
@@ -59,7 +63,12 @@ class Job:
         input_ends: Declares that what is available is all there will be, so open windows are delivered.
         max_delay: The longest that a row takes from arriving to being readable. With it, the wall clock
             moves a quiet feed's clock; without it, results wait for the feed's next row.
-        clock_slack: How far arrival times may run backwards between batches.
+        clock_slack: How far arrival times may run backwards between batches. Results that can be delivered only
+            once wait that long, and a row that comes later still goes to the output ``late``. It defaults to
+            ``max_delay``, or else to five seconds for a job that keeps running. Any other job assumes no limit
+            and holds such results until the input ends.
+        fit_partitions: Use fewer state partitions than the session's if the whole input is small. The restart
+            state fixes that number, so it needs ``input_ends``.
         sinks: Other destinations for some outputs, by output name.
         retries: How often a failed write is tried again before the job fails.
     """
@@ -73,16 +82,21 @@ class Job:
         interval: timedelta | None = None,
         input_ends: bool = False,
         max_delay: timedelta | None = None,
-        clock_slack: timedelta = timedelta(0),
+        clock_slack: timedelta | None = None,
+        fit_partitions: bool = False,
         sinks: Mapping[str, Sink] | None = None,
         retries: int = 3,
     ) -> None:
         if input_ends and interval is not None:
             raise ValueError("A job that keeps running has no end of input")
+        if fit_partitions and not input_ends:
+            raise ValueError("Partitions can be fitted only to an input that ends")
+        if clock_slack is None:
+            clock_slack = _LIVE_SLACK if max_delay is None and interval is not None else max_delay
         self.spark = spark
-        self._interval, self._input_ends = interval, input_ends
+        self._interval, self._input_ends, self._fit_partitions = interval, input_ends, fit_partitions
         self._max_delay, self._clock_slack = max_delay, clock_slack
-        self.is_throttled = False
+        self._is_throttled, self.has_bounded_batches = False, True
         self._input_bytes: list[int | None] = []
 
         results, self._state = Folder(spark, output), Folder(spark, state)
@@ -94,8 +108,9 @@ class Job:
     def open(self, source: Source, schema: str, name: str = "input") -> DataFrame:
         """A feed, or the path of a Parquet folder, as a stream with the declared schema."""
         feed = as_feed(source)
-        self.is_throttled |= feed.is_throttled
-        self._input_bytes.append(feed.size(self.spark) if self._input_ends else None)
+        self._is_throttled |= feed.is_throttled
+        self.has_bounded_batches &= feed.has_bounded_batches
+        self._input_bytes.append(feed.size(self.spark) if self._fit_partitions else None)
         return feed.stream(self.spark, schema, Folder(self.spark, self._state.path_of(f"feeds/{name}")))
 
     def read(self, output: str) -> DataFrame:
@@ -110,6 +125,13 @@ class Job:
         """A JSON value that the job's first start decides, and that every restart gets back."""
         return self._state.settled(f"{name}.json", decide)
 
+    def stage(self, name: str) -> tuple[Job, Folder]:
+        """A job with the same trigger that prepares input for this one, and the folder of its output ``name``."""
+        home = self._state.path_of(f"stages/{name}")
+        trigger = {"interval": self._interval, "input_ends": self._input_ends, "fit_partitions": self._fit_partitions}
+        stage = Job(self.spark, f"{home}/output", f"{home}/state", **trigger)
+        return stage, Folder(self.spark, f"{home}/output/{name}")
+
     def seed(self, output: str, rows: DataFrame, merge: Merge) -> None:
         """Give a keyed output its starting content, unless it has begun already."""
         self._outputs.write(output, rows, 0, merge)
@@ -131,22 +153,18 @@ class Job:
 
         return self._start(stream, on_batch)
 
-    def run_stateful(self, stream: DataFrame, step: Step) -> StreamingQuery:
-        """Call ``step`` on the rows that a stateful query changes in each batch. They are computed once."""
+    def run_stateful(self, stream: DataFrame, step: Step, mode: str = "update") -> StreamingQuery:
+        """Call ``step`` on the rows that a stateful query changes or appends in each batch, computed once."""
 
         def on_batch(rows: DataFrame, number: int) -> None:
             with Batch(rows, number, self._outputs) as batch:
                 batch.reuse(rows)
                 step(batch)
 
-        return self._start(stream, on_batch, "update")
+        return self._start(stream, on_batch, mode)
 
     def run_clocked(self, feeds: Mapping[str, DataFrame], step: Step) -> StreamingQuery:
-        """Like :meth:`run` on the rows of all ``feeds``, each labelled with its feed, and with a clock.
-
-        A row that comes in behind the clock counts as arriving at the clock: what was delivered stays
-        final, and the row is not lost.
-        """
+        """Like :meth:`run` on the rows of all ``feeds``, each labelled with its feed, and with a clock."""
         # Spark runs a batch only when a source has moved, and this one always does. Its one row tells when
         # the batch was planned: a batch that is replayed after a pause says nothing about the time since.
         ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
@@ -162,7 +180,7 @@ class Job:
 
         # Only a first run without a limit is sure to take everything in one batch. Any other run gets
         # one more batch after the input is used up, and that is the last.
-        if not self._input_ends or self.is_throttled or self._state.exists("query"):
+        if not self._input_ends or self._is_throttled or self._state.exists("query"):
             query = self._start(stream, partial(on_batch, ended=False))
         if self._input_ends:
             query = self._start(stream, partial(on_batch, ended=True))
@@ -212,21 +230,29 @@ class Job:
         before = self._clocks.before(batch.number)
         clock = self._clocks.at(batch.number)
         if clock is None:
-            arrivals = _latest_arrivals(batch.rows, [*feeds, _HEARTBEAT])
+            arrivals, earliest = _arrival_times(batch.rows, feeds)
             looked_at = arrivals.pop(_HEARTBEAT)
+            if before.ended and earliest is not None:
+                raise ValueError("More rows came after the input was declared to end; start a job with new locations")
             quiet_until = None if self._max_delay is None or looked_at is None else looked_at - micros(self._max_delay)
-            clock = before.advanced(arrivals, slack=micros(self._clock_slack), quiet_until=quiet_until, ended=ended)
-            if clock == before and all(arrival is None for arrival in arrivals.values()):
+            slack = None if self._clock_slack is None else micros(self._clock_slack)
+            clock = before.advanced(arrivals, slack=slack, quiet_until=quiet_until, ended=ended or before.ended)
+            if earliest is None and (clock.now, clock.latest, clock.ended) == (before.now, before.latest, before.ended):
                 return False
+            latest = max((arrival for arrival in arrivals.values() if arrival is not None), default=None)
+            clock = clock.with_batch(before, batch.number, earliest, latest)
             self._clocks.record(batch.number, clock)
-        batch.clock = clock
+        batch.previous_clock, batch.clock = before, clock
         batch.rows = batch.rows.where(F.col(FEED) != _HEARTBEAT)
-        if before.now is not None:
-            floor = F.timestamp_micros(F.lit(before.now))
-            batch.rows = batch.rows.withColumn("arrived_at", F.greatest("arrived_at", floor))
         return True
 
 
-def _latest_arrivals(rows: DataFrame, feeds: list[str]) -> dict[str, int | None]:
-    latest = rows.agg(*(F.max(F.when(F.col(FEED) == feed, F.unix_micros("arrived_at"))) for feed in feeds))
-    return dict(zip(feeds, latest.first(), strict=True))
+def _arrival_times(rows: DataFrame, feeds: list[str]) -> tuple[dict[str, int | None], int | None]:
+    """The latest arrival of each feed and of the heartbeat, and the earliest of any feed."""
+
+    def arrival_on(*names: str) -> Column:
+        return F.when(F.col(FEED).isin(*names), F.unix_micros("arrived_at"))
+
+    names = [*feeds, _HEARTBEAT]
+    *latest, earliest = rows.agg(*(F.max(arrival_on(name)) for name in names), F.min(arrival_on(*feeds))).first()
+    return dict(zip(names, latest, strict=True)), earliest

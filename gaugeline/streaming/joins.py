@@ -1,10 +1,12 @@
-"""Jobs that join a feed with another feed or with a stored table."""
+"""Jobs that join a feed with another feed or with a stored table.
+
+In the joins of readings and tags, a line that comes behind the clock goes to the output ``late``.
+"""
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import asdict
 from datetime import timedelta
 from functools import partial
 
@@ -20,21 +22,18 @@ from gaugeline.functions.times import HOUR
 from gaugeline.operators import parsing
 from gaugeline.operators.joins import interval_join, lookup, window_join
 from gaugeline.operators.lateness import with_joint_progress
-from gaugeline.plans.salting import SaltGrid
-from gaugeline.sources.feeds import Source, as_feed
+from gaugeline.sources.feeds import Source
 from gaugeline.sources.tables import TableSource, read_source
 from gaugeline.streaming.batch import Batch
 from gaugeline.streaming.ingest import open_readings
 from gaugeline.streaming.job import Job
 from gaugeline.streaming.two_feeds import from_feed, run_in_step
 
-Join = Callable[[DataFrame, DataFrame], DataFrame]
-
-_MIN_ROWS_TO_TELL_A_HOT_ID = 1_000
+Join = Callable[..., DataFrame]
 
 ENRICHED_SCORES = """
 SELECT id, name, age, cout, score, vc, people_feed.arrived_at AS pt
-FROM people_feed JOIN stored_sensors USING (id, salt) JOIN score_feed USING (id, salt)
+FROM people_feed JOIN stored_sensors USING (id) JOIN score_feed USING (id, part)
 """
 
 
@@ -56,27 +55,19 @@ def join_tags_by_interval(job: Job, lines: Source, tags: Source, before_s: int =
     return _join_tags(job, lines, tags, join, F.col("ts"), F.col("ts") + max(before_s, after_s))
 
 
-def enrich_scores(
-    job: Job, people: Source, scores: Source, sensors: TableSource, typical_scores: Source | None = None
-) -> StreamingQuery:
+def enrich_scores(job: Job, people: Source, scores: Source, sensors: TableSource, parts: int = 16) -> StreamingQuery:
     """Join people and scores on id without a time bound, and add the sensor's stored level. Output: ``pairs``.
 
-    Both feeds stay in Spark's join state for good, so the first start settles which ids are salted. It goes
-    by the rows that are already there or, for a feed of scores that is still empty, by ``typical_scores``.
+    Both feeds stay in Spark's join state for good, and any id may become hot. So every id's scores are spread over
+    ``parts``, each with a copy of its people, who are the smaller feed. The first start settles that number.
     """
-
-    def fit_grid() -> dict:
-        left = as_feed(people).backlog(job.spark, schemas.PEOPLE)
-        right = as_feed(typical_scores or scores).backlog(job.spark, schemas.SCORES)
-        return asdict(SaltGrid.fit(left, right, ["id"], _MIN_ROWS_TO_TELL_A_HOT_ID))
-
-    grid = SaltGrid(**job.settled("salts", fit_grid))
-    # These feeds have no unique column, and exact copies must spread too. A seeded draw repeats with its scan.
-    pick = F.xxhash64(F.rand(seed=1))
+    parts = job.settled("parts", lambda: parts)
+    # Scores have no unique column, and exact copies must spread too. A seeded draw repeats with its scan.
+    one_part, each_part = (F.rand(seed=1) * parts).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     views = {
-        "people_feed": grid.left(job.open(people, schemas.PEOPLE, "people"), pick),
-        "score_feed": grid.right(job.open(scores, schemas.SCORES, "scores"), pick),
-        "stored_sensors": grid.everywhere(read_source(job.spark, sensors).to(StructType.fromDDL(schemas.SENSORS))),
+        "people_feed": job.open(people, schemas.PEOPLE, "people").withColumn("part", each_part),
+        "score_feed": job.open(scores, schemas.SCORES, "scores").withColumn("part", one_part),
+        "stored_sensors": read_source(job.spark, sensors).to(StructType.fromDDL(schemas.SENSORS)),
     }
     return job.deliver(query_views(views, ENRICHED_SCORES), "pairs")
 
@@ -116,17 +107,15 @@ def _join_tags(
     """Both limits are values of the feeds' joint progress: up to which a line is taken, and is kept."""
 
     def process(batch: Batch, rows: DataFrame) -> None:
-        traced = batch.reuse(with_joint_progress(rows, ["reading", "tag"], memory=batch.memory("progress")))
+        timely = batch.divert_late(rows, F.col("arrived_at"))
+        traced = batch.reuse(with_joint_progress(timely, ["reading", "tag"], memory=batch.memory("progress")))
         fresh = traced.where(F.col("joint_ts").isNull() | (F.col("joint_ts") <= accepted_until)).drop("joint_ts")
-        earlier = batch.recall("partners")
-        known = fresh if earlier is None else fresh.unionByName(earlier)
-
-        pairs = join(from_feed(fresh, "reading"), from_feed(known, "tag"))
-        if earlier is not None:
-            pairs = pairs.unionByName(join(from_feed(earlier, "reading"), from_feed(fresh, "tag")))
-        progress = traced.agg(F.max("joint_ts")).first()[0]
-        batch.append("pairs", pairs)
-        batch.hold("partners", known if progress is None else known.where(needed_until >= progress))
+        known = batch.with_held("partners", fresh)
+        is_new = ~batch.had_passed(F.col("arrived_at"))
+        batch.append("pairs", join(from_feed(known, "reading"), from_feed(known, "tag"), is_new=is_new))
+        if not batch.clock.ended:
+            progress = traced.agg(F.max("joint_ts")).scalar()
+            batch.hold("partners", known.where(needed_until >= F.coalesce(progress, needed_until)))
 
     feeds = {"reading": (lines, parsing.TIMED_READING.parse), "tag": (tags, parsing.TIMED_TAG.parse)}
     return run_in_step(job, feeds, process)

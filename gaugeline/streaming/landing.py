@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline import schemas
 from gaugeline.plans import folds
 from gaugeline.plans.timeline import accumulate
-from gaugeline.sources.feeds import Source
+from gaugeline.sources.feeds import FILES_OF_ANY_AGE, Source
 from gaugeline.streaming.batch import Batch
 from gaugeline.streaming.job import Job
 
@@ -22,7 +22,7 @@ def land_text_files(job: Job, files: str, max_files_per_batch: int | None = None
     Lines are numbered from 1 by file age, file name and place in the file. Only the line counts of the
     files' blocks are put in order; each line then adds its place in the block to the block's start.
     """
-    reader = job.spark.readStream
+    reader = job.spark.readStream.options(**FILES_OF_ANY_AGE)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.text(files, recursiveFileLookup=True).select(

@@ -2,6 +2,9 @@
 
 A reading waits until the rule feed has passed its arrival. Rules are rare, so a job that keeps running
 should have a ``max_delay``, after which a quiet rule feed counts as having nothing to say.
+
+Every version of a rule is kept, so a reading that comes behind the clock still meets the one that was in force. A
+rule that comes behind the clock holds for the readings not yet judged, and is also listed in the output ``late``.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.operators import parsing
@@ -18,7 +22,7 @@ from gaugeline.operators.parsing import Parser
 from gaugeline.operators.rules import DEFAULT_THRESHOLD, is_alert, with_thresholds
 from gaugeline.sinks.messages import to_messages
 from gaugeline.sources.feeds import Source
-from gaugeline.streaming.batch import Batch
+from gaugeline.streaming.batch import LATE, Batch
 from gaugeline.streaming.job import Job
 from gaugeline.streaming.two_feeds import from_feed, run_in_step
 
@@ -53,7 +57,14 @@ def _monitor(
 ) -> StreamingQuery:
     def process(batch: Batch, rows: DataFrame) -> None:
         readings = from_feed(rows, "reading").select("seq", "arrived_at", "id", "ts", "vc")
-        rules = to_rules(from_feed(rows, "rule"))
+        rules = to_rules(from_feed(rows, "rule")).select("seq", "arrived_at", *keys, "threshold")
+        is_late = batch.had_passed(F.col("arrived_at"))
+        batch.append(LATE, rules.where(is_late))
+        if not batch.clock.ended:
+            batch.remember("versions", rules, [*keys, "seq"])
+        if batch.clock.has_late_rows:
+            affected = readings.where(is_late).select(*keys).union(rules.where(is_late).select(*keys))
+            rules = rules.unionByName(batch.recall("versions", affected.distinct() if keys else None))
         rated = batch.reuse(with_thresholds(readings, rules, keys, default=default, memory=batch.memory("rules")))
         normal = rated.where(~is_alert())
         batch.append("alert", rated.where(is_alert()))

@@ -1,12 +1,11 @@
-"""Jobs that append each window of arrival time exactly once, when the clock has passed its end.
+"""Jobs that report on windows and sessions of arrival time.
 
-Open windows are carried from batch to batch as partial aggregates. When the input ends, or a quiet
-feed's clock moves on, they are delivered too.
+The report of peaks appends each window once, when the clock has passed its end. The others are keyed tables that
+each batch brings up to date, so no row is ever too late for them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,75 +13,111 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
-from gaugeline.functions.times import MINUTE, SECOND
+from gaugeline.functions.times import MINUTE, SECOND, interval_text, shifted, window_start
 from gaugeline.operators.ranking import most_frequent
 from gaugeline.operators.windows import (
     BOUNDS,
-    Aggregates,
     as_spans,
     merge_spans,
     peak_with_first_stamp,
+    time_windows,
     with_text_bounds,
     with_windows,
 )
-from gaugeline.plans.frames import named
+from gaugeline.plans.frames import union_all
+from gaugeline.sinks.base import Merge, Rule
 from gaugeline.sources.feeds import Source
-from gaugeline.streaming.batch import Batch
+from gaugeline.streaming.batch import FEED, Batch
 from gaugeline.streaming.ingest import admit_readings, open_readings
 from gaugeline.streaming.job import Job
 
-_OPEN = "open_windows"
-
 
 def report_window_peaks(job: Job, lines: Source, size: timedelta = 10 * SECOND) -> StreamingQuery:
-    """Append each sensor's latest device time and highest level per window. Outputs: ``report``, ``rejects``."""
+    """Append each sensor's latest device time and highest level per window. Outputs: ``report``, ``rejects``, ``late``.
+
+    A reading whose window has been appended already goes to ``late``.
+    """
 
     def step(batch: Batch) -> None:
-        windowed = with_windows(admit_readings(batch), size)
-        finished = finished_windows(batch, windowed, ["id"], {"ts": F.max("ts"), "vc": F.max("vc")})
+        window_end = shifted(window_start(F.col("arrived_at"), size), size)
+        due = batch.due(batch.divert_late(admit_readings(batch).drop(FEED), window_end))
+        rows = batch.with_held("open_windows", with_windows(due, size).select("id", *BOUNDS, "ts", "vc"))
+        peaks = rows.groupBy("id", *BOUNDS).agg(F.max("ts").alias("ts"), F.max("vc").alias("vc"))
+        finished = batch.release("open_windows", peaks, batch.has_passed(F.col("window_end")))
         batch.append("report", with_text_bounds(finished).select("id", "ts", "vc", *BOUNDS))
 
     return job.run_clocked({"reading": job.open(lines, schemas.LINES)}, step)
 
 
-def report_sensor_counts(job: Job, readings: Source, size: timedelta = MINUTE) -> StreamingQuery:
-    """Append the exact number of sensors that reported in each window. Output: ``report``."""
+def report_sensor_counts(
+    job: Job, readings: Source, size: timedelta = MINUTE, retention: timedelta | None = None
+) -> StreamingQuery:
+    """Keep the exact number of sensors that reported in each window. Output: ``report``.
+
+    A window's sensors are remembered for good, unless ``retention`` says when to forget it and ignore its rows.
+    """
 
     def step(batch: Batch) -> None:
-        sensors = finished_windows(batch, with_windows(batch.rows, size), ["id"], {})
-        batch.append("report", sensors.groupBy(*BOUNDS).agg(F.count("*").alias("n_sensors")))
+        newcomers = batch.rows.groupBy("window.start", "window.end").count().toDF(*BOUNDS, "n_sensors")
+        batch.upsert("report", newcomers, Merge(BOUNDS, {"n_sensors": Rule.ADD}))
 
-    return job.run_clocked({"reading": open_readings(job, readings).select("arrived_at", "id")}, step)
+    sightings = open_readings(job, readings, retention).select("id", F.window("arrived_at", interval_text(size)))
+    return job.run_stateful(sightings.dropDuplicates(), step)
 
 
 def report_frequent_levels(
-    job: Job, readings: Source, places: int = 2, size: timedelta = 10 * SECOND, slide: timedelta = 5 * SECOND
+    job: Job,
+    readings: Source,
+    places: int = 2,
+    size: timedelta = 10 * SECOND,
+    slide: timedelta = 5 * SECOND,
+    retention: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append the most frequent levels of each sliding window, over all sensors. Output: ``report``."""
-
-    def step(batch: Batch) -> None:
-        windowed = with_windows(batch.rows.withColumn("n", F.lit(1)), size, slide)
-        batch.append("report", most_frequent(finished_windows(batch, windowed, ["vc"], {"n": F.sum("n")}), places))
+    """Keep the most frequent levels of each sliding window, over all sensors. Output: ``report``.
 
-    return job.run_clocked({"reading": open_readings(job, readings).select("arrived_at", "vc")}, step)
-
-
-def report_sessions(job: Job, readings: Source, gap: timedelta = 3 * SECOND) -> StreamingQuery:
-    """Append each burst of a sensor's readings with its highest level. Output: ``report``."""
+    A window's counts are remembered for good, unless ``retention`` says when to forget it and ignore its rows.
+    """
 
     def step(batch: Batch) -> None:
-        spans = batch.with_held(_OPEN, as_spans(batch.rows, gap).select("id", *BOUNDS, "seq", "ts", "vc"))
-        sessions = merge_spans(spans, {"seq": F.min("seq"), **peak_with_first_stamp()})
-        batch.append("report", batch.release(_OPEN, sessions, batch.has_passed(F.col("window_end"))).drop("seq"))
+        # Counts only rise, so a window's leaders are among its former ones and the levels that this batch changed.
+        contenders = batch.rows
+        former = batch.memory("leaders").recall(contenders, BOUNDS)
+        if former is not None:
+            contenders = contenders.unionByName(former.drop("place")).groupBy("vc", *BOUNDS).agg(F.max("n").alias("n"))
+        leaders = batch.reuse(most_frequent(contenders, places))
+        batch.remember("leaders", leaders, [*BOUNDS, "place"])
+        batch.upsert("report", leaders, Merge(["window_start", "place"]))
 
-    return job.run_clocked({"reading": open_readings(job, readings)}, step)
+    counts = time_windows(open_readings(job, readings, retention), {"n": F.count("*")}, size, slide, keys=["vc"])
+    return job.run_stateful(counts, step)
 
 
-def finished_windows(batch: Batch, windowed: DataFrame, keys: Sequence[str], aggregates: Aggregates) -> DataFrame:
-    """Merge a batch's rows into the open windows and return those that are now complete.
+def report_sessions(job: Job, readings: Source, gap: timedelta = 3 * SECOND) -> StreamingQuery:
+    """Keep each burst of a sensor's readings with its highest level. Output: ``report``.
 
-    Each aggregate must accept its own result as input, as a sum or a maximum of its own column does.
+    A reading may lengthen a stored session at either end or join two; the rows that this outdates are removed.
     """
-    rows = batch.with_held(_OPEN, windowed.select(*keys, *BOUNDS, *aggregates))
-    windows = rows.groupBy(*keys, *BOUNDS).agg(*named(aggregates)) if aggregates else rows.distinct()
-    return batch.release(_OPEN, windows, batch.has_passed(F.col("window_end")))
+    key = ["id", "window_start"]
+
+    def step(batch: Batch) -> None:
+        spans = as_spans(batch.rows, gap).select("id", *BOUNDS, "seq", "ts", "vc")
+        nearby = _sessions_near(batch, spans)
+        aggregates = {"seq": F.min("seq"), **peak_with_first_stamp(), "is_new": F.max("is_new")}
+        sessions = batch.reuse(merge_spans(union_all([spans.withColumn("is_new", F.lit(True)), nearby]), aggregates))
+        changed = sessions.where("is_new").drop("is_new")
+        batch.remember("sessions", changed, ["id", *BOUNDS])
+        outdated = nearby.select(*key).distinct().join(sessions, key, "left_anti").withColumn("outdated", F.lit(True))
+        current = changed.drop("seq").withColumn("outdated", F.lit(False))
+        batch.upsert("report", union_all([current, outdated]), Merge(key, deleted="outdated"))
+
+    return job.run(open_readings(job, readings), step)
+
+
+def _sessions_near(batch: Batch, spans: DataFrame) -> DataFrame:
+    """The stored sessions that ``spans`` may touch. An outdated one lies within its successor and changes nothing."""
+    stored = batch.memory("sessions").recall(spans, ["id"])
+    if stored is None:
+        return spans.limit(0)
+    extent = spans.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_end"))).first()
+    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in extent)
+    return batch.reuse(stored.where((F.col("window_end") >= start) & (F.col("window_start") <= end)))

@@ -22,7 +22,8 @@ def run_in_step(
 ) -> StreamingQuery:
     """Hand ``process`` the good rows of all feeds, each only once every feed has passed its arrival.
 
-    Rows of a feed that runs ahead wait in the job's state. Bad lines go to the ``rejects`` output at once.
+    Rows of a feed that runs ahead wait in the job's state, and those that come behind the clock are handed over at
+    once. Bad lines go to the ``rejects`` output.
     """
 
     def step(batch: Batch) -> None:
@@ -30,8 +31,7 @@ def run_in_step(
         parsed = union_all(parse(from_feed(lines, name)) for name, (_, parse) in feeds.items())
         parsed = batch.reuse(without_good_lines(parsed))
         batch.append(REJECTS, rejected(parsed, F.col(FEED)))
-        waiting = batch.with_held("waiting", accepted(parsed))
-        process(batch, batch.release("waiting", waiting, batch.has_passed(F.col("arrived_at"))))
+        process(batch, batch.due(accepted(parsed)))
 
     return job.run_clocked({name: job.open(source, schemas.LINES, name) for name, (source, _) in feeds.items()}, step)
 

@@ -26,6 +26,7 @@ _SENSOR = [("id", pa.string()), ("ts", pa.int64()), ("vc", pa.float64())]
 LINES = pa.schema([("seq", pa.int64()), _ARRIVAL, ("line", pa.string())])
 READINGS = pa.schema([("seq", pa.int64()), _ARRIVAL, *_SENSOR])
 SENSORS = pa.schema(_SENSOR)
+SENSOR_EDITS = READINGS.append(pa.field("deleted", pa.bool_()))
 PEOPLE = pa.schema([("id", pa.string()), ("name", pa.string()), ("age", pa.int64()), _ARRIVAL])
 SCORES = pa.schema([("id", pa.string()), ("cout", pa.string()), ("score", pa.int64()), _ARRIVAL])
 
@@ -69,21 +70,33 @@ def deliver(rows: pa.Table, folder: Path) -> str:
     return str(folder)
 
 
+def out_of_step(name: str) -> pa.Table:
+    """A table in the order of ``seq``, with a tenth of its arrival times taken from anywhere else in it."""
+    rows = tables()[name]
+    if "arrived_at" not in rows.schema.names:
+        return rows
+    sources = [other if own % 10 == 0 else own for own, other in enumerate(_shuffled_order(name))]
+    return rows.set_column(rows.schema.get_field_index("arrived_at"), "arrived_at", rows["arrived_at"].take(sources))
+
+
 def write_shuffled(folder: Path) -> None:
-    """Store the tables in no order, and with a tenth of the arrival times out of step with ``seq``."""
-    for name, rows in tables().items():
-        order = random.Random(name).sample(range(len(rows)), len(rows))
-        if "arrived_at" in rows.schema.names:
-            arrivals = rows["arrived_at"].take([other if own % 10 == 0 else own for own, other in enumerate(order)])
-            rows = rows.set_column(rows.schema.get_field_index("arrived_at"), "arrived_at", arrivals)
+    """Store the tables in no order, and with their arrival times out of step."""
+    for name in tables():
+        order = _shuffled_order(name)
         for part in (order[0::2], order[1::2]):
-            deliver(rows.take(part), folder / f"{name}.parquet")
+            deliver(out_of_step(name).take(part), folder / f"{name}.parquet")
+
+
+def _shuffled_order(name: str) -> list[int]:
+    count = len(tables()[name])
+    return random.Random(name).sample(range(count), count)
 
 
 @cache
 def tables() -> dict[str, pa.Table]:
     make = _Maker()
     stored = [("hot", 1, 2000.0), ("a", None, 1.5), ("", 2, None), ("c", 3, math.nan), ("idle", 4, math.nan)]
+    later = [("hot", 1, 2000.0000000000002), ("A", None, 1.5), ("", 2, 0.0), ("c", 3, math.nan), ("bare", None, None)]
     odd_readings = ["a,1", "a,x,1", "a,1,NaN", "a,-1,5", f"a,{START_S}000,5", '"a,b",7,1', "a, 7,+1e1 ", "a,7,1,more"]
     return {
         "readings": table(READINGS, ((seq, time, *make.reading(ms)) for seq, time, ms in make.feed(900))),
@@ -96,9 +109,11 @@ def tables() -> dict[str, pa.Table]:
         "text_lines": make.line_feed(200, make.note, ["   ", " flood"]),
         "warehouse_lines": make.line_feed(100, make.warehouse_line, ["1\t2\tx", "1\t2\tx\t2147483648"]),
         "sensor_dim": table(SENSORS, stored),
+        "sensor_dim_later": table(SENSORS, [*later, ("idle", 4, -math.inf)]),
         "people": table(PEOPLE, ((make.sensor(), make.pick(["kim", None]), 30, time) for _, time, _ in make.feed(24))),
         "scores": table(SCORES, ((make.sensor(), "dams", make.pick([1, None]), time) for _, time, _ in make.feed(120))),
         "documents": pa.table({"text": [None, *(make.note(0) + make.pick("\n\r") + make.note(0) for _ in range(99))]}),
+        "sensor_dim_edits": table(SENSOR_EDITS, ((seq, time, *make.edit(ms)) for seq, time, ms in make.feed(60))),
     }
 
 
@@ -132,6 +147,9 @@ class _Maker:
         level = self.pick(_LEVELS, [None, math.nan, math.inf, -math.inf])
         return self.sensor(), self.pick([ms], [None, -1, 0, ms * 1000]), level
 
+    def edit(self, ms: int) -> tuple:
+        return *self.reading(ms), self.pick([False, False, True], [None])
+
     def reading_line(self, ms: int) -> str:
         return f"{self.pick(_IDS)},{ms // 1000},{self.pick(_LEVELS)}"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -73,20 +74,32 @@ def test_open_windows_wait_for_the_end_of_the_input_and_come_once(new_job, tmp_p
         deliver(made_up.lines([f"a,0,{second}"], second), tmp_path / "feed")
         time.sleep(0.01)
     feed = FolderFeed(str(tmp_path / "feed"), max_files_per_batch=1)
-    reports.report_window_peaks(new_job(), feed)
+    reports.report_window_peaks(new_job("unpromised"), feed)
+    assert new_job("unpromised").read("report").isEmpty()
+    reports.report_window_peaks(new_job(clock_slack=0 * SECOND), feed)
     assert_rows(new_job().read("report").select("vc"), [(9.0,)])
     for _ in range(2):
         reports.report_window_peaks(new_job(input_ends=True), feed)
         assert_rows(new_job().read("report").select("vc"), [(9.0,), (12.0,)])
 
 
-@pytest.mark.parametrize(("slack", "expected"), [(0, [(0, 1), (10, 2)]), (5, [(0, 2), (10, 1)])])
-def test_a_row_behind_the_clock_is_never_lost(new_job, tmp_path, slack, expected):
-    for ends, rows in ((False, [("a", 1, 1.0), ("a", 12, 1.0)]), (True, [("straggler", 8, 1.0)])):
-        feed = deliver(made_up.readings(rows, first=3 if ends else 1), tmp_path / "feed")
-        reports.report_sensor_counts(new_job(input_ends=ends, clock_slack=slack * SECOND), feed, 10 * SECOND)
-    counts = new_job().read("report").select("window_start", "n_sensors")
-    assert_rows(counts, [(naive(start), count) for start, count in expected])
+def test_more_rows_after_the_end_of_the_input_are_refused(new_job, tmp_path):
+    reports.report_window_peaks(new_job(input_ends=True), deliver(made_up.lines(["a,0,1"]), tmp_path / "feed"))
+    with pytest.raises(PySparkException, match="declared to end"):
+        reports.report_window_peaks(new_job(input_ends=True), deliver(made_up.lines(["a,0,2"], 2), tmp_path / "feed"))
+    assert_rows(new_job().read("report").select("vc"), [(1.0,)])
+
+
+def test_a_file_that_is_weeks_old_is_taken_when_it_lands(new_job, tmp_path):
+    (tmp_path / "texts").mkdir()
+    for seq, age_in_days in ((1, 0), (2, 30)):
+        deliver(made_up.lines(["a,0,1"], seq), tmp_path / "feed")
+        (tmp_path / "texts" / f"{seq}.txt").write_text("note")
+        for folder in ("feed", "texts"):
+            os.utime(max((tmp_path / folder).iterdir()), (0, time.time() - age_in_days * 86_400))
+        ingest.ingest_readings(new_job(), str(tmp_path / "feed"))
+        landing.land_text_files(new_job("texts-job"), str(tmp_path / "texts"))
+    assert new_job().read("readings").count() == new_job("texts-job").read("lines").count() == 2
 
 
 @pytest.mark.parametrize("failing", ["append", "upsert"])

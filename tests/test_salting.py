@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,8 +27,7 @@ def test_every_pair_meets_once_and_hot_keys_are_spread(spark):
     assert len(grid.lines) == len(grid.columns) == 2
 
     salted_left, salted_right = grid.left(left, F.xxhash64("l")), grid.right(right, F.xxhash64("r"))
-    keys = grid.everywhere(left.select("id").distinct())
-    salted = salted_left.join(keys, ["id", "salt"]).join(salted_right, ["id", "salt"])
+    salted = salted_left.join(salted_right, ["id", "salt"])
     assert_rows(salted.drop("salt"), left.join(right, "id"))
     for rows in (salted_left, salted_right):
         assert rows.groupBy("id", "salt").count().agg(F.max("count")).first()[0] < 600 / 8
@@ -45,12 +45,13 @@ def test_a_time_join_salts_a_bucket_that_is_crowded_on_both_sides(spark, capsys)
     assert "salt#" in capsys.readouterr().out
 
 
-def test_a_join_of_streams_keeps_its_salts_when_another_id_becomes_hot(new_job, tmp_path):
+def test_a_join_that_started_on_empty_feeds_spreads_any_id_that_becomes_hot(new_job, tmp_path):
     sensors = made_up.deliver(made_up.table(made_up.SENSORS, [("a", 0, 1.0), ("b", 0, 2.0)]), tmp_path / "sensors")
-    for hot, cold in ("ab", "ba"):
-        people = made_up.table(made_up.PEOPLE, [(sensor, "kim", 30, made_up.START) for sensor in (hot, cold)])
+    for hot, cold in (("", ""), "ab", "ba"):
+        people = made_up.table(made_up.PEOPLE, [(sensor, "kim", 30, made_up.START) for sensor in hot + cold])
         scores = made_up.table(made_up.SCORES, [(sensor, "dams", 1, made_up.START) for sensor in hot * 3000 + cold])
         feeds = made_up.deliver(people, tmp_path / "people"), made_up.deliver(scores, tmp_path / "scores")
         enrich_scores(new_job(), *feeds, sensors)
-    assert len(new_job().settled("salts", dict)["columns"]) == 1
+    files_of_tasks = (tmp_path / "job" / "output" / "pairs" / "batch=2").glob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files_of_tasks) < 3000 / 3
     assert_rows(new_job().read("pairs").groupBy("id", "vc").count(), [("a", 1.0, 6002), ("b", 2.0, 6002)])
