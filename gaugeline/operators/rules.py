@@ -16,6 +16,7 @@ from gaugeline.plans.frames import named, union_all
 from gaugeline.plans.memory import Memory
 from gaugeline.plans.sorted_list import embedded_array, fetch_if_short, with_rank
 from gaugeline.plans.timeline import accumulate
+from gaugeline.session import materialize
 
 DEFAULT_THRESHOLD = 30.0
 
@@ -60,9 +61,9 @@ def alert_episodes(readings: DataFrame, rules: DataFrame, *, default: float = DE
 
     The alerts of a run have the same number of normal readings before them, which makes the run a group.
     """
-    rated = with_thresholds(readings.select("seq", "arrived_at", "id", "vc"), rules, default=default)
+    rated = materialize(with_thresholds(readings.select("seq", "arrived_at", "id", "vc"), rules, default=default))
     step = {"_episode": folds.total((~is_alert()).cast("bigint"))}
-    alerts = accumulate(rated, ["id"], ["seq"], step, like=readings).where(is_alert())
+    alerts = accumulate(rated, ["id"], ["seq"], step).where(is_alert())
     summary = {
         "first_seq": F.min("seq"),
         "last_seq": F.max("seq"),

@@ -87,7 +87,8 @@ def running_top(
         steps.append({f"_holder{place}": folds.highest(contender).before()})
         tops[f"top{place}"] = F.greatest(holder, contender)
         contender = F.when(holder.isNotNull() & F.col(value).isNotNull(), F.least(holder, F.col(value)))
-    return accumulate(rows, [key], [order], *steps, memory=memory).select(*rows.columns, *named(tops))
+    ranked = accumulate(rows, [key], [order], *steps, memory=memory, decisive=(F.desc(value), places))
+    return ranked.select(*rows.columns, *named(tops))
 
 
 def running_histogram(

@@ -20,6 +20,9 @@ MIN_HOT_ROWS_SETTING = "spark.gaugeline.hotKey.minRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
 _SAMPLES_PER_HOT_KEY = 128
 _MAX_SAMPLES = 400_000
+_FULL_SAMPLE = 0.9 * _MAX_SAMPLES
+_MIN_SAMPLES_TO_CUT = 4
+_ROWS_OF_A_FULL_PARTITION = 10_000_000
 _SEGMENTS_PER_SHARE = 4
 _MAX_SHARES = 8_192
 
@@ -66,10 +69,11 @@ def min_hot_rows(spark: SparkSession) -> int:
 
 def cut_points(places: DataFrame, key_width: int, min_rows: int) -> list[Place]:
     """Evenly spaced rows of each hot key, sorted. The first ``key_width`` of the integer columns are the key."""
-    sample, rate = _sample(places, min(1.0, _SAMPLES_PER_HOT_KEY / min_rows))
+    sample, rate = _sample(places, _first_rate(places, min_rows))
     if not sample and not key_width:
         sample, rate = _sample(places, 1.0)
-    share = max(len(sample) / _shares(places.sparkSession), min_rows * rate if key_width else 0)
+    smallest = max(min_rows * rate, _MIN_SAMPLES_TO_CUT) if key_width else 0
+    share = max(len(sample) / _shares(places.sparkSession), smallest)
     spacing = max(1, round(share / _SEGMENTS_PER_SHARE))
     cuts: list[Place] = []
     for _, group in groupby(sorted(sample), key=lambda place: place[:key_width]):
@@ -79,8 +83,16 @@ def cut_points(places: DataFrame, key_width: int, min_rows: int) -> list[Place]:
     return cuts
 
 
+def _first_rate(places: DataFrame, min_rows: int) -> float:
+    """A rate that shows the smallest hot key, or one at which even full partitions fit into the sample."""
+    if min_rows <= _SAMPLES_PER_HOT_KEY:
+        return 1.0
+    most_rows = max(places.rdd.getNumPartitions(), 1) * _ROWS_OF_A_FULL_PARTITION
+    return min(_SAMPLES_PER_HOT_KEY / min_rows, _FULL_SAMPLE / most_rows)
+
+
 def _sample(places: DataFrame, rate: float) -> tuple[list[Place], float]:
-    """A uniform sample and its rate, which is lowered as far as a large input requires."""
+    """A uniform sample and its rate, which is lowered further only if the partitions are oversized."""
     sample = fetch(places.sample(fraction=rate, seed=1), _MAX_SAMPLES)
     if len(sample) == _MAX_SAMPLES:
         rate = 0.9 * _MAX_SAMPLES / places.count()

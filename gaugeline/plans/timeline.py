@@ -33,6 +33,7 @@ def accumulate(
     *steps: Folds,
     memory: Memory | None = None,
     like: DataFrame | None = None,
+    decisive: tuple[Column, int] | None = None,
 ) -> DataFrame:
     """``rows`` with one new column for each fold, accumulated along each key's order.
 
@@ -43,6 +44,8 @@ def accumulate(
         steps: Folds by column name. A later step may use the columns of an earlier one, at no further shuffle.
         memory: Where each key's values are taken up from an earlier input and left for the next.
         like: A cheaper frame with the same keys and order, in which to look for hot keys.
+        decisive: A ranking and a number, if only that many top rows of any stretch matter to the rows after it.
+            All steps' carries are then worked out from those, instead of reading the input once for each.
     """
     all_folds = {name: fold for folds in steps for name, fold in folds.items()}
     columns = [*rows.columns, *all_folds]
@@ -60,17 +63,31 @@ def accumulate(
     if segments:
         rows = segments.numbered(rows, _SEGMENT)
 
+    def with_inputs(own: DataFrame, folds: Folds) -> DataFrame:
+        return own.withColumns({_input(name): _contribution(name, folds, resumed) for name in folds})
+
+    def with_results(inputs: DataFrame, folds: Folds, carried: DataFrame | None) -> DataFrame:
+        own = inputs.withColumns({name: fold.over(F.col(_input(name)), window) for name, fold in folds.items()})
+        if carried is not None:
+            own = join_null_safe(own, F.broadcast(carried), groups, "left")
+        return own.withColumns({name: _result(name, folds, carried is not None) for name in folds}).drop(_CARRIED)
+
+    hot, carried = segments and rows.where(segments.is_cut), None
+    if segments and decisive:
+        ranking, places = decisive
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.col(order[0]).isNotNull(), ranking))
+        hot = materialize(hot.withColumn("_place", place).where(F.col("_place") <= places + resumed).drop("_place"))
+
     for folds in steps:
         is_last = folds is steps[-1]
-        inputs = rows.withColumns({_input(name): _contribution(name, folds, resumed) for name in folds})
-        rows = inputs.withColumns({name: fold.over(F.col(_input(name)), window) for name, fold in folds.items()})
         if segments:
-            carried = _carried_into_segments(inputs.where(segments.is_cut), keys, position, folds)
+            carried = _carried_into_segments(with_inputs(hot, folds), keys, position, folds)
             # Storing it keeps later steps from recomputing it. It has at most two rows for each cut
             # point, and cut points are bounded in number, so it is safe to broadcast.
             carried = carried if is_last else materialize(carried)
-            rows = join_null_safe(rows, F.broadcast(carried), groups, "left")
-        rows = rows.withColumns({name: _result(name, folds, bool(segments)) for name in folds}).drop(_CARRIED)
+            hot = with_results(with_inputs(hot, folds), folds, carried)
+        inputs = with_inputs(rows, folds)
+        rows = with_results(inputs, folds, carried)
         if memory and is_last:
             memory.store(inputs.groupBy(*keys).agg(*_reduced(position, all_folds)), keys)
 

@@ -6,6 +6,8 @@ Unlike a per-key state function, this lets a hot key's rows of one batch spread
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 from typing import Literal, Protocol
@@ -21,10 +23,11 @@ from gaugeline.operators.changes import mean_changelog
 from gaugeline.operators.cleaning import with_event_time
 from gaugeline.operators.lateness import watermarks
 from gaugeline.operators.windows import count_window_max
-from gaugeline.operators.words import running_word_count
+from gaugeline.operators.words import running_word_count, word_count
+from gaugeline.plans.frames import join_null_safe, union_all
 from gaugeline.plans.memory import Memory
 from gaugeline.sources.feeds import Source
-from gaugeline.streaming.batch import Batch
+from gaugeline.streaming.batch import Batch, BatchMemory
 from gaugeline.streaming.ingest import open_readings
 from gaugeline.streaming.job import Job
 
@@ -49,7 +52,26 @@ STATISTICS: dict[Statistic, OrderedOperator] = {
 
 def trace(job: Job, stream: DataFrame, operator: OrderedOperator) -> StreamingQuery:
     """Append the results of any ordered operator, batch after batch. Output: ``trace``."""
-    return job.run(stream, lambda batch: batch.append("trace", operator(batch.rows, memory=batch.memory("trace"))))
+
+    def step(batch: Batch) -> None:
+        batch.append("trace", operator(batch.reuse(batch.rows), memory=batch.memory("trace")))
+
+    return job.run(stream, step)
+
+
+def trace_counts(job: Job, stream: DataFrame, totals: DataFrame, operator: OrderedOperator) -> StreamingQuery:
+    """Like :func:`trace` for an operator that counts rows by key, when there may be ever new keys.
+
+    ``totals`` is the streaming aggregation of the same counts, as ``n``. Spark's state store keeps them, and hands
+    each batch just those that it changed, so a batch costs the same however many keys there have been.
+    """
+
+    def step(batch: Batch) -> None:
+        is_total = F.col("total").isNotNull()
+        memory = _CountedMemory(batch, "trace", batch.rows.where(is_total).select("total.*"))
+        batch.append("trace", operator(batch.rows.where(~is_total).drop("total"), memory=memory))
+
+    return job.run_stateful(union_all([stream, totals.select(F.struct("*").alias("total"))]), step)
 
 
 def trace_readings(job: Job, readings: Source, statistic: Statistic = "sum") -> StreamingQuery:
@@ -69,13 +91,15 @@ def trace_watermarks(job: Job, readings: Source, disorder: timedelta = 2 * SECON
 
 def trace_word_counts(job: Job, lines: Source) -> StreamingQuery:
     """Append, for every word of a text feed, how often it has been seen so far. Output: ``trace``."""
-    return trace(job, job.open(lines, schemas.LINES), running_word_count)
+    stream = job.open(lines, schemas.LINES)
+    return trace_counts(job, stream, word_count(stream), running_word_count)
 
 
 def trace_line_counts(job: Job, lines: Source) -> StreamingQuery:
     """Append, for every line of a text feed, how often it has been seen so far. Output: ``trace``."""
     present = job.open(lines, schemas.LINES).where(F.col("line").isNotNull())
-    return trace(job, present, partial(running.running_count, key="line"))
+    totals = present.groupBy("line").agg(F.count("*").alias("n"))
+    return trace_counts(job, present, totals, partial(running.running_count, key="line"))
 
 
 def split_first_from_repeats(job: Job, readings: Source) -> StreamingQuery:
@@ -87,3 +111,19 @@ def split_first_from_repeats(job: Job, readings: Source) -> StreamingQuery:
         batch.append("repeat", counted.where(F.col("n") > 1).drop("n"))
 
     return job.run(open_readings(job, readings), step)
+
+
+@dataclass(frozen=True)
+class _CountedMemory(BatchMemory):
+    """Counts as they stood before a batch: the ``totals`` after it, less its own rows."""
+
+    totals: DataFrame
+
+    def recall(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        if self.batch.number == 1:
+            return None
+        both = join_null_safe(self.totals, rows.groupBy(*keys).count(), keys, "inner")
+        return self.reuse(both.select(*keys, (F.col("n") - F.col("count")).alias("n")))
+
+    def store(self, state: DataFrame, keys: Sequence[str]) -> None:
+        """Spark has stored the new counts already."""
