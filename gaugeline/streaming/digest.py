@@ -5,12 +5,12 @@ This module runs in Python workers. It imports nothing from the library, so it c
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator
 from datetime import timedelta
 
 import pandas as pd
-from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo,
     StatefulProcessor,
@@ -20,6 +20,8 @@ from pyspark.sql.streaming.stateful_processor import (
 
 PEAKS = 3
 
+_COLUMNS = pd.Index(["route", "id", "last_seq", "last_vc", "top1", "top2", "top3", "n", "usual_band"])
+
 
 def condense(readings: pd.DataFrame) -> pd.DataFrame:
     """Keep only the readings that can matter to a digest. The first of each group takes over the count ``n``."""
@@ -34,8 +36,8 @@ class SensorDigest(StatefulProcessor):
     """Emits a sensor's ``digest`` for each batch with news of it, and a notice once it has gone ``quiet``.
 
     Args:
-        patience: How long after its latest reading a sensor counts as quiet.
-        expiry: How long an entry of its state lasts without being updated.
+        patience: How long after the job last saw a reading of it a sensor counts as quiet.
+        expiry: How long an entry of its state lasts without changing.
     """
 
     ROUTES = ("digest", "quiet")
@@ -54,30 +56,35 @@ class SensorDigest(StatefulProcessor):
         self._peaks = handle.getListState("peaks", "vc double", self._expiry_ms)
         self._bands = handle.getMapState("bands", "band string", "n bigint", self._expiry_ms)
 
-    def handleInputRows(self, key: tuple[str], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        latest = before = self._latest.get()
-        peaks, bands = ([], Counter()) if before is None else (self._stored_peaks(), self._stored_bands())
-        for row in rows:
-            peaks = sorted([*peaks, row.vc], reverse=True)[:PEAKS]
-            bands[row.band] += row.n
-            if latest is None or row.seq > latest[0]:
-                latest = (row.seq, row.vc, row.arrived_ms + self._patience_ms)
-
-        self._latest.update(tuple(latest))
-        self._peaks.put([(level,) for level in peaks])
-        for band, count in bands.items():
-            self._bands.updateValue((band,), (count,))
+    def handleInputRows(
+        self, key: tuple[str], rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        before = self._latest.get()
+        old_peaks, old_bands = ([], Counter()) if before is None else (self._stored_peaks(), self._stored_bands())
+        latest, peaks, added = () if before is None else tuple(before[:2]), old_peaks, Counter()
+        for chunk in rows:
+            positions, levels, bands, counts = (chunk[name].tolist() for name in ("seq", "vc", "band", "n"))
+            latest, peaks = max(latest, *zip(positions, levels)), heapq.nlargest(PEAKS, [*peaks, *levels])
+            for band, count in zip(bands, counts):
+                added[band] += count
+
+        due_ms = timerValues.getCurrentProcessingTimeInMs() + self._patience_ms
+        self._latest.update((*latest, due_ms))
+        if peaks != old_peaks:
+            self._peaks.put([(level,) for level in peaks])
+        for band, count in added.items():
+            self._bands.updateValue((band,), (old_bands[band] + count,))
         if before is not None:
             self._handle.deleteTimer(before[2])
-        self._handle.registerTimer(latest[2])
-        yield self._record("digest", key, latest, peaks, bands)
+        self._handle.registerTimer(due_ms)
+        yield self._record("digest", key, latest, peaks, old_bands + added)
 
     def handleExpiredTimer(
         self, key: tuple[str], timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[Row]:
+    ) -> Iterator[pd.DataFrame]:
         latest = self._latest.get()
         if latest is not None:
-            yield self._record("quiet", key, latest, self._stored_peaks(), self._stored_bands())
+            yield self._record("quiet", key, latest[:2], self._stored_peaks(), self._stored_bands())
 
     def close(self) -> None:
         """There is nothing to release."""
@@ -89,8 +96,7 @@ class SensorDigest(StatefulProcessor):
         return Counter({band: count for (band,), (count,) in self._bands.iterator()})
 
     @staticmethod
-    def _record(route: str, key: tuple[str], latest: tuple, peaks: list[float], bands: Counter[str]) -> Row:
-        tops = {f"top{place + 1}": peaks[place] if place < len(peaks) else None for place in range(PEAKS)}
+    def _record(route: str, key: tuple[str], latest: tuple, peaks: list[float], bands: Counter[str]) -> pd.DataFrame:
         usual = min(bands, key=lambda band: (-bands[band], band), default=None)
-        seq, level, _ = latest
-        return Row(route=route, id=key[0], last_seq=seq, last_vc=level, **tops, n=bands.total(), usual_band=usual)
+        values = [route, *key, *latest, *[*peaks, *[None] * PEAKS][:PEAKS], bands.total(), usual]
+        return pd.DataFrame([values], columns=_COLUMNS, dtype=object)

@@ -33,12 +33,13 @@ def run_keyed_logic(
     """Pass each key's rows through ``processor``, with expiring state and timers on processing time.
 
     A key's rows of one batch reach a single task, in no particular order. To keep that bounded, either
-    the feed must limit its batches or ``condense`` must shrink the rows before they are shuffled.
+    the feed must limit the size of its batches or ``condense`` must shrink the rows before they are shuffled.
 
     Args:
         job: The job, from which ``stream`` was opened.
         stream: The input.
-        processor: The logic. It yields rows of ``schema``, whose ``route`` names the output they go to.
+        processor: The logic. It gets and yields pandas frames, the latter of ``schema``, whose ``route`` names
+            the output that a row goes to.
         schema: The columns that the processor yields.
         routes: The names of all outputs.
         key: The column whose values each have their own state.
@@ -46,8 +47,8 @@ def run_keyed_logic(
     """
     if condense is not None:
         stream = stream.mapInPandas(lambda chunks: map(condense, chunks), stream.schema)
-    elif not job.is_throttled:
-        raise ValueError("Limit the feed's batches or condense its rows, or a hot key would flood one task")
+    elif not job.has_bounded_batches:
+        raise ValueError("Limit the batches' size or condense their rows, or a hot key would flood one task")
 
     def step(batch: Batch) -> None:
         stray = batch.rows.where(~F.col("route").isin(*routes).eqNullSafe(True)).first()
@@ -56,7 +57,8 @@ def run_keyed_logic(
         for route in routes:
             batch.append(route, batch.rows.where(F.col("route") == route).drop("route"))
 
-    return job.run_stateful(stream.groupBy(key).transformWithState(processor, schema, "Update", "ProcessingTime"), step)
+    results = stream.groupBy(key).transformWithStateInPandas(processor, schema, "Update", "ProcessingTime")
+    return job.run_stateful(results, step)
 
 
 def digest_sensors(
@@ -64,7 +66,7 @@ def digest_sensors(
 ) -> StreamingQuery:
     """Run the example processor, which keeps a digest of every sensor. Outputs: ``digest``, ``quiet``."""
     cloudpickle.register_pickle_by_value(digest)
-    added = {"arrived_ms": F.unix_millis("arrived_at"), "band": band_of(F.col("vc")), "n": F.lit(1).cast("bigint")}
+    added = {"band": band_of(F.col("vc")), "n": F.lit(1).cast("bigint")}
     stream = open_readings(job, readings).withColumns(added).drop("arrived_at", "ts")
     processor = digest.SensorDigest(patience, expiry)
     return run_keyed_logic(job, stream, processor, processor.SCHEMA, processor.ROUTES, condense=digest.condense)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import time
-from datetime import UTC, datetime
 
+import pandas as pd
 import pytest
-from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor
 
 from gaugeline import schemas
@@ -19,14 +18,21 @@ from tests.comparison import assert_rows
 
 @pytest.mark.parametrize(("expiry", "second_digest"), [(HOUR, (3, 40.0, 7.0, "low")), (SECOND, (1, 7.0, None, "low"))])
 def test_state_survives_a_restart_until_it_expires(new_job, tmp_path, expiry, second_digest):
-    now = (datetime.now(UTC) - made_up.START).total_seconds()
-    for first, rows in ((1, [("a", now, 40.0), ("a", now, 5.0)]), (3, [("a", now, 7.0), ("long gone", 0, 1.0)])):
+    for first, rows in ((1, [("a", 0, 40.0), ("a", 0, 5.0)]), (3, [("a", 0, 7.0), ("from the backlog", 0, 1.0)])):
         feed = made_up.deliver(made_up.readings(rows, first), tmp_path / "feed")
         digest_sensors(new_job(), feed, patience=HOUR, expiry=expiry)
         time.sleep(1)
     digests = new_job().read("digest").where("id = 'a'").select("n", "top1", "top2", "usual_band")
     assert_rows(digests, [(2, 40.0, 5.0, "high"), second_digest])
-    assert_rows(new_job().read("quiet").select("id", "last_vc"), [("long gone", 1.0)])
+    assert new_job().read("quiet").isEmpty()
+
+
+def test_only_a_sensor_that_stops_gets_a_notice_and_only_one(new_job, tmp_path):
+    for turn, sensors in enumerate([["steady", "stops"], ["steady"], ["steady"]]):
+        readings = made_up.readings([(sensor, turn, 1.0) for sensor in sensors], first=10 * turn)
+        digest_sensors(new_job(), made_up.deliver(readings, tmp_path / "feed"), patience=SECOND / 2)
+        time.sleep(0.5)
+    assert_rows(new_job().read("quiet").select("id", "last_vc", "n"), [("stops", 1.0, 1)])
 
 
 def test_own_logic_needs_bounded_batches_and_writes_side_outputs(new_job, tmp_path):
@@ -35,19 +41,20 @@ def test_own_logic_needs_bounded_batches_and_writes_side_outputs(new_job, tmp_pa
             self.best = handle.getValueState("best", "vc double")
 
         def handleInputRows(self, key, rows, timerValues):
-            for row in sorted(rows, key=lambda row: row.seq):
-                is_record = not self.best.exists() or row.vc > self.best.get()[0]
-                if is_record:
-                    self.best.update((row.vc,))
-                yield Row(route="record" if is_record else "other", seq=row.seq)
+            ordered = pd.concat(rows).sort_values("seq")
+            (best,) = self.best.get() or (0.0,)
+            is_record = ordered["vc"] > ordered["vc"].cummax().shift(fill_value=best).clip(lower=best)
+            self.best.update((max(best, float(ordered["vc"].max())),))
+            yield pd.DataFrame({"route": is_record.map({True: "record", False: "other"}), "seq": ordered["seq"]})
 
     def run(feed):
         job = new_job()
         run_keyed_logic(job, job.open(feed, schemas.READINGS), Records(), "route string, seq long", ["record", "other"])
 
     folder = made_up.deliver(made_up.readings([("a", 1, 5.0), ("a", 2, 4.0), ("b", 3, 1.0)]), tmp_path / "feed")
-    with pytest.raises(ValueError, match="flood one task"):
-        run(folder)
+    for unbounded in (folder, FolderFeed(folder, max_files_per_batch=1)):
+        with pytest.raises(ValueError, match="flood one task"):
+            run(unbounded)
     run(FolderFeed(folder, max_bytes_per_batch=2**20))
     assert_rows(new_job().read("record"), [(1,), (3,)])
     assert_rows(new_job().read("other"), [(2,)])

@@ -129,5 +129,5 @@ def test_digests_equal_brute_force(spark, made_up_dir):
         bands = Counter(map(band, levels))
         usual = min(bands, key=lambda name, bands=bands: (-bands[name], name))
         digest = (sensor, last_seq[sensor], levels[-1], *sorted(levels, reverse=True)[:3], len(levels), usual)
-        expected += [(*digest, "digest"), (*digest, "quiet")]
+        expected.append((*digest, "digest"))
     assert_rows(profiles.custom_keyed_logic(spark, made_up_dir), expected)
