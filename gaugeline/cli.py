@@ -6,6 +6,12 @@ SIZE[,DISORDER[,LATENESS]], and places as:
   feed     a Parquet folder, or kafka://host:port/topic
   table    a Parquet folder, table:NAME for a catalog table, or jdbc:...#TABLE[#SPLIT_COLUMN]
   sink     kafka://host:port/topic, jdbc:...#TABLE, or console for a look at each batch
+
+Declared tables, views and aggregates are given as JSON files:
+
+  tables     {"NAME": {"kind": "feed, csv or table", "source": "PLACE", "columns": "id string, ..."}}
+  views      {"NAME": "SELECT ..."}
+  aggregate  {"name": ..., "state_type": ..., "start": ..., "add": ..., "retract": ..., "merge": ..., "result": ...}
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ from typing import Any, Literal, Union, get_args, get_origin, get_type_hints
 from pyspark.sql import SparkSession
 
 from gaugeline import batch_jobs
+from gaugeline.functions.aggregates import Aggregate
 from gaugeline.operators.lateness import EventWindows
 from gaugeline.queries.catalog import run_query
 from gaugeline.session import build_session
@@ -30,7 +37,7 @@ from gaugeline.sinks.base import Rule, Sink
 from gaugeline.sinks.connector import ConnectorSink, topic_sink
 from gaugeline.sinks.jdbc import JdbcSink
 from gaugeline.sources.capture import capture_changes
-from gaugeline.sources.feeds import Feed, FolderFeed, TopicFeed
+from gaugeline.sources.feeds import Feed, FolderFeed, Source, TopicFeed
 from gaugeline.sources.jdbc import JdbcTable
 from gaugeline.sources.tables import CatalogTable, StoredTable, TableSource
 from gaugeline.streaming import (
@@ -43,6 +50,7 @@ from gaugeline.streaming import (
     landing,
     monitors,
     reports,
+    retraction,
     sql,
     traces,
     upserts,
@@ -62,7 +70,9 @@ STREAMING_JOBS = (
     upserts.keep_peaks,
     upserts.publish_low_and_keep_peaks,
     upserts.merge_levels,
+    upserts.apply_edits,
     upserts.mirror_rules,
+    retraction.aggregate_rules,
     aggregates.keep_window_maxima,
     aggregates.keep_window_means,
     aggregates.keep_histograms,
@@ -100,6 +110,7 @@ STREAMING_JOBS = (
     joins.enrich_readings_live,
     sql.query_readings,
     sql.query_csv_feed,
+    sql.query_declared,
     sql.publish_changelog,
     keyed_logic.digest_sensors,
 )
@@ -110,6 +121,7 @@ BATCH_JOBS = (
     batch_jobs.validate_side_feeds,
     batch_jobs.export_table,
     capture_changes,
+    batch_jobs.diff_snapshots,
     batch_jobs.count_words,
     batch_jobs.shard_by_sensor,
     batch_jobs.rebalance,
@@ -155,7 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--connections", type=Path, help='JSON file: {"jdbc": {properties}, "kafka": {options}}')
         if job in STREAMING_JOBS:
             _add_job_options(command)
-        if any(Feed in get_args(annotation) for annotation, _ in parameters.values()):
+        if any({Feed, sql.Declared} & set(get_args(annotation)) for annotation, _ in parameters.values()):
             _add_feed_options(command)
     return parser
 
@@ -198,6 +210,8 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, annotation: Any,
         settings["action"] = argparse.BooleanOptionalAction
     elif annotation is Rule:
         settings |= {"type": Rule, "choices": list(Rule)}
+    elif get_origin(annotation) is Mapping or annotation is Aggregate:
+        settings |= {"type": _json_file, "metavar": "FILE"}
     elif get_origin(annotation) is Literal:
         settings["choices"] = get_args(annotation)
     else:
@@ -212,7 +226,7 @@ def _add_job_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--interval", type=_seconds, help="keep running, with a batch this often")
     group.add_argument("--input-ends", action="store_true", help="deliver open windows when the input is used up")
     group.add_argument("--max-delay", type=_seconds, help="let the wall clock, less this, move a quiet feed")
-    group.add_argument("--clock-slack", type=_seconds, default=timedelta(0), help="how far arrivals may run back")
+    group.add_argument("--clock-slack", type=_seconds, help="how far arrivals may run back; results wait that long")
     group.add_argument("--retries", type=int, default=3, help="further attempts at a failed write")
     group.add_argument("--sink", action="append", default=[], metavar="OUTPUT=PLACE", help="redirect an output")
 
@@ -228,6 +242,10 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _json_file(path: str) -> Any:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _event_windows(text: str) -> EventWindows:
     return EventWindows(*map(_seconds, text.split(",")))
 
@@ -237,7 +255,11 @@ def _connection_settings(options: argparse.Namespace, kind: str) -> dict[str, st
 
 
 def _resolve(value: Any, annotation: Any, options: argparse.Namespace) -> Any:
-    """Turn the text of a feed or table parameter into its source; other values stay as they are."""
+    """Turn the description of a feed, table or aggregate into the thing itself; other values stay as they are."""
+    if annotation is Aggregate:
+        return Aggregate(**value)
+    if sql.Declared in get_args(annotation):
+        return {name: _declared(options, **fields) for name, fields in value.items()}
     if value is not None and StoredTable in get_args(annotation):
         return parse_table(value, _connection_settings(options, "jdbc"))
     if Feed not in get_args(annotation):
@@ -248,6 +270,10 @@ def _resolve(value: Any, annotation: Any, options: argparse.Namespace) -> Any:
     return FolderFeed(value, options.start, options.max_files_per_batch)
 
 
+def _declared(options: argparse.Namespace, kind: str, source: str, columns: str) -> sql.Declared:
+    return sql.Declared(kind, _resolve(source, TableSource if kind == "table" else Source, options), columns)
+
+
 def _sink(place: str, options: argparse.Namespace) -> Sink:
     if place == "console":
         return ConnectorSink("console", {"truncate": "false"})

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline import schemas
 from gaugeline.operators import parsing
-from gaugeline.operators.joins import window_or_interval_join, with_nearest_tag
+from gaugeline.operators.joins import lookup_as_of, window_or_interval_join, with_nearest_tag
 from gaugeline.operators.lateness import with_joint_progress
 from gaugeline.operators.rules import DEFAULT_THRESHOLD
 from gaugeline.queries import shared_sql as sql
-from gaugeline.queries.inputs import labelled, load_parsed, one_off_job, table_path
+from gaugeline.queries.inputs import labelled, load, load_parsed, load_readings, one_off_job, table_path
+from gaugeline.session import materialize
 from gaugeline.streaming import joins
+from gaugeline.streaming.two_feeds import from_feed
 
 _BOTH_FEEDS_SQL = f"""{sql.VALID_READINGS}, {sql.VALID_TAGS}, line AS (
     SELECT * FROM (SELECT 'reading' AS feed, * FROM reading UNION ALL BY NAME SELECT 'tag' AS feed, * FROM tagging)
@@ -39,6 +42,12 @@ def _stored_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return readings, load_parsed(spark, data_dir, "tag_lines", parsing.TIMED_TAG)
 
 
+def _parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds' good lines, told apart by ``feed``, for an analysis that passes over them twice."""
+    readings, tags = _stored_feeds(spark, data_dir)
+    return materialize(labelled("feed", reading=readings, tag=tags))
+
+
 def tag_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings and tags of a sensor that met in the same ten-second window before it closed."""
     job = one_off_job(spark)
@@ -67,7 +76,9 @@ WITH {_JOINT_PROGRESS_SQL}, kept AS (SELECT * FROM progress WHERE joint_ts <= ts
 
 def tag_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of both tag joins from the stored feeds, including those that running joins lose to lateness."""
-    return window_or_interval_join(*_stored_feeds(spark, data_dir)).withColumnRenamed("within_reach", "within_5s")
+    lines = _parsed_once(spark, data_dir)
+    pairs = window_or_interval_join(from_feed(lines, "reading"), from_feed(lines, "tag"))
+    return pairs.withColumnRenamed("within_reach", "within_5s")
 
 
 _PAIR_FLAGS_SQL = "r.ts // 10 = t.ts // 10 AS same_window, abs(r.ts - t.ts) <= 5 AS within_5s"
@@ -77,9 +88,7 @@ TAG_JOIN_BACKFILL_SQL = f"WITH {_BOTH_FEEDS_SQL} {_pairs_sql('line', 'same_windo
 
 def two_feed_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings and tags that both feeds had already passed when they came."""
-    readings, tags = _stored_feeds(spark, data_dir)
-    lines = labelled("feed", reading=readings, tag=tags)
-    late = with_joint_progress(lines, ["reading", "tag"]).where(F.col("ts") < F.col("joint_ts"))
+    late = with_joint_progress(_parsed_once(spark, data_dir), ["reading", "tag"]).where(F.col("ts") < F.col("joint_ts"))
     return late.select("feed", "seq", "id", "ts", "joint_ts")
 
 
@@ -127,3 +136,23 @@ READINGS_LOOKUP_ENRICH_SQL = f"""
 WITH {sql.USABLE}
 SELECT seq, id, usable.ts, usable.vc, sensor_dim.vc AS stored_vc FROM usable JOIN sensor_dim USING (id)
 """
+
+
+def readings_temporal_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of sensors that were stored when they arrived, each with the level that was stored just then."""
+    stored_level = F.col("vc").alias("stored_vc")
+    table = load(spark, data_dir, "sensor_dim", schemas.SENSORS).select("id", stored_level)
+    edits = load(spark, data_dir, "sensor_dim_edits", schemas.SENSOR_EDITS).select("*", stored_level)
+    return lookup_as_of(load_readings(spark, data_dir), table, edits).drop("arrived_at")
+
+
+READINGS_TEMPORAL_LOOKUP_SQL = f"""
+WITH {sql.USABLE}, edit AS (
+    SELECT id, {sql.ARRIVAL} AS since, vc, coalesce(deleted, false) AS deleted FROM sensor_dim_edits
+    QUALIFY row_number() OVER (PARTITION BY id, arrived_at ORDER BY seq DESC) = 1
+)
+SELECT r.seq, r.id, r.ts, r.vc, if(edit.id IS NULL, stored.vc, edit.vc) AS stored_vc
+FROM usable r ASOF LEFT JOIN edit ON r.id = edit.id AND r.arrived_at >= edit.since
+LEFT JOIN sensor_dim stored ON stored.id = r.id
+WHERE coalesce(NOT edit.deleted, stored.id IS NOT NULL)
+"""

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeline import batch_jobs
+from gaugeline import batch_jobs, schemas
+from gaugeline.functions.aggregates import MEAN
 from gaugeline.operators.changes import retracting_mean
 from gaugeline.operators.json_parsing import parse_changes
 from gaugeline.operators.parsing import accepted
 from gaugeline.queries import shared_sql as sql
 from gaugeline.queries.inputs import labelled, load, one_off_job, table_path
-from gaugeline.session import scratch_folder
+from gaugeline.session import JSON_SETTINGS, materialize, scratch_folder, temporary_settings
 from gaugeline.sinks.base import Rule
 from gaugeline.sinks.messages import from_messages
 from gaugeline.sources.capture import capture_changes
 from gaugeline.streaming import ingest, upserts
+from gaugeline.streaming.retraction import aggregate_rules
 
 
 def peak_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,21 @@ def merge_keep_higher_level(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_KEEP_HIGHER_LEVEL_SQL = _merged_sensors_sql("if(NOT isnan(stored.vc) AND stored.vc > peak, stored.vc, peak)")
 
 
+def edited_sensor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sensor table after all the rows that others have replaced, entered and removed."""
+    job = one_off_job(spark)
+    upserts.apply_edits(job, table_path(data_dir, "sensor_dim_edits"), table_path(data_dir, "sensor_dim"))
+    return job.read("sensors")
+
+
+EDITED_SENSOR_TABLE_SQL = """
+WITH last AS (SELECT * FROM sensor_dim_edits WHERE id IS NOT NULL QUALIFY seq = max(seq) OVER (PARTITION BY id))
+SELECT id, ts, vc FROM last WHERE deleted IS NOT TRUE
+UNION ALL
+SELECT id, ts, vc FROM sensor_dim ANTI JOIN last USING (id)
+"""
+
+
 def cdc_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold table's opening snapshot and later changes as a typed log."""
     job = one_off_job(spark)
@@ -100,7 +118,8 @@ CDC_CHANGE_LOG_SQL = f"WITH {sql.CHANGES} SELECT seq, op, before_id, before_vc,
 def cdc_opening_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed that a first capture of the stored sensor table writes, read back as a typed log."""
     feed = capture_changes(spark, table_path(data_dir, "sensor_dim"), scratch_folder(spark))
-    return accepted(parse_changes(feed)).select("op", "before_id", "after_id", "after_vc")
+    with temporary_settings(spark, JSON_SETTINGS):
+        return materialize(accepted(parse_changes(feed)).select("op", "before_id", "after_id", "after_vc"))
 
 
 CDC_OPENING_SNAPSHOT_SQL = """
@@ -109,6 +128,24 @@ FROM sensor_dim
 """
 
 
+def cdc_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, updates and deletes between two states of the sensor table, read back from their JSON messages."""
+    states = (table_path(data_dir, table) for table in ("sensor_dim", "sensor_dim_later"))
+    messages = batch_jobs.diff_snapshots(spark, *states, scratch_folder(spark))
+    envelope = f"op string, before struct<{schemas.SENSORS}>, after struct<{schemas.SENSORS}>"
+    values = (F.col(image)[name].alias(f"{image}_{name}") for image in ("before", "after") for name in ("ts", "vc"))
+    changes = messages.select(F.inline(F.array(F.from_json("line", envelope))))
+    return changes.select("op", F.coalesce("after.id", "before.id").alias("id"), *values)
+
+
+CDC_SNAPSHOT_DIFF_SQL = """
+SELECT CASE WHEN old.id IS NULL THEN 'c' WHEN new.id IS NULL THEN 'd' ELSE 'u' END AS op,
+       coalesce(old.id, new.id) AS id, old.ts AS before_ts, old.vc AS before_vc, new.ts AS after_ts, new.vc AS after_vc
+FROM sensor_dim old FULL JOIN sensor_dim_later new ON old.id = new.id
+WHERE old.id IS DISTINCT FROM new.id OR old.ts IS DISTINCT FROM new.ts OR old.vc IS DISTINCT FROM new.vc
+"""
+
+
 def cdc_current_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the threshold table after all captured inserts, updates and deletes."""
     job = one_off_job(spark)
@@ -137,7 +174,8 @@ WHERE NOT deleted
 
 def retracting_mean_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and mean of all sensors' thresholds after each minute in which any changed."""
-    return retracting_mean(load(spark, data_dir, "rule_changes")).toDF("minute_start", "n", "mean_threshold")
+    with temporary_settings(spark, JSON_SETTINGS):
+        return retracting_mean(load(spark, data_dir, "rule_changes")).toDF("minute_start", "n", "mean_threshold")
 
 
 RETRACTING_MEAN_THRESHOLD_SQL = f"""
@@ -154,3 +192,18 @@ SELECT minute_start, (sum(net_count) OVER so_far)::BIGINT AS n,
            AS mean_threshold
 FROM minutes WINDOW so_far AS (ORDER BY minute_start)
 """
+
+
+def custom_retracting_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each basin's number and mean of thresholds, as a caller's own aggregate on the change feed leaves them."""
+    job = one_off_job(spark)
+    statement = "SELECT name AS basin, n, mean_of(thresholds) AS mean_threshold FROM rule_groups"
+    aggregate_rules(job, table_path(data_dir, "rule_changes"), MEAN, "substring_index(id, '-', 1)", statement, "basin")
+    return job.read("result")
+
+
+CUSTOM_RETRACTING_AGGREGATE_SQL = f"""
+SELECT split_part(id, '-', 1) AS basin, count(*) FILTER (isfinite(threshold)) AS n,
+       avg(threshold) FILTER (isfinite(threshold)) AS mean_threshold
+FROM ({CDC_CURRENT_RULES_SQL}) GROUP BY basin
+"""

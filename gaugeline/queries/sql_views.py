@@ -9,7 +9,7 @@ from gaugeline.functions.sql import query_views
 from gaugeline.operators import parsing
 from gaugeline.queries import shared_sql as sql
 from gaugeline.queries.inputs import load, load_parsed, load_timed_readings, one_off_job, table_path
-from gaugeline.streaming.sql import publish_changelog, query_csv_feed, query_readings
+from gaugeline.streaming.sql import Declared, publish_changelog, query_csv_feed, query_declared, query_readings
 
 
 def csv_topic_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,47 @@ FROM unquoted WHERE (field[2] IS NULL OR ts IS NOT NULL) AND (field[3] IS NULL O
 """
 
 
+def csv_feed_grouped_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id's mean level, as a grouped query over the declared CSV feed leaves it."""
+    job = one_off_job(spark)
+    statement = "SELECT id, avg(vc) AS vc FROM csv_feed GROUP BY id"
+    query_csv_feed(job, table_path(data_dir, "reading_lines"), statement, keys=["id"])
+    return job.read("result")
+
+
+CSV_FEED_GROUPED_SQL = f"SELECT id, avg(vc) AS vc FROM ({CSV_TOPIC_SQL_TABLE_SQL}) GROUP BY id"
+
+# A site's scores are spread over sixteen parts, so that a busy one does not fill a single task's join state.
+SCORE_COMBINATIONS = """
+SELECT cout, score, age, vc
+FROM (SELECT *, explode(sequence(0, 15)) AS part FROM staff JOIN sites USING (id))
+JOIN (SELECT *, CAST(rand(1) * 16 AS INT) AS part FROM results) USING (id, part)
+"""
+
+COURSE_REPORT = """
+SELECT cout, count(*) AS n, avg(score) AS mean_score, avg(age) AS mean_age, avg(vc) AS mean_vc
+FROM combinations GROUP BY cout
+"""
+
+
+def multi_feed_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course, the means over all combinations of a site's people, scores and stored level, from two statements."""
+    job = one_off_job(spark)
+    tables = {
+        "staff": Declared("feed", table_path(data_dir, "people"), schemas.PEOPLE),
+        "results": Declared("feed", table_path(data_dir, "scores"), schemas.SCORES),
+        "sites": Declared("table", table_path(data_dir, "sensor_dim"), schemas.SENSORS),
+    }
+    query_declared(job, tables, COURSE_REPORT, keys=["cout"], views={"combinations": SCORE_COMBINATIONS})
+    return job.read("result")
+
+
+MULTI_FEED_SQL_REPORT_SQL = """
+SELECT cout, count(*) AS n, avg(score) AS mean_score, avg(age) AS mean_age, avg(vc) AS mean_vc
+FROM people JOIN scores USING (id) JOIN sensor_dim USING (id) GROUP BY cout
+"""
+
+
 def stream_view_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and level of every reading, stamped with the time at which the job processed it."""
     job = one_off_job(spark)

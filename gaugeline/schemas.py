@@ -7,6 +7,7 @@ Spark rows have no order, so a feed carries its own: ``seq`` is the unique arriv
 LINES = "seq bigint, arrived_at timestamp, line string"
 READINGS = "seq bigint, arrived_at timestamp, id string, ts bigint, vc double"
 SENSORS = "id string, ts bigint, vc double"
+SENSOR_EDITS = f"{READINGS}, deleted boolean"
 PEOPLE = "id string, name string, age bigint, arrived_at timestamp"
 SCORES = "id string, cout string, score bigint, arrived_at timestamp"
 WAREHOUSE = "site_no int, area_no int, user_name string, amount int"

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from typing import Literal
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,14 +15,67 @@ from pyspark.sql.types import StructType
 from gaugeline import schemas
 from gaugeline.functions.sql import query_views
 from gaugeline.operators.changes import as_inserts
-from gaugeline.operators.parsing import csv_format
+from gaugeline.operators.parsing import accepted, csv_format, rejected
+from gaugeline.plans.frames import union_all
 from gaugeline.sinks.base import Merge
 from gaugeline.sources.feeds import Source
+from gaugeline.sources.tables import TableSource, read_source
 from gaugeline.streaming.batch import Batch
-from gaugeline.streaming.ingest import admit, open_readings
+from gaugeline.streaming.ingest import REJECTS, open_readings
 from gaugeline.streaming.job import Job
 
 
+@dataclass(frozen=True)
+class Declared:
+    """An input for SQL text.
+
+    Attributes:
+        kind: A typed ``feed``, a feed of ``csv`` lines, or a stored ``table``.
+        source: Where it is.
+        columns: Its schema. The rows of a CSV feed also have their line's ``seq`` and ``arrived_at``.
+    """
+
+    kind: Literal["feed", "csv", "table"]
+    source: Source | TableSource
+    columns: str
+
+    def open(self, job: Job, name: str) -> DataFrame:
+        match self.kind:
+            case "feed":
+                return job.open(self.source, self.columns, name)
+            case "csv":
+                return csv_format(self.columns).parse(job.open(self.source, schemas.LINES, name))
+            case "table":
+                return read_source(job.spark, self.source).to(StructType.fromDDL(self.columns))
+        raise ValueError(f"An input is a 'feed', a 'csv' feed or a 'table', not a {self.kind!r}")
+
+    def good_rows(self, opened: DataFrame) -> DataFrame:
+        return accepted(opened) if self.kind == "csv" else opened
+
+
+@dataclass(frozen=True)
+class QueryChain:
+    """Streaming queries of which each feeds later ones, to be stopped and awaited like a single one."""
+
+    queries: Sequence[StreamingQuery]
+
+    @property
+    def last(self) -> StreamingQuery:
+        return self.queries[-1]
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+    def awaitTermination(self) -> None:
+        """Wait until any of them ends or fails, and then stop the rest."""
+        try:
+            while not any(query.awaitTermination(timeout=1) for query in self.queries):
+                pass
+        finally:
+            self.stop()
+
+
 def query_readings(
     job: Job, readings: Source, statement: str, columns: Sequence[str] = ("*",), keys: Sequence[str] = ()
 ) -> StreamingQuery:
@@ -31,19 +88,73 @@ def query_readings(
 
 
 def query_csv_feed(
-    job: Job, lines: Source, statement: str = "SELECT * FROM csv_feed", columns: str = schemas.SENSORS
+    job: Job,
+    lines: Source,
+    statement: str = "SELECT * FROM csv_feed",
+    columns: str = schemas.SENSORS,
+    keys: Sequence[str] | None = None,
 ) -> StreamingQuery:
-    """Declare a CSV feed as the typed table ``csv_feed`` and select from it. Outputs: ``result``, ``rejects``.
+    """Declare a CSV feed as the typed table ``csv_feed`` and run SQL over it. Outputs: ``result``, ``rejects``.
 
-    The statement sees one batch at a time, so it is for filters, projections and lookups.
+    New rows are appended. For a statement that aggregates, name its ``keys`` and changed rows are upserted.
+    """
+    return query_declared(job, {"csv_feed": Declared("csv", lines, columns)}, statement, keys).last
+
+
+def query_declared(
+    job: Job,
+    tables: Mapping[str, Declared],
+    statement: str,
+    keys: Sequence[str] | None = None,
+    views: Mapping[str, str] | None = None,
+) -> QueryChain:
+    """Run your own SQL over declared feeds and tables. Outputs: ``result`` and, with a CSV feed, ``rejects``.
+
+    Args:
+        job: The job.
+        tables: What the SQL may read, by name.
+        statement: The query, as Spark can run it on streams. Its joins and groups span all batches.
+        keys: For a statement that aggregates, the columns that identify a row, whose changes are then upserted.
+            Without them new rows are appended.
+        views: Queries that run before it, by the names under which later ones read their rows. Each is a stream of
+            its own that only appends. Spark cannot update groups over a join of two feeds, so put the join here.
     """
-    layout = csv_format(columns)
+    tables, queries = dict(tables), []
+    with ExitStack() as started:
+        for name, definition in (views or {}).items():
+            stage, landing = job.stage(name)
+            inputs = {own: table.good_rows(table.open(stage, own)) for own, table in tables.items()}
+            rows = query_views(inputs, definition)
+            landing.create()
+            queries.append(stage.deliver(rows, name))
+            started.callback(queries[-1].stop)
+            tables[name] = Declared("feed", landing.path, rows.schema.toDDL())
+        queries.append(_deliver_with_rejects(job, tables, statement, None if keys is None else Merge(keys)))
+        started.pop_all()
+    return QueryChain(queries)
+
+
+def _deliver_with_rejects(
+    job: Job, tables: Mapping[str, Declared], statement: str, merge: Merge | None
+) -> StreamingQuery:
+    opened = {name: table.open(job, name) for name, table in tables.items()}
+    bad_lines = [rejected(opened[name], name) for name, table in tables.items() if table.kind == "csv"]
+    result = query_views({name: tables[name].good_rows(rows) for name, rows in opened.items()}, statement)
+    if not bad_lines:
+        return job.deliver(result, "result", merge)
 
     def step(batch: Batch) -> None:
-        table = admit(batch, layout.parse, "csv")
-        batch.append("result", query_views({"csv_feed": table}, statement))
-
-    return job.run(job.open(lines, schemas.LINES), step)
+        changed, rejects = (batch.rows.dropna(subset=name).select(f"{name}.*") for name in outputs)
+        batch.append(REJECTS, rejects)
+        if merge:
+            batch.upsert("result", changed, merge)
+        else:
+            batch.append("result", changed)
+
+    # One stream carries both outputs, so that they keep to the same batches.
+    outputs = {"result": result, REJECTS: union_all(bad_lines)}
+    both = union_all(rows.select(F.struct("*").alias(name)) for name, rows in outputs.items())
+    return job.run_stateful(both, step, "update" if merge else "append")
 
 
 def publish_changelog(

@@ -66,6 +66,25 @@ def mirror_rules(job: Job, changes: Source) -> StreamingQuery:
     return job.run(job.open(changes, schemas.LINES), step)
 
 
+def apply_edits(job: Job, edits: Source, starting_table: TableSource | None = None) -> StreamingQuery:
+    """Keep a table of sensors up to date from a typed feed of whole rows and removals. Output: ``sensors``.
+
+    The table begins as a copy of ``starting_table``, or else as it is. An edit without an id is skipped.
+    """
+    merge = Merge(["id"], deleted="deleted")
+
+    def step(batch: Batch) -> None:
+        row = F.struct("ts", "vc", F.col("deleted").eqNullSafe(True).alias("deleted"))
+        last = batch.rows.groupBy("id").agg(F.max_by(row, "seq").alias("last"))
+        batch.upsert("sensors", last.select("id", "last.*"), merge)
+
+    stream = job.open(edits, schemas.SENSOR_EDITS).dropna(subset="id")
+    if starting_table is not None:
+        stored = read_source(job.spark, starting_table)
+        job.seed("sensors", stored.select("id", "ts", "vc", F.lit(False).alias("deleted")), merge)
+    return job.run(stream, step)
+
+
 def _level_table(rule: Rule) -> Merge:
     return Merge(["id"], {"ts": Rule.KEEP, "vc": rule})
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import shlex
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -15,7 +18,7 @@ from tests.comparison import assert_rows
 @pytest.fixture
 def run(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    return lambda command: cli.main(command.split())
+    return lambda command: cli.main(shlex.split(command))
 
 
 def test_a_streaming_job(spark, run, tmp_path):
@@ -32,6 +35,15 @@ def test_event_windows_and_the_console(run, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_sql_over_tables_declared_in_a_file(spark, run, tmp_path):
+    feed = made_up.deliver(made_up.lines(["a,5", "a,7"]), tmp_path / "feed")
+    declared = {"levels": {"kind": "csv", "source": feed, "columns": "id string, vc int"}}
+    (tmp_path / "tables.json").write_text(json.dumps(declared))
+    places = f"--tables {tmp_path}/tables.json --output {tmp_path}/out --state {tmp_path}/state"
+    run(f"query-declared --statement 'SELECT id, max(vc) AS vc FROM levels GROUP BY id' --keys id {places}")
+    assert_rows(read_table(spark, f"{tmp_path}/out/result"), [("a", 7)])
+
+
 def test_words_of_a_file_and_of_a_folder(spark, run, tmp_path):
     (tmp_path / "notes" / "march").mkdir(parents=True)
     (tmp_path / "notes" / "a.txt").write_text("flood  warning \n\n   \r\nflood")

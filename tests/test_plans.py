@@ -31,6 +31,7 @@ SHUFFLES = {
     "sensor_mean_changelog": 1,
     "count_sliding_max": 1,
     "alert_episodes": 1,
+    "readings_temporal_lookup": 1,
     "running_level_counts": 2,
     "allowed_lateness_emissions": 2,
     "window_distinct_sensors": 2,
