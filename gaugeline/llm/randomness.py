@@ -40,8 +40,8 @@ ENCODINGS = (
     Encoding("base64", ascii_uppercase + ascii_lowercase + digits + "-_"),
 )
 
-# Words in one case, perhaps capitalised, joined or numbered. They are spelling rather than an encoding.
-_SPELLED = r"^[0-9]{0,4}+(?:[A-Z]?+[a-z+/_-]++|[A-Z+/_-]++)[0-9]{0,4}+$"
+# Words, perhaps joined, in camel case or numbered. They are spelling rather than an encoding.
+_SPELLED = r"^[0-9]{0,4}+(?:(?:[A-Z]?+[a-z+/_-]{2,}+)++|[A-Z+/_-]++)[0-9]{0,4}+$"
 
 # Alphabets are pooled into this many cells, so that even a short token expects several symbols in each.
 _CELLS = 5

@@ -47,6 +47,9 @@ def test_words_names_and_counters_are_left_alone(spark):
     harmless = [
         "Donaudampfschifffahrtsgesellschaftskapitaen",
         "getAuthenticatedUserSessionFromRequestHeaders",
+        "AbstractSingletonProxy",
+        "convertUtf8StringToBase64EncodedBytes",
+        "550e8400-e29b-41d4-a716-446655440000",
         "MAXIMUM_NUMBER_OF_OPEN_CONNECTIONS",
         "/usr/local/share/applications/editor2",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnop",
