@@ -87,7 +87,7 @@ def _first_rate(places: DataFrame, min_rows: int) -> float:
     """A rate that shows the smallest hot key, or one at which even full partitions fit into the sample."""
     if min_rows <= _SAMPLES_PER_HOT_KEY:
         return 1.0
-    most_rows = max(places.rdd.getNumPartitions(), 1) * _ROWS_OF_A_FULL_PARTITION
+    most_rows = max(places.select().rdd.getNumPartitions(), 1) * _ROWS_OF_A_FULL_PARTITION
     return min(_SAMPLES_PER_HOT_KEY / min_rows, _FULL_SAMPLE / most_rows)
 
 
