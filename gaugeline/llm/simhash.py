@@ -86,6 +86,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """One unchanged row for each group of near duplicates: the one with the smallest ``doc_id``."""
     leaders = _leaders(_nodes(_fingerprinted(documents, shingle_words), max_distance))
     leaders = leaders.select(F.col("leader").alias("identity"))
-    rows = documents.select(whole_row(), _identity()).join(leaders.hint("shuffle_hash"), "identity", "left_semi")
+    # Were the key cast only for the join, the window would not reuse its partitions and shuffle the texts again.
+    identity = _identity().cast(leaders.schema["identity"].dataType).alias("identity")
+    rows = documents.select(whole_row(), identity).join(leaders.hint("shuffle_hash"), "identity", "left_semi")
     copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.to_json("row"))))
     return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")

@@ -13,7 +13,7 @@ from gaugeline.llm.hamming import hamming_links
 from gaugeline.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, odd_rows, prose, with_clashes
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, odd_rows, plan_of, prose, with_clashes
 
 LONG = prose(7, 3000)
 COPIES = [(103, LONG), (101, LONG.upper()), (102, f"{LONG} One more."), (None, LONG)]
@@ -70,9 +70,10 @@ def test_groups_of_odd_rows(spark):
     assert_rows(groups, expected)
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+def test_one_unchanged_row_of_each_group_stays(spark, capsys):
     hot = [(number, prose(9)) for number in range(1000, 3000)]
     kept = drop_near_duplicates(with_clashes(documents(spark, [*odd_rows(), *COPIES, *hot])))
+    assert plan_of(kept, capsys).count("Exchange") == 2
     expected = [(0, None), *dict.fromkeys(odd_rows()[3:]), COPIES[1], hot[0]]
     extras = ["mine"] * len(CLASHING)
     assert_rows(kept, [(key, text, None, None, text and len(text), *extras) for key, text in expected])
