@@ -3,8 +3,11 @@
 Fingerprints within k bits are cut into only k // 2 + 1 segments, of which one must then differ by at most one bit.
 Each distinct segment is indexed under its one-wildcard variants, and an equality join on those pairs it with the
 segments one bit away. A variant stands for just two segments, so this join has no hot key. The fingerprints behind
-equal or paired segments are then verified. A segment that very many of them share is split into blocks, and each
-pair of blocks is verified on its own, so every link is found and no task holds a whole group.
+equal or paired segments are then verified.
+
+A segment that very many fingerprints share is split into blocks by parity checks on their other bits. Each bit
+belongs to one check, so close fingerprints have close block numbers. Only such blocks meet, each pair on its own:
+every link is found, no task holds a whole group, and n blocks make about n (log n)^k pairs rather than n^2.
 """
 
 from __future__ import annotations
@@ -42,38 +45,90 @@ def _segments(fingerprint: Column, bounds: list[int]) -> Column:
     return F.array(*keys)
 
 
+def _shifted_left(value: Column, places: Column) -> Column:
+    return F.call_function("shiftleft", value.cast("bigint"), places)
+
+
+def parity_checks(value: Column, checks: Column) -> Column:
+    """Fold 64 bits into ``checks`` bits, so that flipping one of the former flips exactly one of the latter.
+
+    As in linear hashing, one more check splits the bits of one earlier check. Folding in two steps therefore gives
+    what folding at once gives, which lets segments with different numbers of blocks find each other's.
+    """
+
+    def halve(folded: Column, half: Column) -> Column:
+        kept = F.greatest(half, checks)
+        beyond = F.call_function("shiftrightunsigned", folded, kept)
+        return folded.bitwiseAND(_shifted_left(F.lit(1), kept) - 1).bitwiseXOR(_shifted_left(beyond, kept - half))
+
+    return F.when(checks > 0, F.aggregate(F.lit([32, 16, 8, 4, 2, 1]), value, halve)).otherwise(0)
+
+
+def _within(value: Column, distance: Column, width: Column) -> Column:
+    """All numbers of ``width`` bits that differ from ``value`` in at most ``distance`` of them."""
+
+    def flip(found: Column, place: Column) -> Column:
+        near = F.filter(found, lambda own: (place < width) & (F.bit_count(own.bitwiseXOR(value)) < distance))
+        return F.concat(found, F.transform(near, lambda own: own.bitwiseXOR(_shifted_left(F.lit(1), place))))
+
+    return F.aggregate(F.sequence(F.lit(0), width), F.array(value), flip)
+
+
 def _blocks(fingerprints: DataFrame, bounds: list[int], block_size: int) -> DataFrame:
-    """The fingerprints of each ``segment`` as ``n_blocks`` lists of about ``block_size`` ``members`` at most."""
-    entries = fingerprints.select("fingerprint", F.explode(_segments(F.col("fingerprint"), bounds)).alias("segment"))
-    sizes = entries.groupBy("segment").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
-    crowded = store(sizes.where(F.col("n_blocks") > 1))
-    entries = entries.join(crowded, "segment", "left").fillna({"n_blocks": 1})
-    block = F.pmod(F.xxhash64("fingerprint"), F.col("n_blocks")).cast("int").alias("block")
-    return entries.groupBy("segment", "n_blocks", block).agg(F.collect_list("fingerprint").alias("members"))
-
-
-def _block_pairs(blocks: DataFrame, bounds: list[int]) -> DataFrame:
-    """The pairs of different blocks whose segments are equal or one bit apart, each pair once."""
-    segments = blocks.select("segment", "n_blocks").distinct()
+    """The ``members`` of each ``block`` of a ``segment``, whose ``checks`` leave ``block_size`` at most on average."""
+    fingerprint = F.col("fingerprint")
+    entries = fingerprints.select(fingerprint, F.explode(_segments(fingerprint, bounds)).alias("segment"))
+    sizes = entries.groupBy("segment").agg(F.ceil(F.log2(F.count("*") / block_size)).cast("int").alias("checks"))
+    entries = entries.join(store(sizes.where(F.col("checks") > 0)), "segment", "left").fillna({"checks": 0})
+    first_bit = F.lit(bounds)[F.shiftright("segment", 32)]
+    other_bits = fingerprint.bitwiseXOR(_shifted_left(F.col("segment").bitwiseAND(2**32 - 1), first_bit))
+    block = parity_checks(other_bits, F.col("checks")).alias("block")
+    return entries.groupBy("segment", "checks", block).agg(F.collect_list(fingerprint).alias("members"))
+
+
+def _block_pairs(blocks: DataFrame, bounds: list[int], max_distance: int) -> DataFrame:
+    """The pairs of different blocks that may hold close fingerprints, each pair once.
+
+    Their segments are equal or one bit apart, and their numbers differ by no more than the distance that is left.
+    """
+    segments = blocks.select("checks", "segment").distinct()
     widest = max(high - low for low, high in pairwise(bounds))
     wildcard = F.explode(F.array(*(F.lit(1 << place).cast("bigint") for place in range(widest))))
     variants = segments.withColumn("wildcard", wildcard)
     variants = variants.withColumn("variant", F.col("segment").bitwiseOR(F.col("wildcard")))
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumnsRenamed({"segment": f"{name}_segment", "n_blocks": f"{name}_blocks"})
-
-    def each_block(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn(f"{name}_block", F.explode(F.sequence(F.lit(0), F.col(f"{name}_blocks") - 1)))
-
     has_bit = F.col("variant") == F.col("segment")
-    apart = side(variants.where(~has_bit), "left").join(side(variants.where(has_bit), "right"), ["variant", "wildcard"])
-    equal = side(segments.where(F.col("n_blocks") > 1), "left")
-    equal = equal.withColumns({"right_segment": F.col("left_segment"), "right_blocks": F.col("left_blocks")})
-    pairs = each_block(each_block(apart.drop("variant", "wildcard").unionByName(equal), "left"), "right")
+    apart = variants.where(~has_bit).alias("clear").join(variants.where(has_bit).alias("set"), ["variant", "wildcard"])
+    ends = F.struct("clear.checks", "clear.segment"), F.struct("set.checks", "set.segment")
+    apart = apart.select(F.greatest(*ends), F.least(*ends), F.lit(max_distance - 1))
+    equal = segments.where(F.col("checks") > 0).select(F.struct("*"), F.struct("*"), F.lit(max_distance))
+
+    # The left segment has the more checks, so its block numbers fold into those of the right one.
+    pairs = apart.union(equal).toDF("left", "right", "distance")
+    left_block = F.explode(F.sequence(F.lit(0), _shifted_left(F.lit(1), F.col("left.checks")) - 1))
+    pairs = pairs.withColumn("left_block", left_block)
+    pairs = pairs.withColumn("centre", parity_checks(F.col("left_block"), F.col("right.checks")))
+    pairs = pairs.select(
+        F.col("left.segment").alias("left_segment"),
+        "left_block",
+        F.col("right.segment").alias("right_segment"),
+        F.explode(_within(F.col("centre"), F.col("distance"), F.col("right.checks"))).alias("right_block"),
+    )
     return pairs.where((F.col("left_segment") != F.col("right_segment")) | (F.col("left_block") < F.col("right_block")))
 
 
+def candidate_blocks(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Lists ``left`` and ``right`` of fingerprints, such that any two close ones face each other in some row."""
+    bounds = _segment_bounds(max_distance)
+    blocks = store(_blocks(fingerprints, bounds, block_size))
+    across = _block_pairs(blocks, bounds, max_distance)
+    for name in ("left", "right"):
+        keys = [f"{name}_segment", f"{name}_block"]
+        across = across.join(blocks.select("segment", "block", "members").toDF(*keys, name), keys)
+    within = blocks.where(F.size("members") > 1).select(F.col("members").alias("left"), F.col("members").alias("right"))
+    return across.select("left", "right").unionByName(within)
+
+
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Compare each row's ``left`` fingerprints with its ``right`` ones, and span the pairs that are close."""
     for batch in batches:
@@ -97,12 +152,5 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, block_size: int =
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits")
     ship_library(fingerprints.sparkSession)
-    bounds = _segment_bounds(max_distance)
-    blocks = store(_blocks(fingerprints, bounds, block_size))
-    across = _block_pairs(blocks, bounds)
-    for name in ("left", "right"):
-        keys = [f"{name}_segment", f"{name}_block"]
-        across = across.join(blocks.select("segment", "block", "members").toDF(*keys, name), keys)
-    within = blocks.where(F.size("members") > 1).select(F.col("members").alias("left"), F.col("members").alias("right"))
-    candidates = across.select("left", "right").unionByName(within)
+    candidates = candidate_blocks(fingerprints, max_distance, block_size)
     return candidates.mapInArrow(partial(_verify, max_distance=max_distance), "a long, b long")

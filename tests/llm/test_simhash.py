@@ -7,9 +7,10 @@ from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeline.llm.components import connected_components
-from gaugeline.llm.hamming import hamming_links
+from gaugeline.llm.hamming import candidate_blocks, hamming_links, parity_checks
 from gaugeline.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
@@ -53,6 +54,35 @@ def test_a_dense_group_does_not_come_out_as_all_its_pairs(spark):
     assert len(links) < 10 * len(values)
 
 
+def test_parity_checks_keep_neighbours_close_and_fold_in_steps(spark):
+    number = F.col("id").cast("int")
+    value, fine, coarse = F.xxhash64("id"), number % 31 + 1, number % 29 % (number % 31 + 2)
+    flipped = value.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 64))
+    folded = parity_checks(value, fine)
+    one_apart = F.bit_count(folded.bitwiseXOR(parity_checks(flipped, fine))) == 1
+    nested = parity_checks(folded, coarse) == parity_checks(value, coarse)
+    assert spark.range(60_000).where(one_apart & nested & folded.between(0, F.pow(2, fine) - 1)).count() == 60_000
+
+
+def test_every_close_pair_meets_in_crowded_segments_of_unequal_size(spark):
+    chance, values = random.Random(5), set()
+    for _ in range(300):
+        centre = chance.getrandbits(32) << 32
+        for segment in (0, *chance.choices([0, 1, 2], weights=[10, 5, 1], k=2)):
+            flips = chance.sample(range(32, 64), chance.randint(0, 2))
+            values.add(signed(centre ^ segment ^ sum(1 << bit for bit in flips)))
+    blocks = rows_of(candidate_blocks(frame(spark, pa.schema({"fingerprint": pa.int64()}), zip(values)), 3, 2))
+    met = {frozenset((a, b)) for left, right in blocks for a in left for b in right}
+    close = {frozenset((a, b)) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= 3}
+    assert len(close) > 300 and close <= met
+
+
+def test_a_crowded_segment_is_not_compared_pair_by_pair(spark):
+    crowd = spark.range(16_000).select(F.shiftleft(F.xxhash64("id"), 32).alias("fingerprint")).distinct()
+    (compared,) = candidate_blocks(crowd, 3, 4).agg(F.sum(F.size("left") * F.size("right"))).first()
+    assert compared < 0.1 * 16_000**2 / 2
+
+
 def test_components_of_a_long_chain_a_star_and_stray_links(spark):
     chance = random.Random(1)
     links = [*pairwise(chance.sample(range(-100, 100), 200)), *((999, leaf) for leaf in range(500, 600)), (7000, 7000)]
