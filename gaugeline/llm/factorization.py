@@ -42,7 +42,7 @@ class Training:
     Attributes:
         rank: The length of the features' vectors. With zero, the machine is a logistic regression.
         weight_penalty: The strength of the ridge penalty on the weights, relative to one example's loss.
-        factor_penalty: The same for the vectors.
+        factor_penalty: The same for the vectors. It is high, as a few examples offer many pairs that fit by chance.
     """
 
     rank: int = 8
@@ -50,7 +50,7 @@ class Training:
     batch_rows: int = 512
     rate: float = 0.1
     weight_penalty: float = 3.0
-    factor_penalty: float = 10.0
+    factor_penalty: float = 40.0
     seed: int = 0
 
 

@@ -42,7 +42,7 @@ class ToxicitySettings:
     """
 
     max_examples_per_label: int = 15_000
-    stem_lengths: tuple[int, ...] = (4, 6)
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6)
     min_association: float = 10.8
     max_telling_terms: int = 1536
     frequent_terms: int = 256
