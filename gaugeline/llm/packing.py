@@ -26,7 +26,7 @@ from gaugeline.session import ship_library, store
 SEQUENCE_TOKENS = 2048
 
 _TEXT_BYTES_AT_ONCE = 1 << 22
-_RUN_COLUMNS = ("run_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
+_RUN_COLUMNS = ("run_length", "first_rank", "end_rank", "sequences", "first_sequence", "first_offset")
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.LargeListArray, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -76,7 +76,7 @@ def _runs(spark: SparkSession, plan: list[Bins]) -> DataFrame:
     for bins in plan:
         offset = 0
         for length, copies in bins.contents:
-            runs.append((length, ranks[length], ranks[length] + copies * bins.count, copies, sequence, offset))
+            runs.append((length, ranks[length], ranks[length] + copies * bins.count, bins.count, sequence, offset))
             ranks[length] += copies * bins.count
             offset += copies * length
         sequence += bins.count
@@ -88,8 +88,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int =
     """Add to each piece the ``sequence_id`` that holds it and its ``offset`` there, replacing columns so named.
 
     ``pieces`` has a ``doc_id``, a ``piece`` and a ``length`` from 1 to ``capacity``. It is computed once and shuffled
-    once. Sequences are numbered from 0 and have no gaps. ``seed`` decides among pieces of equal length, and repeated
-    rows are each placed. An empty table gives an empty result.
+    once. Sequences are numbered from 0 and have no gaps. ``seed`` decides among pieces of equal length. Repeated
+    rows are each placed, and dealt in turn to the sequences of one layout, so that a document seldom shares a
+    sequence with its own repeat. An empty table gives an empty result.
     """
     pieces = store(pieces).select(whole_row(), "length", seeded_draw(seed, "doc_id", "piece").alias("draw"))
     layout = Layout(pieces, ["length"], F.lit(1))
@@ -104,8 +105,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int =
     placed = layout.with_offsets("rank", ["row.doc_id", "row.piece"]).join(F.broadcast(runs), in_run)
     return with_row(
         placed,
-        sequence_id=F.expr("first_sequence + (rank - first_rank) div copies"),
-        offset=F.expr("first_offset + (rank - first_rank) % copies * length"),
+        sequence_id=F.expr("first_sequence + (rank - first_rank) % sequences"),
+        offset=F.expr("first_offset + ((rank - first_rank) div sequences) * length"),
     )
 
 

@@ -94,3 +94,10 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
 def test_a_piece_that_cannot_be_packed_is_refused(spark, length):
     with pytest.raises(ValueError, match="cannot be packed"):
         pack_pieces(spark.createDataFrame([(1, 0, length)], "doc_id long, piece int, length long"), capacity=8)
+
+
+def test_repeats_of_a_document_are_dealt_to_different_sequences(spark):
+    pieces = spark.range(300).selectExpr("id div 3 AS doc_id", "0 AS piece", "10L AS length")
+    packed = pack_pieces(pieces, capacity=40).collect()
+    assert len({(row.sequence_id, row.doc_id) for row in packed}) == 300
+    assert {(row.sequence_id, row.offset) for row in packed} == {(n // 4, n % 4 * 10) for n in range(300)}
