@@ -90,11 +90,27 @@ class PartitionIndex:
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """The ``k`` nearest rows in each query's ``probes`` most probable partitions.
 
+        A query that finds fewer there visits twice as many, again and again, until it has ``k`` or has seen all rows.
+
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id``, and the cosine in double precision as ``score``.
         """
-        visits = store(self._usable_queries(queries).withColumn("partition", self._routes(probes)))
-        visits = visits.withColumn("partition", F.explode("partition"))
+        if min(k, probes) < 1:
+            raise ValueError("Ask for one neighbour or more, from one partition or more")
+        routed = store(self._usable_queries(queries).withColumn("partition", self._routes(probes)))
+        found = self._visit(routed, k)
+        if probes >= self.router.partitions:
+            return found
+        found = store(found)
+        answered = found.where(F.col("rank") == k).select("query_id")
+        short = store(routed.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
+        if short.isEmpty():
+            return found
+        return found.join(answered, "query_id", "left_semi").unionByName(self.search(short, k, 2 * probes))
+
+    def _visit(self, routed: DataFrame, k: int) -> DataFrame:
+        """The ``k`` nearest rows in those partitions that each query lists in ``partition``."""
+        visits = routed.withColumn("partition", F.explode("partition"))
         row_blocks, query_blocks = self._block_count(self.rows), self._block_count(visits)
         dimensions, cell = self._dimensions, ["partition", "row_block", "query_block"]
 

@@ -62,3 +62,10 @@ def test_odd_vectors(spark):
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 4) OR vec_id IS NULL"), 5)
     from_one = [(1, 1, 2, 1.0), (1, 2, 3, 0.0), (1, 3, 4, -0.6)]
     assert_rows(found, [*from_one, (3, 1, 4, 0.8), (3, 2, 1, 0.0), (3, 3, 1, 0.0), (3, 4, 2, 0.0)])
+
+
+def test_a_query_whose_partitions_hold_too_few_rows_visits_more(spark):
+    table = frame(spark, EMBEDDINGS, enumerate(clustered(400, 400, 0).tolist()))
+    found = PartitionIndex(table).search(table.where("vec_id % 20 = 0"), 40, probes=1).collect()
+    assert sorted(row[:2] for row in found) == [(query, rank) for query in range(0, 400, 20) for rank in range(1, 41)]
+    assert len({(row.query_id, row.vec_id) for row in found}) == len(found)
