@@ -15,7 +15,7 @@ from itertools import batched, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -83,11 +83,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One unchanged row for each group of near duplicates: the one with the smallest ``doc_id``."""
-    leaders = _leaders(_nodes(_fingerprinted(documents, shingle_words), max_distance))
-    leaders = leaders.select(F.col("leader").alias("identity"))
-    # Were the key cast only for the join, the window would not reuse its partitions and shuffle the texts again.
-    identity = _identity().cast(leaders.schema["identity"].dataType).alias("identity")
-    rows = documents.select(whole_row(), identity).join(leaders.hint("shuffle_hash"), "identity", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.to_json("row"))))
-    return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    """One unchanged row for each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Texts are shuffled once. Of rows with the same id and text, a hash of all their columns picks one.
+    """
+    fingerprinted = _fingerprinted(documents, shingle_words)
+    leaders = _leaders(_nodes(fingerprinted, max_distance)).withColumnRenamed("leader", "identity")
+    repeated = store(fingerprinted.groupBy("identity").count().where("count > 1"))
+    rows = documents.select(whole_row(), _identity())
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return rows.join(chosen.hint("shuffle_hash"), "identity")
+
+    if repeated.isEmpty():
+        return rows_of(leaders).select("row.*")
+    single, several = (rows_of(store(leaders.join(repeated, "identity", how))) for how in ("left_anti", "left_semi"))
+    # Grouping by another key than the join's lets adaptive execution split a row that is repeated very often.
+    picked = several.groupBy("root").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return single.select("row").union(picked.select("row")).select("row.*")

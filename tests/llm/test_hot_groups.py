@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.columns import seeded_draw
 from gaugeline.llm.offsets import Layout
 from gaugeline.llm.sharding import links_within_groups
-from gaugeline.llm.simhash import near_duplicate_groups
+from gaugeline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from gaugeline.session import temporary_settings
 from tests.llm.corpus import plan_of
 from tests.test_skewed_joins import AS_IF_LARGE
@@ -37,6 +37,16 @@ def test_the_join_of_copies_with_their_group_is_split(skewed, capsys):
     assert "skew=true" in plan_of(groups, capsys)
 
 
+def test_the_repeats_of_one_row_are_dropped_by_many_tasks(skewed, capsys):
+    # Skew is measured in compressed bytes, so the rows get a column that does not compress.
+    fetched = skewed.withColumn("fetch", F.sha2(F.col("doc_id").cast("string"), 512))
+    kept = drop_near_duplicates(fetched.withColumn("doc_id", F.when(F.col("text") != "copy", F.col("doc_id"))))
+    rows = kept.collect()
+    assert len(rows) == len(set(rows)) == 2 * ROWS // 3 + 1
+    final_plan = plan_of(kept, capsys).split("Initial Plan")[0]
+    assert final_plan.count("skew=true") == 2 and "ReusedExchange" in final_plan
+
+
 def test_the_join_that_links_a_group_is_split(skewed, capsys):
     links = links_within_groups(skewed, "text")
     assert len(links.collect()) == ROWS // 3 - 1

@@ -100,10 +100,16 @@ def test_groups_of_odd_rows(spark):
     assert_rows(groups, expected)
 
 
-def test_one_unchanged_row_of_each_group_stays(spark, capsys):
+def test_texts_are_shuffled_once_and_not_sorted(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, COPIES))
+    plan = plan_of(kept, capsys)
+    assert plan.count("Exchange") == 2 and "Sort" not in plan
+    assert_rows(kept.select("doc_id", "text"), [COPIES[1]])
+
+
+def test_one_unchanged_row_of_each_group_stays(spark):
     hot = [(number, prose(9)) for number in range(1000, 3000)]
     kept = drop_near_duplicates(with_clashes(documents(spark, [*odd_rows(), *COPIES, *hot])))
-    assert plan_of(kept, capsys).count("Exchange") == 2
     expected = [(0, None), *dict.fromkeys(odd_rows()[3:]), COPIES[1], hot[0]]
     extras = ["mine"] * len(CLASHING)
     assert_rows(kept, [(key, text, None, None, text and len(text), *extras) for key, text in expected])
