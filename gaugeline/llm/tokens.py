@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import batched, chain
 from pathlib import Path
 from string import ascii_letters, digits
@@ -21,6 +22,12 @@ _IS_ALPHANUMERIC = np.isin(np.arange(256), list((ascii_letters + digits).encode(
 # The last byte but one, in UTF-8, of the white space characters beyond ASCII.
 _MAY_BE_IN_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
+# A word that the byte-level splitter leaves whole: Latin, Greek or Cyrillic letters, perhaps after a space.
+_LETTERS_ONLY = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# How a byte-level vocabulary spells each byte: visible ones as themselves, the others in turn from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 32
 
@@ -34,23 +41,28 @@ def _encodes_word_by_word(definition: dict) -> bool:
     """Whether a tokenizer is a plain byte-level one, whose tokens never span the cuts of :func:`_word_starts`."""
     splitter = definition.get("pre_tokenizer") or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    added = definition.get("added_tokens", ())
     return (
         is_plain
         and not splitter.get("add_prefix_space")
         and definition.get("normalizer") is None
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_STOPS)
-            for token in definition.get("added_tokens", ())
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(token["content"].isalpha() or set(token["content"]) & set(_STOPS) for token in added)
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks a stop that follows an ASCII letter or digit, and a space that follows anything but white space."""
+    """Marks places that no token spans.
+
+    These are a stop after an ASCII letter or digit, a space after anything but white space, and an ASCII letter or
+    digit after a lone line break.
+    """
     starts = np.zeros(len(data) + 1, bool)
     before, last, own = data[:-2], data[1:-1], data[2:]
     follows_ink = np.where(last < 0x80, last > 0x20, ~_MAY_BE_IN_SPACE[before])
-    starts[2:-1] = (_IS_STOP[own] & _IS_ALPHANUMERIC[last]) | ((own == 0x20) & follows_ink)
+    is_alphanumeric = _IS_ALPHANUMERIC[data]
+    opens_line = is_alphanumeric[2:] & (last == 0x0A) & (before > 0x20) & (before < 0x80)
+    starts[2:-1] = (_IS_STOP[own] & is_alphanumeric[1:-1]) | ((own == 0x20) & follows_ink) | opens_line
     return starts
 
 
@@ -92,10 +104,23 @@ class Encoder:
         is_new = places[:-1] < 0
         new_words = words.filter(is_new)
         places[:-1][is_new] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
+        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
         self._words, self._ids = pa.concat_arrays([self._words, new_words])[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         return ids.take(places[:-1])
 
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Words of letters alone go straight to the merges, as splitting them costs more than merging does."""
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        ids, ends = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            text = word.decode(errors="replace")
+            if _LETTERS_ONLY.fullmatch(text):
+                ids += [token.id for token in merge(word.decode("latin-1").translate(_SPELLING))]
+            else:
+                ids += encode([text], add_special_tokens=False)[0].ids
+            ends.append(len(ids))
+        return pa.LargeListArray.from_arrays(ends, pa.array(ids, pa.uint32()))
+
     def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
         groups = batched((text.decode(errors="replace") for text in texts.to_pylist()), _WORDS_AT_ONCE)
         encodings = chain.from_iterable(self._tokenizer.encode_batch_fast(g, add_special_tokens=False) for g in groups)

@@ -46,6 +46,15 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@pytest.mark.parametrize("added", [[], ["ell"]])
+def test_words_that_skip_the_splitter_get_the_same_ids(added):
+    plain = Tokenizer.from_str(tokens.read_tokenizer())
+    plain.add_tokens(added)
+    texts = [f"{own}hello a{own}s {own}{own}\nHe.\n{own}t\n\nb \nc" for own in map(chr, range(0x600))]
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert tokens.Encoder(plain.to_str()).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_fixing_dominant_sets_never_costs_a_bin():
     set_sizes = Counter()
     for sizes, histogram, capacity in instances(600, 9):
