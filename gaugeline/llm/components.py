@@ -33,13 +33,15 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    # Stored, so that adaptive execution can split the links of a large star's centre.
+    lowest = store(_lowest_neighbours(edges))
+    joined = edges.join(lowest.hint("merge"), F.col("low") == F.col("node"), "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node hands its smaller neighbours to its lowest one, and keeps only that."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
+    joined = edges.join(_lowest_neighbours(edges).hint("merge"), F.col("high") == F.col("node"))
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -56,6 +58,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014) until nothing is left to do, which
     takes about log n turns. The number of links never grows, and each turn is written to the shared folder.
+    Links are joined by sorting and merging, never broadcast, however small their compressed files are.
     """
     edges = links.where(F.col("a") != F.col("b"))
     edges = store(edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())

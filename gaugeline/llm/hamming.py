@@ -98,7 +98,9 @@ def _block_pairs(blocks: DataFrame, bounds: list[int], max_distance: int) -> Dat
     variants = variants.withColumn("variant", F.col("segment").bitwiseOR(F.col("wildcard")))
 
     has_bit = F.col("variant") == F.col("segment")
-    apart = variants.where(~has_bit).alias("clear").join(variants.where(has_bit).alias("set"), ["variant", "wildcard"])
+    # Spark's size estimate ignores the rows that explode adds, so without the hint it would broadcast the variants.
+    with_bit = variants.where(has_bit).alias("set").hint("merge")
+    apart = variants.where(~has_bit).alias("clear").join(with_bit, ["variant", "wildcard"])
     ends = F.struct("clear.checks", "clear.segment"), F.struct("set.checks", "set.segment")
     apart = apart.select(F.greatest(*ends), F.least(*ends), F.lit(max_distance - 1))
     equal = segments.where(F.col("checks") > 0).select(F.struct("*"), F.struct("*"), F.lit(max_distance))
@@ -122,9 +124,10 @@ def candidate_blocks(fingerprints: DataFrame, max_distance: int, block_size: int
     bounds = _segment_bounds(max_distance)
     blocks = store(_blocks(fingerprints, bounds, block_size))
     across = _block_pairs(blocks, bounds, max_distance)
+    # Never broadcast, as the blocks take many times more room in memory than their files suggest.
     for name in ("left", "right"):
         keys = [f"{name}_segment", f"{name}_block"]
-        across = across.join(blocks.select("segment", "block", "members").toDF(*keys, name), keys)
+        across = across.join(blocks.select("segment", "block", "members").toDF(*keys, name).hint("merge"), keys)
     within = blocks.where(F.size("members") > 1).select(F.col("members").alias("left"), F.col("members").alias("right"))
     return across.select("left", "right").unionByName(within)
 

@@ -4,6 +4,9 @@ Texts are read once and only their fingerprints are shuffled. Documents with equ
 before any search, so a group of copies costs no more than one document. :mod:`gaugeline.llm.hamming` links the
 nodes, and a group is whatever is connected by links.
 
+Join hints keep Spark from broadcasting the tables of documents, nodes and groups. It would judge them by their
+compressed files, though they are many times larger in memory.
+
 A text with fewer words than a shingle is one shingle. A null text or one without words has the fingerprint zero,
 which is linked like any other. A bit that exactly half of the shingles set is clear. Repeated rows fall into one
 group. A null ``doc_id`` counts as larger than any other, and an empty table gives an empty result.
@@ -65,7 +68,7 @@ def _nodes(fingerprinted: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with the identity of its ``first`` document and its group's ``root``."""
     nodes = store(fingerprinted.groupBy("fingerprint").agg(F.min("identity").alias("first")))
     roots = connected_components(hamming_links(nodes, max_distance))
-    nodes = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    nodes = nodes.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left")
     return nodes.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
 
 
@@ -78,7 +81,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     """Each row's ``doc_id``, its ``fingerprint`` and, as ``component_id``, the smallest ``doc_id`` in its group."""
     fingerprinted = _fingerprinted(documents, shingle_words)
     nodes = _nodes(fingerprinted, max_distance)
-    groups = nodes.join(_leaders(nodes), "root").select("fingerprint", F.col("leader.doc_id").alias("component_id"))
+    groups = nodes.join(_leaders(nodes).hint("merge"), "root")
+    groups = groups.select("fingerprint", F.col("leader.doc_id").alias("component_id")).hint("merge")
     return fingerprinted.join(groups, "fingerprint").select("identity.doc_id", "fingerprint", "component_id")
 
 
@@ -89,7 +93,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """
     fingerprinted = _fingerprinted(documents, shingle_words)
     leaders = _leaders(_nodes(fingerprinted, max_distance)).withColumnRenamed("leader", "identity")
-    repeated = store(fingerprinted.groupBy("identity").count().where("count > 1"))
+    repeated = store(fingerprinted.groupBy("identity").count().where("count > 1")).hint("merge")
     rows = documents.select(whole_row(), _identity())
 
     def rows_of(chosen: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from gaugeline.llm.components import connected_components
 from gaugeline.llm.hamming import candidate_blocks, hamming_links, parity_checks
 from gaugeline.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
+from gaugeline.session import store, temporary_settings
 from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, odd_rows, plan_of, prose, with_clashes
+from tests.test_skewed_joins import AS_IF_LARGE
 
 LONG = prose(7, 3000)
 COPIES = [(103, LONG), (101, LONG.upper()), (102, f"{LONG} One more."), (None, LONG)]
@@ -29,6 +31,21 @@ def links_among(spark, values, max_distance, block_size):
     return rows_of(hamming_links(table, max_distance, block_size))
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, capsys):
+    """The executed plans of the intermediate tables that hold links and groups."""
+    plans = []
+
+    def store_and_note_plan(rows):
+        rows.collect()
+        plans.append(plan_of(rows, capsys))
+        return store(rows)
+
+    for module in ("components", "simhash"):
+        monkeypatch.setattr(f"gaugeline.llm.{module}.store", store_and_note_plan)
+    return plans
+
+
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_fingerprints_equal_brute_force(width):
     for text in ODD_TEXTS:
@@ -83,6 +100,12 @@ def test_a_crowded_segment_is_not_compared_pair_by_pair(spark):
     assert compared < 0.1 * 16_000**2 / 2
 
 
+def test_neither_variants_nor_blocks_are_broadcast(spark, capsys):
+    blocks = candidate_blocks(spark.range(200).select(F.col("id").alias("fingerprint")), 3, 16)
+    assert blocks.collect()
+    assert "Broadcast" not in plan_of(blocks, capsys)
+
+
 def test_components_of_a_long_chain_a_star_and_stray_links(spark):
     chance = random.Random(1)
     links = [*pairwise(chance.sample(range(-100, 100), 200)), *((999, leaf) for leaf in range(500, 600)), (7000, 7000)]
@@ -92,6 +115,26 @@ def test_components_of_a_long_chain_a_star_and_stray_links(spark):
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
+def test_the_links_of_a_large_star_are_split_and_not_broadcast(spark, stored_plans):
+    star = spark.range(0, 12_000, 1, 8).select(F.col("id").alias("a"), F.lit(1).cast("bigint").alias("b"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, AS_IF_LARGE | settings):
+        assert_rows(connected_components(star), [(node, 0) for node in range(1, 12_000)])
+    assert not any("Broadcast" in plan for plan in stored_plans)
+    assert any("skew=true" in plan for plan in stored_plans)
+
+
+def test_documents_find_their_groups_without_a_broadcast(spark, capsys):
+    groups = near_duplicate_groups(documents(spark, [*COPIES, (104, prose(8))]))
+    assert sorted(row.component_id for row in groups.collect()) == [101, 101, 101, 101, 104]
+    assert "Broadcast" not in plan_of(groups, capsys)
+
+
+def test_repeated_rows_are_dropped_without_a_broadcast(spark, stored_plans):
+    assert_rows(drop_near_duplicates(documents(spark, COPIES * 2)).select("doc_id", "text"), [COPIES[1]])
+    assert stored_plans and not any("Broadcast" in plan for plan in stored_plans)
+
+
 def test_groups_of_odd_rows(spark):
     rows = [*odd_rows(), *COPIES]
     groups = near_duplicate_groups(with_clashes(documents(spark, rows)))
