@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
 from gaugeline.operators.parsing import Parser, accepted, rejected, without_good_lines
-from gaugeline.plans.frames import spread, union_all
+from gaugeline.plans.frames import named, spread
 from gaugeline.sources.feeds import Source
 from gaugeline.streaming.batch import FEED, Batch
 from gaugeline.streaming.ingest import REJECTS
@@ -25,11 +25,10 @@ def run_in_step(
     Rows of a feed that runs ahead wait in the job's state, and those that come behind the clock are handed over at
     once. Bad lines go to the ``rejects`` output.
     """
+    parsers = {name: parse for name, (_, parse) in feeds.items()}
 
     def step(batch: Batch) -> None:
-        lines = spread(batch.rows)
-        parsed = union_all(parse(from_feed(lines, name)) for name, (_, parse) in feeds.items())
-        parsed = batch.reuse(without_good_lines(parsed))
+        parsed = batch.reuse(without_good_lines(_parse_by_feed(spread(batch.rows), parsers)))
         batch.append(REJECTS, rejected(parsed, F.col(FEED)))
         process(batch, batch.due(accepted(parsed)))
 
@@ -38,3 +37,21 @@ def run_in_step(
 
 def from_feed(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col(FEED) == name)
+
+
+def _parse_by_feed(lines: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
+    """Each line with the status and fields that its own feed's parser gives it. Other feeds' fields are null.
+
+    A filter on a micro-batch does not reach its sources, so a branch for each feed would read all of them again.
+    Instead, the rows pass through one parser after the other, and each sees the other feeds' lines as null.
+    """
+    rows, fields = lines.withColumnRenamed("line", "_line"), {}
+    for feed, parse in parsers.items():
+        is_own = F.col(FEED) == feed
+        masked = rows.withColumn("line", F.when(is_own, F.col("_line")))
+        parsed = parse(masked)
+        aliases = {name: f"_{feed}_{name}" for name in parsed.columns if name not in masked.columns}
+        rows = parsed.withColumnsRenamed(aliases)
+        for name, alias in aliases.items():
+            fields[name] = F.when(is_own, F.col(alias)).otherwise(fields.get(name))
+    return rows.withColumn("line", F.col("_line")).select(*lines.columns, *named(fields))
