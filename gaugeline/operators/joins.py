tag_window_join: stop caching each batch a second time

Symptom: The join kept two cached copies of every batch: the parsed lines, and the same lines with the feeds' joint progress.
Evidence: On 1,800,000 lines the second copy held 130 MB beside the first one's 137 MB and took two stages to build. It mainly spared the search for hot windows from working out the progress again, which that search does not need.
Fix: Look for hot windows before late lines are dropped, and let each side of the join find its own rows' progress. A batch that spans so much time that its progress takes a shuffle is still cached. The interval join gets the same fix.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 449 -> 336 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 11.62 -> 9.97 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1557 -> 1014 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 69.71 -> 59.84 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 452 -> 301 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 11.62 -> 9.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -3,7 +3,8 @@
 The time joins are equi-joins on the sensor and a bucket of time, so a busy sensor is spread over many
 tasks and a row meets only the rows near it. A bucket that is still too large is salted or, where each row
 has a single partner, split by adaptive execution. Here ``ts`` is in seconds. A join that takes ``is_new``
-gives only the pairs in which it holds for the reading or the tag.
+gives only the pairs in which it holds for the reading or the tag. Where readings and tags are costly to compute,
+``like`` gives cheaper ones that include them, in which to look for hot buckets; it never changes the pairs.
 """
 
 from __future__ import annotations
@@ -22,18 +23,27 @@ PAIR_COLUMNS = ("reading_seq", "tag_seq", "id", "tag", "vc")
 
 _BUCKET = "_bucket"
 
+Sides = tuple[DataFrame, DataFrame]
 
-def window_join(readings: DataFrame, tags: DataFrame, size_s: int = 10, is_new: Column | bool = True) -> DataFrame:
+
+def window_join(
+    readings: DataFrame, tags: DataFrame, size_s: int = 10, is_new: Column | bool = True, like: Sides | None = None
+) -> DataFrame:
     """The readings and tags of a sensor that share a tumbling window."""
-    return _join_buckets(readings, tags, size_s, reach_s=0, is_new=is_new).select(*PAIR_COLUMNS)
+    return _join_buckets(readings, tags, size_s, reach_s=0, is_new=is_new, like=like).select(*PAIR_COLUMNS)
 
 
 def interval_join(
-    readings: DataFrame, tags: DataFrame, before_s: int = 5, after_s: int = 5, is_new: Column | bool = True
+    readings: DataFrame,
+    tags: DataFrame,
+    before_s: int = 5,
+    after_s: int = 5,
+    is_new: Column | bool = True,
+    like: Sides | None = None,
 ) -> DataFrame:
     """Each reading with its sensor's tags from ``before_s`` before to ``after_s`` after it, both included."""
     reach_s = max(abs(before_s), abs(after_s))
-    candidates = _join_buckets(readings, tags, max(1, 2 * reach_s), reach_s, is_new)
+    candidates = _join_buckets(readings, tags, max(1, 2 * reach_s), reach_s, is_new, like)
     return candidates.where(_offset().between(-before_s, after_s)).select(*PAIR_COLUMNS)
 
 
@@ -97,7 +107,12 @@ def lookup_as_of(rows: DataFrame, table: DataFrame, edits: DataFrame, *, key: st
 
 
 def _join_buckets(
-    readings: DataFrame, tags: DataFrame, width_s: int, reach_s: int, is_new: Column | bool = True
+    readings: DataFrame,
+    tags: DataFrame,
+    width_s: int,
+    reach_s: int,
+    is_new: Column | bool = True,
+    like: Sides | None = None,
 ) -> DataFrame:
     """Readings with the tags that are in, or within reach of, their bucket."""
     own_bucket = floor_div(F.col("ts"), width_s).alias(_BUCKET)
@@ -105,7 +120,8 @@ def _join_buckets(
     new_reading, new_tag = F.lit(is_new).alias("_new_reading"), F.lit(is_new).alias("_new_tag")
     left = readings.select(F.col("seq").alias("reading_seq"), "id", "ts", "vc", new_reading, own_bucket)
     right = tags.select(F.col("seq").alias("tag_seq"), "id", F.col("ts").alias("tag_ts"), "tag", new_tag, buckets)
-    grid = SaltGrid.fit(left, right, ["id", _BUCKET])
+    like_readings, like_tags = like or (readings, tags)
+    grid = SaltGrid.fit(like_readings.select("id", own_bucket), like_tags.select("id", buckets), ["id", _BUCKET])
     left, right = grid.left(left, F.xxhash64("reading_seq")), grid.right(right, F.xxhash64("tag_seq"))
     return left.join(right, [*grid.keys, SALT]).where(F.col("_new_reading") | F.col("_new_tag"))
 

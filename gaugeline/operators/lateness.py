@@ -149,8 +149,9 @@ def with_joint_progress(rows: DataFrame, feeds: Sequence[str], *, memory: Memory
 
     It is null until every feed has had a row. Rows of one instant never make each other late, because they
     count at most for those with a higher ``ts``: a ``joint_ts`` above a row's own comes from earlier arrivals.
+    With ``memory``, each feed can be read from the result without repeating a shuffle.
     """
     times = {f"_progress_{feed}": F.when(F.col("feed") == feed, F.col("ts")) for feed in feeds}
-    traced = with_earlier_maxima(rows, ["arrived_at", "ts", "seq"], times, memory)
+    traced = with_earlier_maxima(rows, ["arrived_at", "ts", "seq"], times, memory, reused=True)
     all_started = reduce(and_, (F.col(name).isNotNull() for name in times))
     return traced.withColumn("joint_ts", F.when(all_started, F.least(*times))).drop(*times)

@@ -64,18 +64,25 @@ class Staircase:
 
 
 def with_earlier_maxima(
-    rows: DataFrame, order: Sequence[str], values: Mapping[str, Column], memory: Memory | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    memory: Memory | None = None,
+    *,
+    reused: bool = False,
 ) -> DataFrame:
     """Each row with the maxima of integer ``values`` over all rows before it.
 
     Rows that tie on the first order column may or may not count for one another. With too many
-    different values for a staircase, the rows are shuffled by ranges of their order instead.
+    different values for a staircase, the rows are shuffled by ranges of their order instead. If the result
+    is ``reused``, ``memory`` then keeps it; a search of the staircase is cheaper to repeat than to cache.
     """
     staircase = Staircase.of(rows, order[0], values, memory)
     if staircase:
         return staircase.before(rows, order[0])
     step = {name: folds.highest(value.cast("bigint")).before() for name, value in values.items()}
-    return accumulate(rows, [], order, step, memory=memory)
+    traced = accumulate(rows, [], order, step, memory=memory)
+    return memory.reuse(traced) if memory and reused else traced
 
 
 def _exceeds(new: int | None, old: int | None) -> bool:

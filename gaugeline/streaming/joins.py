@@ -20,7 +20,7 @@ from gaugeline.functions.numbers import floor_to
 from gaugeline.functions.sql import query_views
 from gaugeline.functions.times import HOUR
 from gaugeline.operators import parsing
-from gaugeline.operators.joins import interval_join, lookup, window_join
+from gaugeline.operators.joins import Sides, interval_join, lookup, window_join
 from gaugeline.operators.lateness import with_joint_progress
 from gaugeline.sources.feeds import Source
 from gaugeline.sources.tables import TableSource, read_source
@@ -108,14 +108,20 @@ def _join_tags(
 
     def process(batch: Batch, rows: DataFrame) -> None:
         timely = batch.divert_late(rows, F.col("arrived_at"))
-        traced = batch.reuse(with_joint_progress(timely, ["reading", "tag"], memory=batch.memory("progress")))
+        traced = with_joint_progress(timely, ["reading", "tag"], memory=batch.memory("progress"))
         fresh = traced.where(F.col("joint_ts").isNull() | (F.col("joint_ts") <= accepted_until)).drop("joint_ts")
         known = batch.with_held("partners", fresh)
         is_new = ~batch.had_passed(F.col("arrived_at"))
-        batch.append("pairs", join(from_feed(known, "reading"), from_feed(known, "tag"), is_new=is_new))
+        # Hot buckets show before any line is dropped, so finding them need not work out the progress.
+        candidates = batch.with_held("partners", timely)
+        batch.append("pairs", join(*_sides(known), is_new=is_new, like=_sides(candidates)))
         if not batch.clock.ended:
             progress = traced.agg(F.max("joint_ts")).scalar()
             batch.hold("partners", known.where(needed_until >= F.coalesce(progress, needed_until)))
 
     feeds = {"reading": (lines, parsing.TIMED_READING.parse), "tag": (tags, parsing.TIMED_TAG.parse)}
     return run_in_step(job, feeds, process)
+
+
+def _sides(rows: DataFrame) -> Sides:
+    return from_feed(rows, "reading"), from_feed(rows, "tag")

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from gaugeline.functions.times import SECOND
+from gaugeline.plans.salting import SaltGrid
+from gaugeline.plans.sorted_list import MAX_EMBEDDED_SETTING
+from gaugeline.session import temporary_settings
 from gaugeline.streaming import joins, monitors
+from gaugeline.streaming.batch import Batch
 from tests import made_up
 from tests.comparison import assert_rows
 from tests.made_up import at, deliver
@@ -34,6 +40,10 @@ def rows_read(query):
     return sum(source.numInputRows for source in sources if source.description.startswith("FileStreamSource"))
 
 
+def spy_on(owner, method):
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
 @pytest.mark.parametrize(("run", "second"), JOBS)
 def test_all_feeds_are_parsed_in_one_scan(new_job, made_up_dir, run, second):
     names = "reading_lines", second
@@ -77,3 +87,35 @@ def test_an_empty_rule_feed_leaves_the_default_in_force(new_job, feed, readings)
     monitors.monitor_sensor_rules(job, feed("lines", *readings), feed("rules"))
     assert_rows(job.read("alert").select("threshold"), [(30.0,)] * len(readings))
     assert job.read("ok").isEmpty() and job.read("rejects").isEmpty()
+
+
+@pytest.mark.parametrize(("max_embedded", "caches"), [("100", 1), ("0", 2)], ids=["searched", "shuffled"])
+def test_a_join_caches_its_lines_again_only_after_a_shuffle(spark, new_job, feed, max_embedded, caches):
+    with temporary_settings(spark, {MAX_EMBEDDED_SETTING: max_embedded}), spy_on(Batch, "reuse") as reuse:
+        joins.join_tags_by_window(new_job(input_ends=True), feed("lines", (1, 1, "a,1,5")), feed("tags"))
+    assert reuse.call_count == caches
+    assert new_job().read("pairs").isEmpty()
+
+
+@pytest.mark.usefixtures("tiny_hot_keys")
+@pytest.mark.parametrize("max_embedded", ["100", "0"], ids=["searched", "shuffled"])
+def test_repeated_lines_pair_separately_and_a_crowd_of_dropped_ones_does_not(spark, new_job, feed, max_embedded):
+    stuck = [(seq, 9, ",1,7") for seq in range(10, 50)]
+    lines = feed("lines", *[(1, 1, ",1,5")] * 2, (2, 1, None), (3, 2, "a,20,6"), *stuck)
+    tags = feed("tags", *[(1, 1, ",2,x")] * 2, (2, 1, None), (3, 1, ",2,"), (4, 2, "a,21,y"))
+    with temporary_settings(spark, {MAX_EMBEDDED_SETTING: max_embedded}):
+        joins.join_tags_by_window(new_job(input_ends=True), lines, tags)
+    assert_rows(new_job().read("pairs"), [*[(1, 1, "", "x", 5.0)] * 4, (3, 4, "a", "y", 6.0)])
+
+
+@pytest.mark.usefixtures("tiny_hot_keys")
+def test_a_hot_window_is_salted_in_its_own_batch_and_while_it_is_held(new_job, feed):
+    crowd = [(seq, 1, "a,1,5") for seq in range(40)]
+    deliveries = ([*crowd, (40, 2, "b,1,5")], [(1, 2, "a,1,x")]), ([], [(2, 3, "a,2,y")])
+    for ends, (lines, tags) in zip((False, True), deliveries, strict=True):
+        job = new_job(input_ends=ends, clock_slack=0 * SECOND)
+        with spy_on(SaltGrid, "left") as salted:
+            joins.join_tags_by_window(job, feed("lines", *lines), feed("tags", *tags))
+        [(_, parts)] = salted.call_args.args[0].lines
+        assert parts > 1
+    assert job.read("pairs").count() == 2 * len(crowd)
