@@ -27,12 +27,16 @@ def run_in_step(
     """
     parsers = {name: parse for name, (_, parse) in feeds.items()}
 
+    def prepare(lines: DataFrame) -> DataFrame:
+        return without_good_lines(_parse_by_feed(spread(lines), parsers))
+
     def step(batch: Batch) -> None:
-        parsed = batch.reuse(without_good_lines(_parse_by_feed(spread(batch.rows), parsers)))
-        batch.append(REJECTS, rejected(parsed, F.col(FEED)))
-        process(batch, batch.due(accepted(parsed)))
+        batch.append(REJECTS, rejected(batch.rows, F.col(FEED)))
+        process(batch, batch.due(accepted(batch.rows)))
 
-    return job.run_clocked({name: job.open(source, schemas.LINES, name) for name, (source, _) in feeds.items()}, step)
+    return job.run_clocked(
+        {name: job.open(source, schemas.LINES, name) for name, (source, _) in feeds.items()}, step, prepare
+    )
 
 
 def from_feed(rows: DataFrame, name: str) -> DataFrame:

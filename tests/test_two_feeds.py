@@ -45,10 +45,26 @@ def spy_on(owner, method):
 
 
 @pytest.mark.parametrize(("run", "second"), JOBS)
-def test_all_feeds_are_parsed_in_one_scan(new_job, made_up_dir, run, second):
+def test_every_line_is_read_once(new_job, made_up_dir, run, second):
     names = "reading_lines", second
     query = run(new_job(input_ends=True), *(f"{made_up_dir}/{name}.parquet" for name in names))
-    assert rows_read(query) == 2 * sum(len(made_up.tables()[name]) for name in names)
+    assert rows_read(query) == sum(len(made_up.tables()[name]) for name in names)
+
+
+def test_rejected_lines_move_the_clock(new_job, feed):
+    lines = feed("lines", *[(1, 5, "a,0,25")] * 2, (2, 9, None))
+    rules = feed("rules", (1, 1, "a,20"), (2, 9, "a,high"))
+    monitors.monitor_sensor_rules(new_job(clock_slack=0 * SECOND), lines, rules)
+    assert_rows(new_job().read("alert").select("seq", "threshold"), [(1, 20.0)] * 2)
+
+
+def test_nothing_is_parsed_or_cached_while_the_feeds_and_the_clock_stand_still(new_job, feed):
+    feeds = feed("lines", (1, 5, "a,0,25")), feed("rules", (1, 1, "a,20"))
+    monitors.monitor_sensor_rules(new_job(), *feeds)
+    with spy_on(Batch, "reuse") as reuse:
+        query = monitors.monitor_sensor_rules(new_job(), *feeds)
+    assert query.lastProgress.batchId == 1
+    reuse.assert_not_called()
 
 
 def test_a_line_is_judged_only_by_the_parser_of_its_own_feed(new_job, feed):
